@@ -344,3 +344,12 @@ def smoothing_search(s: DataFrame, keys: tuple[str, ...] = ("product_id",)) -> D
         F.when(none_ok, F.lit(default[2])).otherwise(F.col("best.g")).alias("gamma"),
         F.col("best.error").alias("error"),
     )
+
+
+def coverage_counts(records: DataFrame, run_date) -> DataFrame:
+    """Stored forecast records of ``run_date`` per forecast date and horizon."""
+    return (
+        records.filter(F.col("run_date") == F.lit(as_date(run_date)))
+        .groupBy("forecast_date", "forecast_horizon_days")
+        .agg(F.count(F.lit(1)).alias("records"))
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import as_date, round2, stable_id
 from ..operators import accuracy as acc
 from ..operators import forecast as fc
-from ..sources.sinks import overwrite_partition
+from ..sources.sinks import overwrite_partition, run_folder, write_and_reread
 from ..sources.tables import Tables, unique_products
 
 AS_OF = "2026-07-01"
@@ -136,9 +136,10 @@ def accuracy_records(points: DataFrame, backtest_date) -> DataFrame:
 
 
 def forecast_accuracy_run(
-    spark: SparkSession, data_dir: str, out_dir: str, backtest_date=BACKTEST_DATE, horizon: int = 30
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, backtest_date=BACKTEST_DATE, horizon: int = 30
 ) -> DataFrame:
     """Back-test, store per-point records (replacing this date's) and return per-product scores."""
+    out_dir = run_folder(spark, data_dir, out_dir)
     points = backtest_points(spark, data_dir, backtest_date, horizon)
     overwrite_partition(accuracy_records(points, backtest_date), f"{out_dir}/forecast_accuracy", "backtest_date")
     return acc.accuracy_metrics(points)
@@ -182,7 +183,7 @@ def forecast_records(f: DataFrame, horizon: int, run_date, run_ts: str, warehous
 def daily_forecast_run(
     spark: SparkSession,
     data_dir: str,
-    out_dir: str,
+    out_dir: str | None = None,
     run_date=AS_OF,
     months_back: int = 12,
     by_site: bool = True,
@@ -191,6 +192,7 @@ def daily_forecast_run(
     30 days from history up to the day before ``run_date``, and write the records into
     the ``run_date`` partition of ``<out_dir>/demand_forecast``.  A rerun replaces it.
     """
+    out_dir = run_folder(spark, data_dir, out_dir)
     day = as_date(run_date)
     history_end = day - dt.timedelta(days=1)
     run_ts = f"{day.isoformat()} 01:00:00"
@@ -207,15 +209,14 @@ def daily_forecast_run(
     records = parts[0]
     for p in parts[1:]:
         records = records.unionByName(p)
-    path = f"{out_dir}/demand_forecast"
-    overwrite_partition(records, path, "run_date")
-    return spark.read.parquet(path).filter(F.col("run_date") == F.lit(day))
+    return write_and_reread(records, f"{out_dir}/demand_forecast", "run_date", day)
 
 
-def forecast_coverage(records: DataFrame, run_date=AS_OF) -> DataFrame:
-    """Forecast records written on ``run_date``, counted per forecast date and horizon."""
-    return (
-        records.filter(F.col("run_date") == F.lit(as_date(run_date)))
-        .groupBy("forecast_date", "forecast_horizon_days")
-        .agg(F.count(F.lit(1)).alias("records"))
-    )
+def forecast_coverage(spark: SparkSession, data_dir: str, run_date=AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Forecast records written on ``run_date``, counted per forecast date and horizon.
+
+    Runs the daily forecast for ``run_date`` first (a rerun replaces that day's
+    records), then counts what is stored for that day.
+    """
+    records = daily_forecast_run(spark, data_dir, out_dir, run_date)
+    return fc.coverage_counts(records, run_date)

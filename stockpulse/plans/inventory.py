@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import as_date
 from ..operators import metrics as mt
 from ..operators import stock as st
-from ..sources.sinks import overwrite_partition, overwrite_table
+from ..sources.sinks import overwrite_table, run_folder, write_and_reread
 from ..sources.tables import Tables, unique_products
 
 AS_OF = "2026-07-01"
@@ -143,17 +143,17 @@ def supplier_risk_review(spark: SparkSession, data_dir: str, as_of=AS_OF, spend_
     )
 
 
-def metrics_run(spark: SparkSession, data_dir: str, out_dir: str, as_of=AS_OF) -> DataFrame:
+def metrics_run(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of=AS_OF) -> DataFrame:
     """Store the dated metric rows (replacing the ``as_of`` partition), write a refreshed
     supplier snapshot for ``as_of`` and list slow-moving SKUs; returns the metric rows."""
+    out_dir = run_folder(spark, data_dir, out_dir)
     t = Tables(spark, data_dir)
     day = as_date(as_of)
-    rows = metrics(spark, data_dir, as_of)
-    overwrite_partition(rows, f"{out_dir}/inventory_metrics", "calculation_date")
+    stored = write_and_reread(metrics(spark, data_dir, as_of), f"{out_dir}/inventory_metrics", "calculation_date", day)
     delivery = supplier_delivery(spark, data_dir, as_of)
     overwrite_table(mt.refreshed_suppliers(t.unique("supplier_master"), delivery), f"{out_dir}/supplier_snapshots/as_of={day}")
     overwrite_table(slow_moving_skus(spark, data_dir, as_of), f"{out_dir}/slow_moving_skus/as_of={day}")
-    return spark.read.parquet(f"{out_dir}/inventory_metrics").filter(F.col("calculation_date") == F.lit(day))
+    return stored.select("entity_type", "entity_id", "metric_name", "metric_value", "calculation_date")
 
 
 def turnover_trend(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from ..operators import quality as q
-from ..sources.sinks import overwrite_table
+from ..sources.sinks import overwrite_table, run_folder
 from ..sources.tables import TABLE_NAMES, Tables, key_column, read_table
 
 INGEST_SCHEMA = "table string, rows_read bigint, rows_written bigint, rows_failed bigint, success_rate double, status string"
@@ -52,12 +52,13 @@ def ingest_table(spark: SparkSession, raw_dir: str, clean_dir: str, name: str) -
         return (name, 0, 0, 0, 0.0, "failed")
 
 
-def ingest_tables(spark: SparkSession, raw_dir: str, clean_dir: str, tables: tuple[str, ...] = TABLE_NAMES) -> DataFrame:
+def ingest_tables(spark: SparkSession, raw_dir: str, clean_dir: str | None = None, tables: tuple[str, ...] = TABLE_NAMES) -> DataFrame:
     """Load every raw table into a typed clean table and report load counts per table.
 
     One table's failure is recorded as ``failed`` and does not stop the others.
     The result has one small row per table (built from the per-table counts).
     """
+    clean_dir = clean_dir or f"{run_folder(spark, raw_dir)}/clean"
     rows = [ingest_table(spark, raw_dir, clean_dir, name) for name in tables]
     return spark.createDataFrame(rows, INGEST_SCHEMA)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import as_date, ts_lit
 from ..operators import rebalance as rb
 from ..operators import records as rec
-from ..sources.sinks import overwrite_partition, overwrite_table
+from ..sources.sinks import overwrite_partition, overwrite_table, run_folder, write_and_reread
 from ..sources.tables import Tables, unique_products
 
 AS_OF = "2026-07-01"
@@ -52,7 +52,7 @@ def execute_approved(spark: SparkSession, data_dir: str) -> DataFrame:
     return rb.stock_deltas(rb.approved_transfers(t.agent_decision, t.approval_queue))
 
 
-def rebalance_run(spark: SparkSession, data_dir: str, out_dir: str, as_of=AS_OF) -> DataFrame:
+def rebalance_run(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of=AS_OF) -> DataFrame:
     """Recommend transfers for ``as_of`` and record them.
 
     Writes into the ``as_of`` partitions (a rerun replaces them): one
@@ -61,13 +61,13 @@ def rebalance_run(spark: SparkSession, data_dir: str, out_dir: str, as_of=AS_OF)
     per transfer, and a new inventory snapshot with the auto-approved transfers
     applied.  Returns the recommendations.
     """
+    out_dir = run_folder(spark, data_dir, out_dir)
     t = Tables(spark, data_dir)
     day = as_date(as_of)
     dcol = F.lit(day)
     ts = ts_lit(f"{day.isoformat()} 03:00:00")
     recs_path = f"{out_dir}/transfer_recommendations"
-    overwrite_partition(transfer_recommendations(spark, data_dir, day).withColumn("run_date", dcol), recs_path, "run_date")
-    recs = spark.read.parquet(recs_path).filter(F.col("run_date") == dcol)
+    recs = write_and_reread(transfer_recommendations(spark, data_dir, day).withColumn("run_date", dcol), recs_path, "run_date", day)
 
     factors = F.create_map(
         F.lit("source_inventory"), F.col("source_inventory").cast("double"),
@@ -91,11 +91,8 @@ def rebalance_run(spark: SparkSession, data_dir: str, out_dir: str, as_of=AS_OF)
         recs, "inventory_agent", "TRANSFER_INVENTORY", "IT-", payload, rationale, F.col("confidence"),
         F.col("requires_approval"), ["product_id", "source_warehouse_id", "destination_warehouse_id"], dcol, ts,
     )
-    overwrite_partition(decisions, f"{out_dir}/agent_decision", "run_date")
-    decisions = spark.read.parquet(f"{out_dir}/agent_decision").filter(
-        (F.col("run_date") == dcol) & (F.col("decision_type") == "TRANSFER_INVENTORY")
-    )
-    overwrite_partition(rec.queue_rows(decisions, "Inventory_Manager"), f"{out_dir}/approval_queue", "run_date")
+    decisions = write_and_reread(decisions, f"{out_dir}/agent_decision/job=rebalance", "run_date", day)
+    overwrite_partition(rec.queue_rows(decisions, "Inventory_Manager"), f"{out_dir}/approval_queue/job=rebalance", "run_date")
 
     with_ids = recs.join(
         decisions.select("decision_id", F.get_json_object("decision_data", "$.product_id").alias("product_id")), "product_id"
@@ -106,7 +103,7 @@ def rebalance_run(spark: SparkSession, data_dir: str, out_dir: str, as_of=AS_OF)
         with_ids, F.lit("inventory_agent"), F.lit(None), action, "transfer", F.col("decision_id"), F.lit(None),
         F.col("confidence"), F.lit(None), after, F.lit(None), ts, dcol,
     )
-    overwrite_partition(events, f"{out_dir}/audit_log", "run_date")
+    overwrite_partition(events, f"{out_dir}/audit_log/job=rebalance", "run_date")
 
     auto = with_ids.filter(~F.col("requires_approval"))
     moves = auto.select("decision_id", "product_id", "source_warehouse_id", "destination_warehouse_id", "quantity")
@@ -122,7 +119,7 @@ def rebalance_run(spark: SparkSession, data_dir: str, out_dir: str, as_of=AS_OF)
 
 def rebalance_report(spark: SparkSession, out_dir: str, as_of=AS_OF) -> DataFrame:
     """Executed, pending and failed transfer counts of a rebalance run."""
-    st = spark.read.parquet(f"{out_dir}/transfer_status").filter(F.col("run_date") == F.lit(as_date(as_of)))
+    st = spark.read.schema("decision_id string, product_id string, status string, run_date date").parquet(f"{out_dir}/transfer_status").filter(F.col("run_date") == F.lit(as_date(as_of)))
     return st.agg(
         F.count_if(F.col("status") == "executed").alias("executed"),
         F.count_if(F.col("status") == "pending").alias("pending"),

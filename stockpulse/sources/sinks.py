@@ -8,6 +8,9 @@ converges to the same output.
 
 from __future__ import annotations
 
+import hashlib
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -21,9 +24,15 @@ def output_root(spark: SparkSession) -> str:
         value = spark.conf.get(key, None)
         if value:
             return value.rstrip("/")
-    cp = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    cp = sc.getCheckpointDir()
     if cp:
         return cp.rstrip("/")
+    if sc.master.startswith("local"):
+        # A single-machine session with no folder set: take a fresh one and
+        # record it as this session's checkpoint folder, so later jobs share it.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="stockpulse-"))
+        return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError("set spark.checkpoint.dir (or stockpulse.output.dir) to a shared folder for job outputs")
 
 
@@ -64,3 +73,27 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
         .csv(path)
     )
+
+
+def run_folder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:
+    """Where a job over ``data_dir`` writes: ``out_dir`` if given, else a folder
+    under the session's shared output root named after the input folder, so
+    jobs over different inputs never share outputs or stream checkpoints."""
+    if out_dir:
+        return out_dir.rstrip("/")
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{output_root(spark)}/stockpulse/{tag}"
+
+
+def write_and_reread(df: DataFrame, path: str, partition_col: str, value) -> DataFrame:
+    """Write ``df`` into its ``partition_col`` partition and read that partition back.
+
+    Later steps then start from the stored rows instead of recomputing the plan
+    (this also cuts the lineage).  The schema is given on read, so an empty
+    result reads back as an empty DataFrame.
+    """
+    from pyspark.sql import functions as F
+
+    overwrite_partition(df, path, partition_col)
+    spark = df.sparkSession
+    return spark.read.schema(df.schema).parquet(path).filter(F.col(partition_col) == F.lit(value))
