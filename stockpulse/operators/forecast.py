@@ -70,13 +70,15 @@ def daily_sales(
             h = h.filter(F.col("order_date") >= F.add_months(end, -months_back))
     for k in header_keys:
         h = h.filter(F.col(k).isNotNull() & (F.col(k) != ""))
-    h = h.select("so_id", "order_date", *header_keys).dropDuplicates(["so_id"])
+    h = h.select("so_id", "order_date", *header_keys).distinct()
     ln = lines.filter(F.col("product_id").isNotNull() & F.col("quantity").isNotNull()).select(
         "so_line_id", "so_id", "product_id", "quantity"
     )
-    # Both sides are shuffled on so_id for the join; removing repeated lines on
-    # (so_id, so_line_id) afterwards reuses that partitioning (no extra exchange).
-    joined = ln.join(h, "so_id").dropDuplicates(["so_id", "so_line_id"])
+    # Repeated records are exact copies, so removing them is a DISTINCT over the
+    # few projected columns: a hash aggregate with a map-side partial step.  When
+    # the join shuffles both sides on so_id, that partitioning already satisfies
+    # the DISTINCT, so it adds no exchange.
+    joined = ln.join(h, "so_id").distinct()
     return joined.groupBy(*keys, "order_date").agg(F.sum("quantity").cast("bigint").alias("units"))
 
 

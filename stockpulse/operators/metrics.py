@@ -23,9 +23,9 @@ def in_window(date_col: str, as_of, days: int) -> F.Column:
 def dated_sales_lines(headers: DataFrame, lines: DataFrame, as_of, days: int) -> DataFrame:
     """Sales lines (one per line ID) of orders dated in ``[as_of - days, as_of]``,
     with the order's date and site."""
-    h = headers.filter(in_window("order_date", as_of, days)).select("so_id", "order_date", "warehouse_id").dropDuplicates(["so_id"])
+    h = headers.filter(in_window("order_date", as_of, days)).select("so_id", "order_date", "warehouse_id").distinct()
     ln = lines.select("so_line_id", "so_id", "product_id", "quantity")
-    return ln.join(h, "so_id").dropDuplicates(["so_id", "so_line_id"])
+    return ln.join(h, "so_id").distinct()
 
 
 def inventory_turnover(
@@ -118,13 +118,13 @@ def supplier_defect_rate(po_headers: DataFrame, po_lines: DataFrame, as_of, days
     h = (
         po_headers.filter(F.col("supplier_id").isNotNull() & in_window("order_date", as_of, days))
         .select("po_id", "supplier_id")
-        .dropDuplicates(["po_id"])
+        .distinct()
     )
     ln = (
         po_lines.filter(F.col("quantity").isNotNull() & F.col("defective_quantity").isNotNull())
         .select("po_line_id", "po_id", "quantity", "defective_quantity")
     )
-    j = ln.join(h, "po_id").dropDuplicates(["po_id", "po_line_id"])
+    j = ln.join(h, "po_id").distinct()
     return (
         j.groupBy("supplier_id")
         .agg(

@@ -119,7 +119,7 @@ def sales_order_profile(headers: DataFrame, lines: DataFrame) -> DataFrame:
     per order before it meets the (one row per so_id) headers.
     """
     per_order = lines.groupBy("so_id").agg(F.countDistinct("so_line_id").alias("n_lines"))
-    h = headers.select("so_id", "order_date", "warehouse_id").dropDuplicates(["so_id"])
+    h = headers.select("so_id", "order_date", "warehouse_id").distinct()
     return h.join(per_order, "so_id", "left").agg(
         F.min("order_date").alias("first_date"),
         F.max("order_date").alias("last_date"),

@@ -34,10 +34,10 @@ def recent_site_demand(headers: DataFrame, lines: DataFrame, as_of, days: int =
     h = (
         headers.filter(F.col("order_date").between(F.lit(end - dt.timedelta(days=days)), F.lit(end - dt.timedelta(days=1))))
         .select("so_id", "warehouse_id")
-        .dropDuplicates(["so_id"])
+        .distinct()
     )
     ln = lines.filter(F.col("product_id").isNotNull()).select("so_line_id", "so_id", "product_id", "quantity")
-    j = ln.join(h, "so_id").dropDuplicates(["so_id", "so_line_id"])
+    j = ln.join(h, "so_id").distinct()
     return j.groupBy("product_id", "warehouse_id").agg(F.sum("quantity").cast("bigint").alias("demand"))
 
 

@@ -220,3 +220,28 @@ def forecast_coverage(spark: SparkSession, data_dir: str, run_date=AS_OF, out_di
     """
     records = daily_forecast_run(spark, data_dir, out_dir, run_date)
     return fc.coverage_counts(records, run_date)
+
+
+# Reference SQL (DuckDB, tables as views by name) for the series queries at their defaults.
+DAILY_SALES_SQL = """
+with h as (select distinct so_id, order_date from sales_order_header
+           where order_date between date '2025-07-01' and date '2026-07-01'),
+l as (select distinct so_line_id, so_id, product_id, quantity from sales_order_line
+      where product_id is not null and quantity is not null)
+select l.product_id, h.order_date, sum(l.quantity)::bigint as units
+from l join h on l.so_id = h.so_id group by all
+"""
+
+SALES_SUMMARY_SQL = f"""
+select product_id, count(*) as points, sum(units)::bigint as total_units, sum(units) / count(*) as mean_units,
+       min(order_date) as first_date, max(order_date) as last_date, count(*) >= 14 as eligible
+from ({DAILY_SALES_SQL}) group by product_id
+"""
+
+DENSE_DAILY_SALES_SQL = f"""
+with d as ({DAILY_SALES_SQL}),
+span as (select product_id, min(order_date) as first_date from d group by product_id),
+cal as (select product_id, unnest(generate_series(first_date, date '2026-07-01', interval 1 day))::date as order_date from span)
+select cal.product_id, cal.order_date, coalesce(d.units, 0)::bigint as units
+from cal left join d using (product_id, order_date)
+"""

@@ -163,3 +163,63 @@ def execute_approved_run(spark: SparkSession, data_dir: str, out_dir: str | None
     )
     overwrite_partition(events, f"{out_dir}/audit_log/job=execution", "run_date")
     return deltas
+
+
+# Reference SQL (DuckDB, tables as views by name) stating what the queries above return.
+PENDING_APPROVALS_SQL = """
+select q.approval_id, q.decision_id, q.created_at, d.decision_type, d.agent_name, d.decision_data, d.rationale,
+       d.confidence_score
+from approval_queue q join agent_decision d on q.decision_id = d.decision_id
+where q.status = 'pending' and q.assigned_role = 'Procurement_Manager'
+order by q.created_at desc, q.approval_id desc
+"""
+
+AUDIT_SEARCH_SQL = """
+select * from audit_log
+where timestamp between timestamp '2026-06-01 00:00:00' and timestamp '2026-06-30 23:59:59.999999'
+"""
+
+AUDIT_KPIS_SQL = f"""
+select count(*) as events, count(agent_name) as agent_events, count(user_name) as user_events,
+       count(distinct entity_id) as entities
+from ({AUDIT_SEARCH_SQL})
+"""
+
+AUDIT_BY_AGENT_SQL = f"""
+select agent_name, count(*) as events from ({AUDIT_SEARCH_SQL}) where agent_name is not null group by agent_name
+"""
+
+AUDIT_TOP_ACTIONS_SQL = f"""
+select action_type, count(*) as events from ({AUDIT_SEARCH_SQL}) where action_type is not null
+group by action_type order by events desc, action_type limit 10
+"""
+
+AUDIT_TIMELINE_SQL = f"""
+select timestamp::date as day, count(*) as events from ({AUDIT_SEARCH_SQL}) group by 1
+"""
+
+APPROVAL_KPIS_SQL = """
+with q as (select q.*, lower(trim(q.status)) as s, d.confidence_score::double as conf,
+                  case when lower(trim(q.status)) in ('approved', 'rejected') and q.approved_at is not null
+                       then epoch_us(q.approved_at - q.created_at) / 3.6e9 end as hours
+           from approval_queue q left join agent_decision d on q.decision_id = d.decision_id
+           where q.assigned_role is not null)
+select assigned_role, count(*) as entries, count(*) filter (where s = 'approved') as approved,
+       count(*) filter (where s = 'rejected') as rejected, count(*) filter (where s = 'pending') as pending,
+       approved / nullif(approved + rejected, 0) as approval_rate, rejected / nullif(approved + rejected, 0) as rejection_rate,
+       avg(hours) as mean_review_hours, avg(case when hours is not null then (hours < 24)::int end) as within_24h,
+       pending > 50 as backlog_alert, avg(conf) as mean_confidence
+from q group by assigned_role
+"""
+
+LATEST_RECORDS_SQL = """
+(select 'approval_queue' as source, approval_id as record_id, created_at as record_time,
+        row_number() over (order by created_at desc, approval_id desc)::int as rank
+ from approval_queue where status in ('pending', 'approved') qualify rank <= 10)
+union all
+(select 'agent_decision', decision_id, created_at, row_number() over (order by created_at desc, decision_id desc)::int as rank
+ from agent_decision qualify rank <= 10)
+union all
+(select 'audit_log', event_id, timestamp, row_number() over (order by timestamp desc, event_id desc)::int as rank
+ from (select distinct event_id, timestamp from audit_log) qualify rank <= 10)
+"""

@@ -221,3 +221,157 @@ def _month_back(day: dt.date, k: int) -> dt.date:
     m += 1
     last = (dt.date(y + (m == 12), m % 12 + 1, 1) - dt.timedelta(days=1)).day
     return dt.date(y, m, min(day.day, last))
+
+
+# Reference SQL (DuckDB, tables as views by name) stating what the queries above return.
+UNIQUE_PRODUCT_SQL = """
+select * from product where product_id is not null
+qualify row_number() over (partition by product_id order by created_at, sku) = 1
+"""
+
+STOCK_STATUS_SQL = f"""
+with p as ({UNIQUE_PRODUCT_SQL}), i as (select distinct * from inventory)
+select i.inventory_id, i.product_id, p.sku, p.product_name, p.category, i.warehouse_id, w.warehouse_name,
+       i.quantity_on_hand, p.reorder_point,
+       case when i.quantity_on_hand < 0.5 * p.reorder_point then 'Critical'
+            when i.quantity_on_hand < p.reorder_point then 'Low' else 'Normal' end as stock_status
+from i join p on i.product_id = p.product_id join warehouse w on i.warehouse_id = w.warehouse_id
+"""
+
+STOCK_KPIS_SQL = f"""
+select count(*) as stock_rows, count(*) filter (where stock_status = 'Critical') as critical,
+       count(*) filter (where stock_status = 'Low') as low, coalesce(sum(quantity_on_hand), 0) as total_units
+from ({STOCK_STATUS_SQL})
+"""
+
+STOCK_MATRIX_SQL = f"""
+select category, warehouse_name, sum(quantity_on_hand) as units from ({STOCK_STATUS_SQL}) group by all
+"""
+
+LOW_STOCK_PRODUCTS_SQL = f"""
+with p as ({UNIQUE_PRODUCT_SQL})
+select count(distinct i.product_id) filter (where i.quantity_on_hand < p.reorder_point) as products_below,
+       count(distinct i.product_id) as products
+from inventory i join p on i.product_id = p.product_id
+"""
+
+LOWEST_STOCK_SQL = f"""
+select inventory_id, product_id, sku, product_name, warehouse_name, quantity_on_hand, reorder_point
+from ({STOCK_STATUS_SQL}) where quantity_on_hand < reorder_point
+order by quantity_on_hand, inventory_id limit 10
+"""
+
+REORDER_CANDIDATES_SQL = f"""
+with p as ({UNIQUE_PRODUCT_SQL}), i as (select distinct * from inventory)
+select i.inventory_id, i.product_id, p.sku, p.product_name, i.warehouse_id, w.warehouse_name, i.quantity_on_hand,
+       p.reorder_point, p.reorder_quantity, i.quantity_on_hand - p.reorder_point as quantity_above_reorder
+from i join p on i.product_id = p.product_id join warehouse w on i.warehouse_id = w.warehouse_id
+where i.quantity_on_hand < p.reorder_point
+"""
+
+STOCKOUT_RATE_SQL = """
+with i as (select distinct * from inventory where product_id is not null)
+select product_id,
+       count(*) filter (where last_updated >= timestamp '2026-04-02 00:00:00') as recent_rows,
+       count(*) filter (where last_updated >= timestamp '2026-04-02 00:00:00' and quantity_on_hand = 0) as zero_rows,
+       coalesce(zero_rows / nullif(recent_rows, 0), 0) as stockout_rate
+from i group by product_id
+"""
+
+WAREHOUSE_STOCK_PROFILE_SQL = """
+with i as (select distinct * from inventory)
+select w.warehouse_id, w.warehouse_name, w.location, w.capacity, count(distinct i.product_id) as products,
+       coalesce(sum(i.quantity_on_hand), 0) as total_units, avg(i.quantity_on_hand) as mean_units
+from warehouse w left join i on i.warehouse_id = w.warehouse_id
+group by all
+"""
+
+SUPPLIER_SCORECARD_SQL = """
+select supplier_id, supplier_name, reliability_score, avg_lead_time_days, defect_rate,
+       case when reliability_score < 0.85 or defect_rate > 0.05 then 'Alert' else 'Good' end as performance
+from (select distinct * from supplier_master)
+order by reliability_score desc nulls last, supplier_id
+"""
+
+RELIABILITY_HISTOGRAM_SQL = """
+with s as (select distinct * from supplier_master where reliability_score is not null),
+b as (select least(floor(reliability_score * 20), 19)::int as bin from s)
+select bin, bin / 20 as bin_start, (bin + 1) / 20 as bin_end, count(*) as suppliers from b group by bin
+"""
+
+SUPPLIER_DEFECT_RATE_SQL = """
+with h as (select distinct po_id, supplier_id from purchase_order_header
+           where supplier_id is not null and order_date between date '2026-01-02' and date '2026-07-01'),
+l as (select distinct po_line_id, po_id, quantity, defective_quantity from purchase_order_line
+      where quantity is not null and defective_quantity is not null)
+select h.supplier_id, sum(l.quantity) as inspected_units, sum(l.defective_quantity) as defective_units,
+       case when sum(l.quantity) > 0 then sum(l.defective_quantity) / sum(l.quantity) end as defect_rate
+from l join h on l.po_id = h.po_id group by h.supplier_id
+"""
+
+SLOW_MOVING_SKUS_SQL = """
+with lines as (
+  select distinct l.so_line_id, l.so_id, l.product_id, l.quantity
+  from sales_order_line l join sales_order_header h on l.so_id = h.so_id
+  where h.order_date between date '2026-04-02' and date '2026-07-01' and l.product_id is not null),
+sold as (select product_id, sum(quantity) as units_sold, count(*) as n from lines group by product_id),
+stock as (select product_id, count(*) as stock_rows, avg(quantity_on_hand) as mean_on_hand
+          from (select distinct * from inventory) group by product_id)
+select p.product_id, s.units_sold, k.stock_rows, k.mean_on_hand, k.stock_rows * s.units_sold / k.mean_on_hand as ratio
+from (select distinct product_id from product) p join sold s using (product_id) join stock k using (product_id)
+where k.mean_on_hand > 0 and k.stock_rows * s.units_sold / k.mean_on_hand < 2.0
+"""
+
+WAREHOUSE_TURNOVER_SQL = f"""
+with p as ({UNIQUE_PRODUCT_SQL}),
+lines as (
+  select distinct l.so_line_id, l.so_id, l.product_id, l.quantity, h.warehouse_id
+  from sales_order_line l join (select distinct so_id, order_date, warehouse_id from sales_order_header) h on l.so_id = h.so_id
+  where h.order_date between date '2026-04-02' and date '2026-07-01'),
+sold as (select warehouse_id, sum(quantity * unit_cost) as cogs from lines join p using (product_id) group by warehouse_id),
+val as (select i.warehouse_id, avg(i.quantity_on_hand * p.unit_cost) as mean_value
+        from (select distinct * from inventory) i left join p using (product_id) group by i.warehouse_id)
+select w.warehouse_id, case when v.mean_value > 0 then coalesce(s.cogs, 0) / v.mean_value else 0 end as turnover
+from warehouse w left join sold s using (warehouse_id) left join val v using (warehouse_id)
+"""
+
+SUPPLIER_DELIVERY_SQL = """
+with po as (select * from purchase_order_header where order_date between date '2026-01-02' and date '2026-07-01'),
+per as (select supplier_id, count(*) as orders, count(*) filter (where lower(trim(status)) = 'completed') as done,
+               avg(expected_delivery_date - order_date) as lead
+        from po group by supplier_id)
+select s.supplier_id, coalesce(done / nullif(orders, 0), 0) as reliability, coalesce(lead, 0) as lead_time_days
+from (select distinct supplier_id from supplier_master where supplier_id is not null) s left join per using (supplier_id)
+"""
+
+METRICS_SQL = f"""
+select 'warehouse' as entity_type, warehouse_id as entity_id, 'inventory_turnover' as metric_name,
+       turnover as metric_value, date '2026-07-01' as calculation_date from ({WAREHOUSE_TURNOVER_SQL})
+union all
+select 'supplier', supplier_id, 'reliability', reliability, date '2026-07-01' from ({SUPPLIER_DELIVERY_SQL})
+union all
+select 'supplier', supplier_id, 'lead_time_days', lead_time_days, date '2026-07-01' from ({SUPPLIER_DELIVERY_SQL})
+"""
+
+INVENTORY_HEALTH_REPORT_SQL = f"""
+with s as ({STOCK_STATUS_SQL}),
+per as (select warehouse_id, count(*) as stock_rows, count(*) filter (where stock_status = 'Critical') as critical_rows,
+               count(*) filter (where stock_status = 'Low') as low_rows, sum(quantity_on_hand) as total_units,
+               count(*) filter (where quantity_on_hand = 0) as empty_rows
+        from s group by warehouse_id)
+select w.warehouse_id, w.warehouse_name, coalesce(stock_rows, 0) as stock_rows, coalesce(critical_rows, 0) as critical_rows,
+       coalesce(low_rows, 0) as low_rows, coalesce(total_units, 0) as total_units, coalesce(empty_rows, 0) as empty_rows,
+       t.turnover
+from warehouse w left join per using (warehouse_id) left join ({WAREHOUSE_TURNOVER_SQL}) t using (warehouse_id)
+"""
+
+SUPPLIER_RISK_REVIEW_SQL = f"""
+with card as ({SUPPLIER_SCORECARD_SQL}), d as ({SUPPLIER_DELIVERY_SQL}), x as ({SUPPLIER_DEFECT_RATE_SQL}),
+spend as (select supplier_id, sum(total_amount) as spend from purchase_order_header
+          where order_date >= date '2026-06-01' group by supplier_id)
+select c.supplier_id, c.supplier_name, c.performance, d.reliability as measured_reliability,
+       d.lead_time_days as measured_lead_time, x.defect_rate as measured_defect_rate,
+       coalesce(spend.spend, 0) as spend_30d,
+       (c.performance = 'Alert' or coalesce(x.defect_rate > 0.05, false) or coalesce(d.reliability < 0.85, false)) as at_risk
+from card c left join d using (supplier_id) left join x using (supplier_id) left join spend using (supplier_id)
+"""

@@ -121,3 +121,73 @@ def daily_activity(spark: SparkSession, data_dir: str, day: str = "2026-06-30")
     t = Tables(spark, data_dir)
     return q.daily_activity(t.purchase_order_header, t.audit_log, t.approval_queue, day)
 
+
+
+# Reference SQL (DuckDB, tables as views by name) stating what the profiles return.
+NULL_KEY_CHECK_SQL = """
+select 'product' as table_name, 'product_id' as column_name, count(*) filter (where product_id is null) as null_count, count(*) as total_rows from product
+union all select 'product', 'sku', count(*) filter (where sku is null), count(*) from product
+union all select 'warehouse', 'warehouse_id', count(*) filter (where warehouse_id is null), count(*) from warehouse
+union all select 'supplier_master', 'supplier_id', count(*) filter (where supplier_id is null), count(*) from supplier_master
+union all select 'inventory', 'inventory_id', count(*) filter (where inventory_id is null), count(*) from inventory
+"""
+
+PRODUCT_PROFILE_SQL = """
+select count(*) as rows, count(distinct sku) as distinct_skus, count(distinct category) as distinct_categories,
+       min(unit_cost) as min_cost, max(unit_cost) as max_cost, avg(unit_cost::double) as mean_cost,
+       min(reorder_point) as min_reorder_point, max(reorder_point) as max_reorder_point
+from product
+"""
+
+SUPPLIER_PROFILE_SQL = """
+select count(distinct supplier_id) as suppliers, min(reliability_score) as min_reliability,
+       max(reliability_score) as max_reliability, avg(reliability_score::double) as mean_reliability,
+       min(avg_lead_time_days) as min_lead_time, max(avg_lead_time_days) as max_lead_time,
+       avg(avg_lead_time_days::double) as mean_lead_time, min(defect_rate) as min_defect_rate, max(defect_rate) as max_defect_rate
+from (select distinct * from supplier_master)
+"""
+
+SALES_ORDER_PROFILE_SQL = """
+with h as (select distinct so_id, order_date, warehouse_id from sales_order_header),
+per as (select so_id, count(distinct so_line_id) as n from sales_order_line group by so_id)
+select min(order_date) as first_date, max(order_date) as last_date, count(distinct h.so_id) as orders,
+       count(distinct warehouse_id) as warehouses, avg(per.n::double) as mean_lines
+from h left join per using (so_id)
+"""
+
+MONTHLY_ORDER_COUNTS_SQL = """
+select month(order_date)::int as month, count(distinct so_id) as orders
+from sales_order_header where order_date is not null group by all
+"""
+
+DAILY_ACTIVITY_SQL = """
+select 'purchase_orders' as metric, count(distinct po_id) as value from purchase_order_header where order_date = date '2026-06-30'
+union all select 'audit_events', count(*) from audit_log where timestamp::date = date '2026-06-30'
+union all select 'pending_approvals', count(*) from approval_queue where lower(trim(status)) = 'pending'
+"""
+
+VERIFY_LOADED_DATA_SQL = """
+select 'rows:product' as "check", count(*)::double as value, count(*) >= 2000 as passed from product
+union all select 'rows:warehouse', count(*), count(*) >= 3 from warehouse
+union all select 'rows:supplier_master', count(*), count(*) >= 500 from supplier_master
+union all select 'rows:inventory', count(*), count(*) >= 6000 from inventory
+union all select 'rows:purchase_order_header', count(*), count(*) >= 100 from purchase_order_header
+union all select 'rows:sales_order_header', count(*), count(*) >= 10000 from sales_order_header
+union all select 'below_reorder', count(*), count(*) > 0
+          from inventory i join product p on i.product_id = p.product_id where i.quantity_on_hand < p.reorder_point
+union all select 'seasonality', v, case when v is not null then v > 1.2 end from (
+  select avg(n) filter (where m in (11, 12, 1, 2)) / avg(n) filter (where m not in (11, 12, 1, 2)) as v
+  from (select month(order_date) as m, count(*) as n from sales_order_header where order_date is not null group by 1))
+union all select 'orphans:inventory.product_id', count(*), count(*) = 0 from inventory c
+          where not exists (select 1 from product p where p.product_id = c.product_id)
+union all select 'orphans:inventory.warehouse_id', count(*), count(*) = 0 from inventory c
+          where not exists (select 1 from warehouse p where p.warehouse_id = c.warehouse_id)
+union all select 'orphans:purchase_order_header.supplier_id', count(*), count(*) = 0 from purchase_order_header c
+          where not exists (select 1 from supplier_master p where p.supplier_id = c.supplier_id)
+union all select 'orphans:purchase_order_line.po_id', count(*), count(*) = 0 from purchase_order_line c
+          where not exists (select 1 from purchase_order_header p where p.po_id = c.po_id)
+union all select 'orphans:sales_order_line.so_id', count(*), count(*) = 0 from sales_order_line c
+          where not exists (select 1 from sales_order_header p where p.so_id = c.so_id)
+union all select 'supplier_reliability', avg(reliability_score::double),
+          avg(reliability_score::double) between 0.7 and 0.99 from supplier_master
+"""

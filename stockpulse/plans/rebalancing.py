@@ -125,3 +125,42 @@ def rebalance_report(spark: SparkSession, out_dir: str, as_of=AS_OF) -> DataFram
         F.count_if(F.col("status") == "pending").alias("pending"),
         F.count_if(~F.col("status").isin("executed", "pending")).alias("failed"),
     )
+
+
+# Reference SQL (DuckDB, tables as views by name) stating what the queries above return.
+SITE_POSITIONS_SQL = """
+with h as (select distinct so_id, warehouse_id from sales_order_header
+           where order_date between date '2026-06-24' and date '2026-06-30'),
+l as (select distinct l.so_line_id, l.so_id, l.product_id, l.quantity, h.warehouse_id
+      from sales_order_line l join h using (so_id) where l.product_id is not null),
+dem as (select product_id, warehouse_id, sum(quantity) as demand from l group by all),
+stock as (select product_id, warehouse_id, sum(quantity_on_hand) as stock from (select distinct * from inventory)
+          where quantity_on_hand > 0 and product_id in (select product_id from product)
+            and warehouse_id in (select warehouse_id from warehouse) group by all)
+select s.product_id, s.warehouse_id, w.warehouse_name, w.capacity, s.stock, coalesce(d.demand, 0) as demand,
+       case when coalesce(d.demand, 0) <= 0 then s.stock::double else s.stock / d.demand end as ratio
+from stock s left join dem d using (product_id, warehouse_id) join warehouse w using (warehouse_id)
+"""
+
+STOCK_COVER_CLASS_SQL = f"""
+select product_id, warehouse_id, stock, demand, ratio,
+       case when ratio > 2.0 then 'excess' when ratio < 0.5 then 'shortage' else 'balanced' end as cover_class
+from ({SITE_POSITIONS_SQL})
+"""
+
+REBALANCE_SQL = f"""
+with p as ({SITE_POSITIONS_SQL}),
+g as (select product_id, count(*) as sites, stddev_samp(ratio) as sd, avg(ratio) as mean from p group by product_id),
+src as (select * from p qualify row_number() over (partition by product_id order by ratio desc, warehouse_id asc) = 1),
+dst as (select * from p qualify row_number() over (partition by product_id order by ratio asc, warehouse_id desc) = 1),
+s as (select g.product_id, case when mean = 0 then 0 else round(least(sd / mean, 1), 2) end as imbalance_score,
+             src.warehouse_id as source_warehouse_id, dst.warehouse_id as destination_warehouse_id,
+             floor(0.5 * least(greatest(0, src.stock - src.demand), greatest(0, dst.demand - dst.stock),
+                               dst.capacity - dst.stock))::bigint as quantity
+      from g join src using (product_id) join dst using (product_id)
+      where g.sites >= 2 and dst.capacity is not null)
+select product_id, source_warehouse_id, destination_warehouse_id, quantity, imbalance_score,
+       round(least(0.95, 0.6 + 0.3 * imbalance_score), 2) as confidence,
+       quantity > 100 or round(least(0.95, 0.6 + 0.3 * imbalance_score), 2) < 0.75 as requires_approval
+from s where imbalance_score > 0.3 and quantity >= 10
+"""

@@ -98,8 +98,8 @@ class Tables:
     """Lazy, typed access to the tables under one base folder.
 
     ``Tables(spark, path).sales_order_line`` is a plain DataFrame over the raw
-    rows; ``unique(name)`` keeps one row per record key (stored repeats of a
-    record are exact copies, so any one of them stands for all).
+    rows; ``unique(name)`` keeps one row per record (stored repeats of a record
+    are exact copies of it, so a DISTINCT removes them).
     """
 
     def __init__(self, spark: SparkSession, base_dir: str):
@@ -112,12 +112,18 @@ class Tables:
         raise AttributeError(name)
 
     def unique(self, name: str) -> DataFrame:
-        return unique_rows(getattr(self, name), key_column(name))
+        return unique_rows(getattr(self, name))
 
 
-def unique_rows(df: DataFrame, *keys: str) -> DataFrame:
-    """One row per key where repeats of a key are exact copies of one record."""
-    return df.dropDuplicates(list(keys))
+def unique_rows(df: DataFrame) -> DataFrame:
+    """Drop repeated copies of a record.
+
+    Repeats of a record key are exact copies, so a DISTINCT over the row keeps
+    one per key.  It runs as a hash aggregate with a map-side partial step,
+    unlike a keyed ``dropDuplicates``, which keeps text columns in ``first()``
+    buffers and falls back to a sort-based aggregate.
+    """
+    return df.distinct()
 
 
 def first_row_by(df: DataFrame, key: str, *order: str | Column) -> DataFrame:

@@ -1,0 +1,106 @@
+"""Each query checked against its reference SQL run by DuckDB on the same files."""
+
+import datetime as dt
+import decimal
+import math
+import os
+
+import duckdb
+import pytest
+
+from stockpulse.plans import forecasting, governance, inventory, loading, purchasing, rebalancing
+from stockpulse.sources.tables import TABLE_NAMES, table_path
+
+CASES = [
+    (forecasting.daily_sales, forecasting.DAILY_SALES_SQL),
+    (forecasting.sales_summary, forecasting.SALES_SUMMARY_SQL),
+    (forecasting.dense_daily_sales, forecasting.DENSE_DAILY_SALES_SQL),
+    (inventory.stock_status, inventory.STOCK_STATUS_SQL),
+    (inventory.stock_kpis, inventory.STOCK_KPIS_SQL),
+    (inventory.stock_matrix, inventory.STOCK_MATRIX_SQL),
+    (inventory.low_stock_products, inventory.LOW_STOCK_PRODUCTS_SQL),
+    (inventory.lowest_stock, inventory.LOWEST_STOCK_SQL),
+    (inventory.reorder_candidates, inventory.REORDER_CANDIDATES_SQL),
+    (inventory.stockout_rate, inventory.STOCKOUT_RATE_SQL),
+    (inventory.warehouse_stock_profile, inventory.WAREHOUSE_STOCK_PROFILE_SQL),
+    (inventory.supplier_scorecard, inventory.SUPPLIER_SCORECARD_SQL),
+    (inventory.reliability_histogram, inventory.RELIABILITY_HISTOGRAM_SQL),
+    (inventory.supplier_defect_rate, inventory.SUPPLIER_DEFECT_RATE_SQL),
+    (inventory.slow_moving_skus, inventory.SLOW_MOVING_SKUS_SQL),
+    (inventory.metrics, inventory.METRICS_SQL),
+    (inventory.inventory_health_report, inventory.INVENTORY_HEALTH_REPORT_SQL),
+    (inventory.supplier_risk_review, inventory.SUPPLIER_RISK_REVIEW_SQL),
+    (purchasing.supplier_offers, purchasing.SUPPLIER_OFFERS_SQL),
+    (purchasing.best_supplier, purchasing.BEST_SUPPLIER_SQL),
+    (purchasing.economic_order_quantity, purchasing.ECONOMIC_ORDER_QUANTITY_SQL),
+    (purchasing.recent_purchase_orders, purchasing.RECENT_PURCHASE_ORDERS_SQL),
+    (purchasing.spend_kpis, purchasing.SPEND_KPIS_SQL),
+    (purchasing.top_suppliers_by_spend, purchasing.TOP_SUPPLIERS_BY_SPEND_SQL),
+    (loading.null_key_check, loading.NULL_KEY_CHECK_SQL),
+    (loading.product_profile, loading.PRODUCT_PROFILE_SQL),
+    (loading.supplier_profile, loading.SUPPLIER_PROFILE_SQL),
+    (loading.sales_order_profile, loading.SALES_ORDER_PROFILE_SQL),
+    (loading.monthly_order_counts, loading.MONTHLY_ORDER_COUNTS_SQL),
+    (loading.daily_activity, loading.DAILY_ACTIVITY_SQL),
+    (loading.verify_loaded_data, loading.VERIFY_LOADED_DATA_SQL),
+    (governance.pending_approvals, governance.PENDING_APPROVALS_SQL),
+    (governance.audit_kpis, governance.AUDIT_KPIS_SQL),
+    (governance.audit_by_agent, governance.AUDIT_BY_AGENT_SQL),
+    (governance.audit_top_actions, governance.AUDIT_TOP_ACTIONS_SQL),
+    (governance.audit_timeline, governance.AUDIT_TIMELINE_SQL),
+    (governance.approval_kpis, governance.APPROVAL_KPIS_SQL),
+    (governance.latest_records, governance.LATEST_RECORDS_SQL),
+    (rebalancing.stock_cover_class, rebalancing.STOCK_COVER_CLASS_SQL),
+    (rebalancing.rebalance, rebalancing.REBALANCE_SQL),
+]
+
+
+def _norm(v):
+    if isinstance(v, decimal.Decimal):
+        return float(v)
+    if isinstance(v, float):
+        return None if math.isnan(v) else v
+    return v
+
+
+def _key(row):
+    return tuple((v is None, "" if v is None else (str(v) if not isinstance(v, (int, float)) else v)) for v in row)
+
+
+def _same(a, b):
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, dt.datetime) and isinstance(b, dt.datetime):
+        return a == b
+    return a == b
+
+
+def _compare(got, want):
+    assert len(got) == len(want)
+    got = sorted((tuple(_norm(v) for v in r) for r in got), key=_key)
+    want = sorted((tuple(_norm(v) for v in r) for r in want), key=_key)
+    for g, w in zip(got, want):
+        assert len(g) == len(w)
+        assert all(_same(x, y) for x, y in zip(g, w)), (g, w)
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_root):
+    return os.path.join(data_root, request.param)
+
+
+@pytest.fixture(scope="module")
+def duck(folder):
+    con = duckdb.connect()
+    for name in TABLE_NAMES:
+        con.execute(f"create view {name} as select * from read_parquet('{table_path(folder, name)}')")
+    return con
+
+
+@pytest.mark.parametrize("query, sql", CASES, ids=[q.__name__ for q, _ in CASES])
+def test_query_matches_reference_sql(spark, folder, duck, query, sql):
+    got = [tuple(r) for r in query(spark, folder).collect()]
+    want = duck.execute(sql).fetchall()
+    _compare(got, want)
