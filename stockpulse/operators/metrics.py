@@ -174,3 +174,18 @@ def refreshed_suppliers(suppliers: DataFrame, delivery: DataFrame) -> DataFrame:
         "defect_rate",
         "created_at",
     )
+
+
+def decision_accuracy(predictions: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Score each decision by ``1 - |actual - predicted| / predicted`` (0 unless predicted > 0).
+
+    ``predictions`` holds ``decision_id, predicted_value``; ``outcomes`` holds
+    ``decision_id, actual_value`` (a missing outcome counts as 0).  The score is
+    not clamped: a large miss gives a negative score.
+    """
+    j = predictions.join(outcomes, "decision_id", "left").withColumn(
+        "actual_value", F.coalesce(F.col("actual_value"), F.lit(0)).cast("double")
+    )
+    p = F.col("predicted_value").cast("double")
+    score = F.when(p > 0, 1 - F.abs(F.col("actual_value") - p) / p).otherwise(F.lit(0.0))
+    return j.withColumn("accuracy_score", score)

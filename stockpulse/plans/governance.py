@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from ..functions.columns import as_date, payload_fields, stable_id, ts_lit
 from ..operators import approvals as ap
 from ..operators import audit as au
+from ..operators import forecast as fc
+from ..operators import metrics as mt
 from ..operators import rebalance as rb
 from ..operators import records as rec
 from ..sources.sinks import overwrite_partition, overwrite_table, run_folder, write_csv
@@ -223,3 +225,45 @@ union all
 (select 'audit_log', event_id, timestamp, row_number() over (order by timestamp desc, event_id desc)::int as rank
  from (select distinct event_id, timestamp from audit_log) qualify rank <= 10)
 """
+
+
+def decision_outcomes(
+    spark: SparkSession, data_dir: str, purchase_days: int = 30, transfer_days: int = 7
+) -> tuple[DataFrame, DataFrame]:
+    """Realised outcome of each stored decision, derived from later sales.
+
+    A purchase decision's outcome is the product's units sold in the
+    ``purchase_days`` after the decision day; a transfer's is the units sold at
+    its destination site in the ``transfer_days`` after it.  Each decision is
+    expanded to its own window of days and joined to daily sales on (product,
+    [site,] day), an equi-join, so no decision meets more than its window.
+    """
+    t = Tables(spark, data_dir)
+    p = payload_fields("decision_data")
+    d = t.agent_decision.select(
+        "decision_id", "decision_type", F.to_date("created_at").alias("decided_on"),
+        p["product_id"].alias("product_id"), p["destination_warehouse_id"].alias("warehouse_id"),
+        p["quantity"].alias("predicted_value"),
+    ).filter(F.col("product_id") != "N/A")
+    days = F.when(F.col("decision_type") == "TRANSFER_INVENTORY", F.lit(transfer_days)).otherwise(F.lit(purchase_days))
+    d = d.withColumn("horizon_days", days)
+    window = d.select(
+        "decision_id", "decision_type", "product_id", "warehouse_id",
+        F.explode(F.sequence(F.date_add("decided_on", 1), F.date_add("decided_on", F.col("horizon_days")))).alias("order_date"),
+    )
+    product_daily = fc.daily_sales(t.sales_order_header, t.sales_order_line, None, None)
+    site_daily = fc.daily_sales(t.sales_order_header, t.sales_order_line, None, None, keys=("product_id", "warehouse_id"))
+    buys = window.filter(F.col("decision_type") != "TRANSFER_INVENTORY").join(product_daily, ["product_id", "order_date"])
+    moves = window.filter(F.col("decision_type") == "TRANSFER_INVENTORY").join(site_daily, ["product_id", "warehouse_id", "order_date"])
+    realised = buys.select("decision_id", "units").unionByName(moves.select("decision_id", "units"))
+    outcomes = realised.groupBy("decision_id").agg(F.sum("units").alias("actual_value"))
+    return d.select("decision_id", "decision_type", "product_id", "horizon_days", "predicted_value"), outcomes
+
+
+def decision_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per decision: predicted quantity, realised units in its window and the accuracy score."""
+    predictions, outcomes = decision_outcomes(spark, data_dir)
+    return mt.decision_accuracy(predictions, outcomes).select(
+        "decision_id", "decision_type", "product_id", "horizon_days",
+        F.col("predicted_value").cast("double").alias("predicted_value"), "actual_value", "accuracy_score",
+    )

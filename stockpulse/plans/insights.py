@@ -43,3 +43,13 @@ def approval_outcome(spark: SparkSession, data_dir: str, holdout=None) -> tuple[
 
 def approval_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return approval_outcome(spark, data_dir)[0]
+
+
+def approval_model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: the review outcome model's held-out ROC AUC and the hold-out size."""
+    t = Tables(spark, data_dir)
+    held = ml.labelled(ml.review_features(t.approval_queue, t.agent_decision)).filter(ml.default_holdout())
+    _, auc = approval_outcome(spark, data_dir)
+    return held.agg(F.count(F.lit(1)).alias("held_out_rows")).select(
+        F.lit(auc).cast("double").alias("auc"), "held_out_rows"
+    )

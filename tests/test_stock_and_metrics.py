@@ -99,3 +99,10 @@ def test_slow_movers_keep_row_multiplier(spark):
     lines = spark.createDataFrame([("P1", 100), ("P2", 100)], "product_id string, quantity int")
     got = {r.product_id: r.ratio for r in mt.slow_moving_skus(products, inventory, lines, 2.0).collect()}
     assert got == {"P2": pytest.approx(0.25)}
+
+
+def test_decision_accuracy_score(spark):
+    preds = spark.createDataFrame([("D1", 100.0), ("D2", 50.0), ("D3", 0.0), ("D4", 10.0)], "decision_id string, predicted_value double")
+    outs = spark.createDataFrame([("D1", 80), ("D2", 150), ("D3", 5)], "decision_id string, actual_value bigint")
+    got = {r.decision_id: r.accuracy_score for r in mt.decision_accuracy(preds, outs).collect()}
+    assert got == {"D1": pytest.approx(0.8), "D2": pytest.approx(-1.0), "D3": 0.0, "D4": 0.0}
