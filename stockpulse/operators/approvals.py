@@ -76,7 +76,8 @@ def review_decisions(queue: DataFrame, actions: DataFrame) -> DataFrame:
 def row_json(prefix: str, columns: tuple[str, ...]) -> Column:
     """JSON object of a row's columns (NULL fields kept), NULL when the row is absent."""
     present = F.col(f"{prefix}{columns[0]}").isNotNull()
-    obj = F.to_json(F.struct(*[F.col(f"{prefix}{c}").alias(c) for c in columns]), {"ignoreNullFields": "false"})
+    options = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    obj = F.to_json(F.struct(*[F.col(f"{prefix}{c}").alias(c) for c in columns]), options)
     return F.when(present, obj)
 
 

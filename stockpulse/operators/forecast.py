@@ -129,7 +129,7 @@ def series(daily: DataFrame, keys: tuple[str, ...] = ("product_id",), min_points
     Keys with fewer than ``min_points`` dates are left out.
     """
     pts = F.array_sort(F.collect_list(F.struct("order_date", F.col("units").cast("double").alias("y"))))
-    return (
+    out = (
         daily.groupBy(*keys)
         .agg(pts.alias("pts"), F.stddev_pop(F.col("units").cast("double")).alias("sd"))
         .select(
@@ -141,6 +141,23 @@ def series(daily: DataFrame, keys: tuple[str, ...] = ("product_id",), min_points
         )
         .filter(F.col("n") >= min_points)
     )
+    return spread(out, keys)
+
+
+def spread(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Hash-partition one-row-per-key data over all shuffle partitions.
+
+    The series table is small in bytes (one row per key) but the model folds
+    over it are CPU-heavy; adaptive execution would otherwise coalesce it into
+    very few partitions and run the folds in a handful of tasks.  A shuffle
+    with an explicit partition count is never coalesced.
+    """
+    spark = df.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    # Partition on a hash of the keys rather than the keys themselves: a
+    # repartition on the grouping keys would be folded into the grouping's own
+    # (coalescible) exchange.
+    return df.repartition(n, F.xxhash64(*keys))
 
 
 def _mean(arr: Column) -> Column:
@@ -175,11 +192,19 @@ def with_holt_winters(df: DataFrame, y: str, horizon: int, out: str, alpha=HW_WE
         j = acc["idx"] % SEASON
         s_j = F.element_at(acc["season"], j + 1)
         level = a * (x - s_j) + (one - a) * (acc["level"] + acc["trend"])
-        trend = b * (level - acc["level"]) + (one - b) * acc["trend"]
-        season = F.transform(
-            acc["season"], lambda s, k: F.when(k == j, g * (x - level) + (one - g) * s).otherwise(s)
-        )
-        return F.struct(level.alias("level"), trend.alias("trend"), season.alias("season"), (acc["idx"] + 1).alias("idx"))
+
+        def advance(new_level: Column) -> Column:
+            trend = b * (new_level - acc["level"]) + (one - b) * acc["trend"]
+            season = F.transform(
+                acc["season"], lambda s, k: F.when(k == j, g * (x - new_level) + (one - g) * s).otherwise(s)
+            )
+            return F.struct(
+                new_level.alias("level"), trend.alias("trend"), season.alias("season"), (acc["idx"] + 1).alias("idx")
+            )
+
+        # The new level is bound once (as the element of a one-element array)
+        # instead of being re-evaluated in the trend and in every season slot.
+        return F.element_at(F.transform(F.array(level), advance), 1)
 
     df = df.withColumn("_hw_end", F.aggregate(F.col(y), F.col("_hw_start"), merge))
     fin = F.col("_hw_end")

@@ -6,10 +6,12 @@ put together with ``unionByName``.  Nothing is collected to the driver.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import date_lit, status_is
+from ..functions.columns import as_date, date_lit, status_is
 
 # Minimum row counts of a plausible load.
 MIN_ROWS = {
@@ -132,7 +134,9 @@ def sales_order_profile(headers: DataFrame, lines: DataFrame) -> DataFrame:
 def daily_activity(po_headers: DataFrame, audit: DataFrame, queue: DataFrame, day) -> DataFrame:
     d = date_lit(day)
     pos = po_headers.filter(F.col("order_date") == d).agg(F.countDistinct("po_id").alias("value"))
-    events = audit.filter(F.to_date("timestamp") == d).agg(F.count(F.lit(1)).alias("value"))
+    start = F.to_timestamp_ntz(F.lit(f"{as_date(day).isoformat()} 00:00:00"))
+    end = F.to_timestamp_ntz(F.lit(f"{(as_date(day) + dt.timedelta(days=1)).isoformat()} 00:00:00"))
+    events = audit.filter((F.col("timestamp") >= start) & (F.col("timestamp") < end)).agg(F.count(F.lit(1)).alias("value"))
     pending = queue.filter(status_is("status", "pending")).agg(F.count(F.lit(1)).alias("value"))
     return (
         pos.select(F.lit("purchase_orders").alias("metric"), "value")

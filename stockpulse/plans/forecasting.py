@@ -111,8 +111,14 @@ def forecast_window_summary(spark: SparkSession, data_dir: str, start=AS_OF, hor
 def backtest_points(spark: SparkSession, data_dir: str, backtest_date=BACKTEST_DATE, horizon: int = 30) -> DataFrame:
     """Forecast points made as of ``backtest_date`` matched to actual daily sales."""
     t = Tables(spark, data_dir)
-    f = fc.ensemble(fc.series(fc.daily_sales(t.sales_order_header, t.sales_order_line, backtest_date, 12)), horizon)
+    # One pass over the sales lines: the daily totals of every date serve both as
+    # the actuals and, cut to the 12 months up to the back-test date, as history.
     actual = fc.daily_sales(t.sales_order_header, t.sales_order_line, None, None)
+    end = as_date(backtest_date)
+    history = actual.filter(
+        (F.col("order_date") <= F.lit(end)) & (F.col("order_date") >= F.add_months(F.lit(end), -12))
+    )
+    f = fc.ensemble(fc.series(history), horizon)
     return acc.matched_points(f, actual)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from decimal import ROUND_HALF_UP, Decimal
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -29,6 +30,11 @@ def clean_table(raw: DataFrame, key: str) -> DataFrame:
     return raw.select(*cols).filter(F.col(key).isNotNull())
 
 
+def _round2(x: float) -> float:
+    """Half away from zero on the value's shortest decimal form, as Spark's ``round``."""
+    return float(Decimal(repr(x)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+
+
 def ingest_table(spark: SparkSession, raw_dir: str, clean_dir: str, name: str) -> tuple:
     """Load one table; returns its status row.
 
@@ -46,7 +52,7 @@ def ingest_table(spark: SparkSession, raw_dir: str, clean_dir: str, name: str) -
         if kept > 0:
             overwrite_table(clean_table(raw, key), f"{clean_dir.rstrip('/')}/{name}.parquet")
         status = "loaded" if kept > 0 else "skipped"
-        rate = round(100.0 * kept / read, 2) if read else 0.0
+        rate = _round2(100.0 * kept / read) if read else 0.0
         return (name, read, kept, read - kept, rate, status)
     except (AnalysisException, OSError):
         return (name, 0, 0, 0, 0.0, "failed")
