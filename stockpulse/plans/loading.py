@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from ..operators import quality as q
+from ..sources.csv_tables import conform_schema, read_csv_table
 from ..sources.sinks import overwrite_table, run_folder
 from ..sources.tables import TABLE_NAMES, Tables, key_column, read_table
 
@@ -35,37 +36,48 @@ def _round2(x: float) -> float:
     return float(Decimal(repr(x)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
 
 
-def ingest_table(spark: SparkSession, raw_dir: str, clean_dir: str, name: str) -> tuple:
+def ingest_table(spark: SparkSession, raw_dir: str, clean_dir: str, name: str, fmt: str = "parquet") -> tuple:
     """Load one table; returns its status row.
 
-    The counts are taken first by one pass that reads only the key column, so
-    an input without surviving rows never replaces the existing clean table.
+    ``fmt`` is ``parquet`` (typed files) or ``csv`` (text with a header, cast to
+    the declared types; rows with values that do not cast count as failed).
+    The counts are taken first by one pass over few columns, so an input
+    without surviving rows never replaces the existing clean table.
     """
     try:
-        raw = read_table(spark, raw_dir, name)
         key = key_column(name)
+        if fmt == "csv":
+            text = read_csv_table(spark, raw_dir, name)
+            raw, _rejects = conform_schema(text, name)
+            read = text.count()
+        else:
+            raw = read_table(spark, raw_dir, name)
+            read = None
         counts = raw.agg(
             F.count(F.lit(1)).alias("n"),
             F.count_if(F.nullif(F.col(key), F.lit("")).isNotNull()).alias("kept"),
         ).first()
-        read, kept = int(counts["n"]), int(counts["kept"])
+        read = int(counts["n"]) if read is None else read
+        kept = int(counts["kept"])
         if kept > 0:
             overwrite_table(clean_table(raw, key), f"{clean_dir.rstrip('/')}/{name}.parquet")
         status = "loaded" if kept > 0 else "skipped"
         rate = _round2(100.0 * kept / read) if read else 0.0
         return (name, read, kept, read - kept, rate, status)
-    except (AnalysisException, OSError):
+    except (AnalysisException, OSError, ValueError):
         return (name, 0, 0, 0, 0.0, "failed")
 
 
-def ingest_tables(spark: SparkSession, raw_dir: str, clean_dir: str | None = None, tables: tuple[str, ...] = TABLE_NAMES) -> DataFrame:
+def ingest_tables(
+    spark: SparkSession, raw_dir: str, clean_dir: str | None = None, tables: tuple[str, ...] = TABLE_NAMES, fmt: str = "parquet"
+) -> DataFrame:
     """Load every raw table into a typed clean table and report load counts per table.
 
     One table's failure is recorded as ``failed`` and does not stop the others.
     The result has one small row per table (built from the per-table counts).
     """
     clean_dir = clean_dir or f"{run_folder(spark, raw_dir)}/clean"
-    rows = [ingest_table(spark, raw_dir, clean_dir, name) for name in tables]
+    rows = [ingest_table(spark, raw_dir, clean_dir, name, fmt) for name in tables]
     return spark.createDataFrame(rows, INGEST_SCHEMA)
 
 

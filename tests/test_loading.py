@@ -77,3 +77,30 @@ def test_sales_order_profile_mean_lines(spark):
     r = q.sales_order_profile(headers, lines).first()
     assert (r.first_date, r.last_date, r.orders, r.warehouses) == (dt.date(2026, 1, 1), dt.date(2026, 2, 1), 3, 2)
     assert r.mean_lines == pytest.approx(1.5)
+
+
+def test_csv_round_trip_and_conform(spark, scratch_dir):
+    from stockpulse.sources.csv_tables import conform_schema, read_csv_table
+    from stockpulse.sources.sinks import write_csv
+
+    # Made-up supplier rows with commas, quotes, line breaks and a bad number.
+    rows = [
+        ("S1", 'Acme, "North"\nDivision', "a@x.example", "0.95", "7", "0.0100", "2026-01-01 10:00:00"),
+        ("S2", "Plain", None, "abc", "3.0", "0.0200", "2026-01-02 00:00:00"),
+        (None, "No key", "", "0.50", "1", "0.0000", "2026-01-03 00:00:00"),
+    ]
+    cols = "supplier_id string, supplier_name string, contact_email string, reliability_score string, avg_lead_time_days string, defect_rate string, created_at string"
+    df = spark.createDataFrame(rows, cols)
+    raw_dir = os.path.join(scratch_dir, "csv")
+    write_csv(df.withColumn("extra", F.lit("x")), os.path.join(raw_dir, "supplier_master.csv"))
+    text = read_csv_table(spark, raw_dir, "supplier_master")
+    assert text.count() == 3
+    typed, rejects = conform_schema(text, "supplier_master")
+    assert typed.columns == ["supplier_id", "supplier_name", "contact_email", "reliability_score", "avg_lead_time_days", "defect_rate", "created_at"]
+    got = {r.supplier_id: r for r in typed.collect()}
+    assert got["S1"].supplier_name == 'Acme, "North"\nDivision' and got["S1"].avg_lead_time_days == 7
+    assert [r.supplier_id for r in rejects.collect()] == ["S2"]
+    with pytest.raises(ValueError, match="supplier_master"):
+        conform_schema(text.drop("defect_rate"), "supplier_master")
+    report = loading.ingest_tables(spark, raw_dir, os.path.join(scratch_dir, "clean"), ("supplier_master",), fmt="csv").first()
+    assert (report.rows_read, report.rows_written, report.rows_failed, report.status) == (3, 1, 2, "loaded")
