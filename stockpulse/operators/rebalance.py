@@ -194,3 +194,14 @@ def apply_deltas(inventory: DataFrame, deltas: DataFrame, run_ts: Column) -> Dat
         F.when(F.col("delta").isNull(), F.col("last_updated")).otherwise(run_ts).alias("last_updated"),
     )
     return updated.unionByName(new_rows)
+
+
+def stored_site_demand(records: DataFrame, as_of, horizon: int = 7) -> DataFrame:
+    """Site demand from stored forecast records: the ``horizon``-day forecast dated
+    ``as_of`` per (product, site); when several runs stored one, the newest wins."""
+    day = F.lit(as_date(as_of))
+    rows = records.filter(
+        F.col("warehouse_id").isNotNull() & (F.col("forecast_date") == day) & (F.col("forecast_horizon_days") == horizon)
+    )
+    newest = F.max_by("predicted_demand", F.struct("created_at", "forecast_id"))
+    return rows.groupBy("product_id", "warehouse_id").agg(newest.cast("bigint").alias("demand"))

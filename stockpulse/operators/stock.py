@@ -162,3 +162,14 @@ def site_health(status: DataFrame, warehouses: DataFrame, turnover: DataFrame) -
             "turnover",
         )
     )
+
+
+def stock_matrix_wide(status: DataFrame, sites: list[str] | None = None) -> DataFrame:
+    """The category-by-site matrix in wide form: one column per site name.
+
+    Pass ``sites`` to fix the columns; otherwise Spark first finds the distinct
+    site names (a small set) to name them.  Empty cells are NULL.
+    """
+    grouped = status.groupBy("category")
+    pivoted = grouped.pivot("warehouse_name", sites) if sites is not None else grouped.pivot("warehouse_name")
+    return pivoted.agg(F.sum("quantity_on_hand").cast("bigint"))

@@ -108,6 +108,21 @@ def forecast_window_summary(spark: SparkSession, data_dir: str, start=AS_OF, hor
     )
 
 
+def forecast_window(spark: SparkSession, data_dir: str, start=AS_OF, horizon: int = 7) -> DataFrame:
+    """Forecast rows dated in ``[start, start + horizon)`` with the product name and
+    both bands, by product and date; made as of the day before ``start``."""
+    fc.check_horizon(horizon)
+    begin = as_date(start)
+    f = product_demand_forecast(spark, data_dir, begin - dt.timedelta(days=1), 12, horizon)
+    kept = f.filter(
+        (F.col("forecast_date") >= F.lit(begin)) & (F.col("forecast_date") < F.lit(begin + dt.timedelta(days=horizon)))
+    )
+    names = unique_products(Tables(spark, data_dir).product).select("product_id", "product_name")
+    return kept.join(names, "product_id", "left").select(
+        "product_id", "product_name", "forecast_date", "forecast", "lower_80", "upper_80", "lower_95", "upper_95"
+    ).orderBy("product_id", "forecast_date")
+
+
 def backtest_points(spark: SparkSession, data_dir: str, backtest_date=BACKTEST_DATE, horizon: int = 30) -> DataFrame:
     """Forecast points made as of ``backtest_date`` matched to actual daily sales."""
     t = Tables(spark, data_dir)

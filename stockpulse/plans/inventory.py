@@ -35,6 +35,11 @@ def stock_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.stock_matrix(stock_status(spark, data_dir))
 
 
+def stock_matrix_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units on hand by category (rows) and site name (one column per site)."""
+    return st.stock_matrix_wide(stock_status(spark, data_dir))
+
+
 def low_stock_products(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return st.low_stock_products(t.inventory, unique_products(t.product))

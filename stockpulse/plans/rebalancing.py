@@ -29,6 +29,14 @@ def site_positions(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame
     return rb.site_positions(t.unique("inventory"), unique_products(t.product), t.warehouse, demand)
 
 
+def forecast_site_positions(spark: SparkSession, data_dir: str, records: DataFrame, as_of=AS_OF) -> DataFrame:
+    """Site positions with demand read from stored per-site forecast records
+    (as written by ``daily_forecast_run``) instead of recent sales."""
+    t = Tables(spark, data_dir)
+    demand = rb.stored_site_demand(records, as_of)
+    return rb.site_positions(t.unique("inventory"), unique_products(t.product), t.warehouse, demand)
+
+
 def stock_cover_class(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     return rb.cover_class(site_positions(spark, data_dir, as_of))
 
