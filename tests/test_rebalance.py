@@ -101,3 +101,19 @@ def test_approved_transfers_need_queue_approval(spark):
     )
     got = [r.decision_id for r in rb.approved_transfers(decisions, queue).collect()]
     assert got == ["D1"]
+
+
+def test_stored_site_demand_newest_run_wins(spark):
+    records = spark.createDataFrame(
+        [
+            ("F1", "P1", "WH-01", dt.date(2026, 7, 1), 7, 10, dt.datetime(2026, 6, 30, 1)),
+            ("F2", "P1", "WH-01", dt.date(2026, 7, 1), 7, 12, dt.datetime(2026, 7, 1, 1)),
+            ("F3", "P1", "WH-01", dt.date(2026, 7, 1), 30, 99, dt.datetime(2026, 7, 1, 1)),
+            ("F4", "P1", None, dt.date(2026, 7, 1), 7, 50, dt.datetime(2026, 7, 1, 1)),
+            ("F5", "P1", "WH-02", dt.date(2026, 7, 2), 7, 5, dt.datetime(2026, 7, 1, 1)),
+        ],
+        "forecast_id string, product_id string, warehouse_id string, forecast_date date, forecast_horizon_days int, "
+        "predicted_demand int, created_at timestamp_ntz",
+    )
+    got = [(r.product_id, r.warehouse_id, r.demand) for r in rb.stored_site_demand(records, "2026-07-01").collect()]
+    assert got == [("P1", "WH-01", 12)]

@@ -106,3 +106,11 @@ def test_decision_accuracy_score(spark):
     outs = spark.createDataFrame([("D1", 80), ("D2", 150), ("D3", 5)], "decision_id string, actual_value bigint")
     got = {r.decision_id: r.accuracy_score for r in mt.decision_accuracy(preds, outs).collect()}
     assert got == {"D1": pytest.approx(0.8), "D2": pytest.approx(-1.0), "D3": 0.0, "D4": 0.0}
+
+
+def test_wide_matrix_matches_long_cells(frames):
+    products, warehouses, inventory = frames
+    status = st.stock_status(inventory, products, warehouses)
+    wide = {r.category: r.asDict() for r in st.stock_matrix_wide(status).collect()}
+    assert wide["Tools"]["North"] == 49 and wide["Tools"]["South"] == 147
+    assert wide[None]["North"] == 0 and wide[None]["South"] is None
