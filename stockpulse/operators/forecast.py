@@ -51,6 +51,7 @@ def daily_sales(
     as_of: str | dt.date | None = None,
     months_back: int | None = 12,
     keys: tuple[str, ...] = ("product_id",),
+    keep_empty_keys: bool = False,
 ) -> DataFrame:
     """Units sold per key and order date: ``(*keys, order_date, units)``.
 
@@ -59,7 +60,7 @@ def daily_sales(
     once; lines with a NULL product or quantity are dropped; quantities are
     summed as stored, so returns reduce the total.  Header keys other than
     ``so_id`` and ``order_date`` (e.g. ``warehouse_id``) are taken from the
-    header, and a NULL or empty one drops the order.
+    header, and a NULL or empty one drops the order unless ``keep_empty_keys``.
     """
     header_keys = [k for k in keys if k in headers.columns and k not in lines.columns]
     h = headers.filter(F.col("order_date").isNotNull())
@@ -68,7 +69,7 @@ def daily_sales(
         h = h.filter(F.col("order_date") <= end)
         if months_back is not None:
             h = h.filter(F.col("order_date") >= F.add_months(end, -months_back))
-    for k in header_keys:
+    for k in header_keys if not keep_empty_keys else ():
         h = h.filter(F.col(k).isNotNull() & (F.col(k) != ""))
     h = h.select("so_id", "order_date", *header_keys).distinct()
     ln = lines.filter(F.col("product_id").isNotNull() & F.col("quantity").isNotNull()).select(

@@ -161,9 +161,25 @@ def forecast_accuracy_run(
 ) -> DataFrame:
     """Back-test, store per-point records (replacing this date's) and return per-product scores."""
     out_dir = run_folder(spark, data_dir, out_dir)
-    points = backtest_points(spark, data_dir, backtest_date, horizon)
-    overwrite_partition(accuracy_records(points, backtest_date), f"{out_dir}/forecast_accuracy", "backtest_date")
-    return acc.accuracy_metrics(points)
+    t = Tables(spark, data_dir)
+    end = as_date(backtest_date)
+    # The daily totals of every date are stored once and serve both as actuals
+    # and, cut to the 12 months up to the back-test date, as history.
+    actual = write_and_reread(
+        fc.daily_sales(t.sales_order_header, t.sales_order_line, None, None).withColumn("backtest_date", F.lit(end)),
+        f"{out_dir}/actual_daily_sales",
+        "backtest_date",
+        end,
+    ).drop("backtest_date")
+    history = actual.filter((F.col("order_date") <= F.lit(end)) & (F.col("order_date") >= F.add_months(F.lit(end), -12)))
+    points = acc.matched_points(fc.ensemble(fc.series(history), horizon), actual)
+    stored = write_and_reread(accuracy_records(points, end), f"{out_dir}/forecast_accuracy", "backtest_date", end)
+    scored = stored.select(
+        "product_id", F.col("predicted_demand").alias("forecast"), F.col("actual_demand").alias("actual")
+    ).withColumn("error", F.col("forecast") - F.col("actual")).withColumn(
+        "pct_error", 100 * F.abs(F.col("error")) / F.col("actual")
+    )
+    return acc.accuracy_metrics(scored)
 
 
 def accuracy_by_category(spark: SparkSession, data_dir: str, backtest_date=BACKTEST_DATE) -> DataFrame:
@@ -218,12 +234,22 @@ def daily_forecast_run(
     history_end = day - dt.timedelta(days=1)
     run_ts = f"{day.isoformat()} 01:00:00"
     t = Tables(spark, data_dir)
+    # One pass over the sales lines: daily units per (product, site, date), sites
+    # NULL or empty included, stored once; the product series sum it over sites
+    # and the site series keep the named sites.
+    by_site_daily = fc.daily_sales(
+        t.sales_order_header, t.sales_order_line, history_end, months_back, keys=SITE_KEYS, keep_empty_keys=True
+    )
+    stored = write_and_reread(
+        by_site_daily.withColumn("run_date", F.lit(day)), f"{out_dir}/daily_sales_by_site", "run_date", day
+    ).drop("run_date")
+    product_daily = stored.groupBy("product_id", "order_date").agg(F.sum("units").cast("bigint").alias("units"))
     parts = []
-    prod_series = fc.series(fc.daily_sales(t.sales_order_header, t.sales_order_line, history_end, months_back))
+    prod_series = fc.series(product_daily)
     for h in fc.HORIZONS:
         parts.append(forecast_records(fc.ensemble(prod_series, h), h, day, run_ts, warehouse_id=None))
     if by_site:
-        site_daily = fc.daily_sales(t.sales_order_header, t.sales_order_line, history_end, months_back, keys=SITE_KEYS)
+        site_daily = stored.filter(F.col("warehouse_id").isNotNull() & (F.col("warehouse_id") != ""))
         site_series = fc.series(site_daily, SITE_KEYS)
         for h in fc.HORIZONS:
             parts.append(forecast_records(fc.ensemble(site_series, h, SITE_KEYS), h, day, run_ts))
