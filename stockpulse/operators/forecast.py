@@ -154,7 +154,12 @@ def spread(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     with an explicit partition count is never coalesced.
     """
     spark = df.sparkSession
-    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        n = max(n, spark.sparkContext.defaultParallelism)
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) use the shuffle setting.
+        pass
     # Partition on a hash of the keys rather than the keys themselves: a
     # repartition on the grouping keys would be folded into the grouping's own
     # (coalescible) exchange.

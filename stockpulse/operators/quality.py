@@ -25,7 +25,7 @@ MIN_ROWS = {
 WINTER_MONTHS = (11, 12, 1, 2)
 SEASONALITY_FACTOR = 1.2
 RELIABILITY_RANGE = (0.7, 0.99)
-# Child column -> (parent table, parent key) of the reference checks.
+# Child column -> (parent table, parent key) checked for orphans after a load.
 ORPHAN_LINKS = (
     ("inventory", "product_id", "product", "product_id"),
     ("inventory", "warehouse_id", "warehouse", "warehouse_id"),

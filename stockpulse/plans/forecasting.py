@@ -269,7 +269,7 @@ def forecast_coverage(spark: SparkSession, data_dir: str, run_date=AS_OF, out_di
     return fc.coverage_counts(records, run_date)
 
 
-# Reference SQL (DuckDB, tables as views by name) for the series queries at their defaults.
+# DuckDB SQL (tables as views by name) for the series queries at their defaults.
 DAILY_SALES_SQL = """
 with h as (select distinct so_id, order_date from sales_order_header
            where order_date between date '2025-07-01' and date '2026-07-01'),

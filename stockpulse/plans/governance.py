@@ -167,7 +167,7 @@ def execute_approved_run(spark: SparkSession, data_dir: str, out_dir: str | None
     return deltas
 
 
-# Reference SQL (DuckDB, tables as views by name) stating what the queries above return.
+# DuckDB SQL (tables as views by name) stating what the queries above return.
 PENDING_APPROVALS_SQL = """
 select q.approval_id, q.decision_id, q.created_at, d.decision_type, d.agent_name, d.decision_data, d.rationale,
        d.confidence_score

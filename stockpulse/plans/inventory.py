@@ -228,7 +228,7 @@ def _month_back(day: dt.date, k: int) -> dt.date:
     return dt.date(y, m, min(day.day, last))
 
 
-# Reference SQL (DuckDB, tables as views by name) stating what the queries above return.
+# DuckDB SQL (tables as views by name) stating what the queries above return.
 UNIQUE_PRODUCT_SQL = """
 select * from product where product_id is not null
 qualify row_number() over (partition by product_id order by created_at, sku) = 1

@@ -141,7 +141,7 @@ def daily_activity(spark: SparkSession, data_dir: str, day: str = "2026-06-30")
 
 
 
-# Reference SQL (DuckDB, tables as views by name) stating what the profiles return.
+# DuckDB SQL (tables as views by name) stating what the profiles return.
 NULL_KEY_CHECK_SQL = """
 select 'product' as table_name, 'product_id' as column_name, count(*) filter (where product_id is null) as null_count, count(*) as total_rows from product
 union all select 'product', 'sku', count(*) filter (where sku is null), count(*) from product

@@ -135,7 +135,7 @@ def rebalance_report(spark: SparkSession, out_dir: str, as_of=AS_OF) -> DataFram
     )
 
 
-# Reference SQL (DuckDB, tables as views by name) stating what the queries above return.
+# DuckDB SQL (tables as views by name) stating what the queries above return.
 SITE_POSITIONS_SQL = """
 with h as (select distinct so_id, warehouse_id from sales_order_header
            where order_date between date '2026-06-24' and date '2026-06-30'),

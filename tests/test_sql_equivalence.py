@@ -1,4 +1,4 @@
-"""Each query checked against its reference SQL run by DuckDB on the same files."""
+"""Each query checked against SQL stating its result, run by DuckDB on the same files."""
 
 import datetime as dt
 import decimal
@@ -100,7 +100,7 @@ def duck(folder):
 
 
 @pytest.mark.parametrize("query, sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_query_matches_reference_sql(spark, folder, duck, query, sql):
+def test_query_matches_sql(spark, folder, duck, query, sql):
     got = [tuple(r) for r in query(spark, folder).collect()]
     want = duck.execute(sql).fetchall()
     _compare(got, want)
