@@ -132,17 +132,20 @@ def series(daily: DataFrame, keys: tuple[str, ...] = ("product_id",), min_points
     pts = F.array_sort(F.collect_list(F.struct("order_date", F.col("units").cast("double").alias("y"))))
     out = (
         daily.groupBy(*keys)
-        .agg(pts.alias("pts"), F.stddev_pop(F.col("units").cast("double")).alias("sd"))
+        .agg(pts.alias("pts"))
         .select(
             *keys,
             F.col("pts.y").alias("y"),
             F.size("pts").alias("n"),
             F.element_at("pts", -1)["order_date"].alias("last_date"),
-            "sd",
         )
         .filter(F.col("n") >= min_points)
     )
-    return spread(out, keys)
+    # Population standard deviation from the date-ordered array (two passes), so
+    # the result does not depend on the order in which partial sums are merged.
+    out = spread(out, keys).withColumn("_mean", _mean(F.col("y")))
+    sq = F.aggregate("y", F.lit(0.0), lambda acc, v: acc + (v - F.col("_mean")) * (v - F.col("_mean")))
+    return out.withColumn("sd", F.sqrt(sq / F.col("n"))).drop("_mean")
 
 
 def spread(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
