@@ -196,16 +196,22 @@ def top_volume_accuracy(spark: SparkSession, data_dir: str, as_of=AS_OF, backtes
     return acc.top_volume_accuracy(summary, forecast_accuracy(spark, data_dir, backtest_date), top)
 
 
-def forecast_records(f: DataFrame, horizon: int, run_date, run_ts: str, warehouse_id: str | None = None) -> DataFrame:
-    """Stored forecast rows: prediction and bands truncated to whole units, level 0.80."""
+def forecast_records(
+    f: DataFrame, horizon: int | None, run_date, run_ts: str, warehouse_id: str | None = None
+) -> DataFrame:
+    """Stored forecast rows: prediction and bands truncated to whole units, level 0.80.
+
+    With ``horizon`` None, ``f`` carries a ``horizon`` column per row.
+    """
     day = F.lit(as_date(run_date))
     wh = F.col("warehouse_id") if "warehouse_id" in f.columns else F.lit(warehouse_id).cast("string")
+    h = F.lit(horizon) if horizon is not None else F.col("horizon")
     return f.select(
-        stable_id("FCST-", "product_id", wh, "forecast_date", F.lit(horizon), day).alias("forecast_id"),
+        stable_id("FCST-", "product_id", wh, "forecast_date", h, day).alias("forecast_id"),
         "product_id",
         wh.alias("warehouse_id"),
         "forecast_date",
-        F.lit(horizon).alias("forecast_horizon_days"),
+        h.cast("int").alias("forecast_horizon_days"),
         F.col("forecast").cast("int").alias("predicted_demand"),
         F.col("lower_80").cast("int").alias("confidence_interval_lower"),
         F.col("upper_80").cast("int").alias("confidence_interval_upper"),
@@ -244,21 +250,27 @@ def daily_forecast_run(
         by_site_daily.withColumn("run_date", F.lit(day)), f"{out_dir}/daily_sales_by_site", "run_date", day
     ).drop("run_date")
     product_daily = stored.groupBy("product_id", "order_date").agg(F.sum("units").cast("bigint").alias("units"))
-    parts = []
-    prod_series = fc.series(product_daily)
-    for h in fc.HORIZONS:
-        parts.append(forecast_records(fc.ensemble(prod_series, h), h, day, run_ts, warehouse_id=None))
+    records = forecast_records(_all_horizons(fc.series(product_daily), ("product_id",)), None, day, run_ts)
     if by_site:
         site_daily = stored.filter(F.col("warehouse_id").isNotNull() & (F.col("warehouse_id") != ""))
-        site_series = fc.series(site_daily, SITE_KEYS)
-        for h in fc.HORIZONS:
-            parts.append(forecast_records(fc.ensemble(site_series, h, SITE_KEYS), h, day, run_ts))
-    records = parts[0]
-    for p in parts[1:]:
-        records = records.unionByName(p)
+        site = _all_horizons(fc.series(site_daily, SITE_KEYS), SITE_KEYS)
+        records = records.unionByName(forecast_records(site, None, day, run_ts))
     return write_and_reread(records, f"{out_dir}/demand_forecast", "run_date", day)
 
 
+def _all_horizons(s: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Ensemble rows for every horizon from one fold per key.
+
+    A step's forecast and bands do not depend on the horizon, so the 7-day
+    forecast is the first 7 steps of the 30-day one: each step is emitted once
+    per horizon that covers it.
+    """
+    longest = max(fc.HORIZONS)
+    f = fc.ensemble(s, longest, keys)
+    covering = F.filter(F.array(*[F.lit(h) for h in fc.HORIZONS]), lambda h: F.col("step") < h)
+    return f.withColumn("horizon", F.explode(covering))
+
+
 def forecast_coverage(spark: SparkSession, data_dir: str, run_date=AS_OF, out_dir: str | None = None) -> DataFrame:
     """Forecast records written on ``run_date``, counted per forecast date and horizon.
 

@@ -77,3 +77,18 @@ def _rows(spark, path):
     """Rows stored under ``path``; a job that wrote no rows leaves no data files."""
     files = [f for _, _, names in os.walk(path) for f in names if f.endswith(".parquet")]
     return spark.read.parquet(path).count() if files else 0
+
+
+def test_forecast_records_match_direct_forecasts(spark, tiny, scratch_dir):
+    import datetime as dt
+
+    records = forecasting.daily_forecast_run(spark, tiny, scratch_dir, "2026-07-01")
+    for h in (7, 30):
+        direct = forecasting.product_demand_forecast(spark, tiny, dt.date(2026, 6, 30), 12, h).select(
+            "product_id", "forecast_date", F.col("forecast").cast("int").alias("p"), F.col("upper_95").cast("int").alias("u")
+        )
+        stored = records.filter(F.col("warehouse_id").isNull() & (F.col("forecast_horizon_days") == h)).select(
+            "product_id", "forecast_date", F.col("predicted_demand").alias("p"), F.col("confidence_95_upper").alias("u")
+        )
+        assert stored.count() == direct.count() > 0
+        assert stored.exceptAll(direct).count() == 0
