@@ -75,6 +75,11 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     )
 
 
+# Version of the output layout (paths, schemas, stream state).  Outputs and
+# stream checkpoints written under another version are never reused.
+OUTPUT_LAYOUT = "layout-2"
+
+
 def run_folder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:
     """Where a job over ``data_dir`` writes: ``out_dir`` if given, else a folder
     under the session's shared output root named after the input folder, so
@@ -82,7 +87,7 @@ def run_folder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     if out_dir:
         return out_dir.rstrip("/")
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
-    return f"{output_root(spark)}/stockpulse/{tag}"
+    return f"{output_root(spark)}/stockpulse/{OUTPUT_LAYOUT}/{tag}"
 
 
 def write_and_reread(df: DataFrame, path: str, partition_col: str, value) -> DataFrame:
