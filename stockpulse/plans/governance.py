@@ -267,3 +267,32 @@ def decision_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
         "decision_id", "decision_type", "product_id", "horizon_days",
         F.col("predicted_value").cast("double").alias("predicted_value"), "actual_value", "accuracy_score",
     )
+
+PAYLOAD_SQL = """
+select *, json_valid(decision_data) and json_type(decision_data) = 'OBJECT' as parsed,
+       case when json_valid(decision_data) and json_type(decision_data) = 'OBJECT'
+            then trunc(try_cast(decision_data ->> 'quantity' as double))::bigint end as q,
+       case when json_valid(decision_data) and json_type(decision_data) = 'OBJECT'
+            then try_cast(decision_data ->> 'unit_price' as double) end as price,
+       case when json_valid(decision_data) and json_type(decision_data) = 'OBJECT'
+            then decision_data ->> 'product_id' end as pid,
+       case when json_valid(decision_data) and json_type(decision_data) = 'OBJECT'
+            then decision_data ->> 'supplier_id' end as sid,
+       case when json_valid(decision_data) and json_type(decision_data) = 'OBJECT'
+            then decision_data ->> 'source_warehouse_id' end as src,
+       case when json_valid(decision_data) and json_type(decision_data) = 'OBJECT'
+            then decision_data ->> 'destination_warehouse_id' end as dst
+from agent_decision
+"""
+
+EXECUTE_APPROVED_SQL = f"""
+with d as ({PAYLOAD_SQL}),
+ok as (select distinct decision_id from approval_queue where lower(trim(status)) = 'approved'),
+t as (select decision_id, pid, src, dst, q from d
+      where decision_type = 'TRANSFER_INVENTORY' and status <> 'EXECUTED' and decision_id in (select decision_id from ok)
+        and parsed and q > 0 and coalesce(pid, '') not in ('', 'N/A') and coalesce(src, '') not in ('', 'N/A')
+        and coalesce(dst, '') not in ('', 'N/A')),
+legs as (select decision_id, pid as product_id, src as warehouse_id, -q as delta from t
+         union all select decision_id, pid, dst, q from t)
+select product_id, warehouse_id, sum(delta)::bigint as delta, count(distinct decision_id) as transfers from legs group by all
+"""

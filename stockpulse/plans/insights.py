@@ -53,3 +53,12 @@ def approval_model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return held.agg(F.count(F.lit(1)).alias("held_out_rows")).select(
         F.lit(auc).cast("double").alias("auc"), "held_out_rows"
     )
+
+
+# DuckDB SQL (tables as views by name) stating what the exact summaries return.
+TOP_SELLING_PRODUCTS_SQL = """
+with per as (select product_id, sum(quantity)::bigint as units from sales_order_line
+             where product_id is not null and quantity > 0 group by product_id),
+total as (select sum(units)::double as u from per)
+select product_id, units, units / u as share from per, total where units >= 0.01 * u
+"""

@@ -172,3 +172,17 @@ select product_id, source_warehouse_id, destination_warehouse_id, quantity, imba
        quantity > 100 or round(least(0.95, 0.6 + 0.3 * imbalance_score), 2) < 0.75 as requires_approval
 from s where imbalance_score > 0.3 and quantity >= 10
 """
+
+TRANSFER_DECISION_ROUTING_SQL = """
+with d as (
+  select decision_id, requires_approval as stored, confidence_score,
+         coalesce(case when json_valid(decision_data) and json_type(decision_data) = 'OBJECT'
+                       then trunc(try_cast(decision_data ->> 'quantity' as double))::bigint end, 0) as quantity
+  from agent_decision where decision_type = 'TRANSFER_INVENTORY'),
+r as (select *, quantity > 100 as big, coalesce(confidence_score < 0.75, true) as unsure from d)
+select decision_id, quantity, big or unsure as requires_approval,
+       case when big and unsure then 'quantity above 100; confidence below 0.75' when big then 'quantity above 100'
+            when unsure then 'confidence below 0.75' else 'within limits' end as reason,
+       (big or unsure) = stored as matches_stored
+from r
+"""

@@ -103,3 +103,17 @@ def audit_stream_counts(spark: SparkSession, data_dir: str, out_dir: str | None
     q = start_totals(result, sink, f"{out_dir}/_checkpoints/audit_hourly")
     q.awaitTermination()
     return spark.read.parquet(sink)
+
+
+# DuckDB SQL (tables as views by name) stating the final result of each stream.
+STREAM_DAILY_DEMAND_SQL = """
+with h as (select distinct so_id, order_date from sales_order_header where order_date is not null),
+l as (select distinct so_line_id, so_id, product_id, quantity from sales_order_line
+      where product_id is not null and quantity is not null)
+select l.product_id, h.order_date, sum(l.quantity)::bigint as units from l join h using (so_id) group by all
+"""
+
+STREAM_AUDIT_COUNTS_SQL = """
+select date_trunc('hour', timestamp) as hour, action_type, count(distinct event_id) as events
+from audit_log group by all
+"""

@@ -8,7 +8,8 @@ import os
 import duckdb
 import pytest
 
-from stockpulse.plans import forecasting, governance, inventory, loading, purchasing, rebalancing
+from stockpulse.plans import forecasting, governance, insights, inventory, loading, purchasing, rebalancing
+from stockpulse.streaming import running_totals
 from stockpulse.sources.tables import TABLE_NAMES, table_path
 
 CASES = [
@@ -52,6 +53,14 @@ CASES = [
     (governance.latest_records, governance.LATEST_RECORDS_SQL),
     (rebalancing.stock_cover_class, rebalancing.STOCK_COVER_CLASS_SQL),
     (rebalancing.rebalance, rebalancing.REBALANCE_SQL),
+    (rebalancing.transfer_decision_routing, rebalancing.TRANSFER_DECISION_ROUTING_SQL),
+    (rebalancing.execute_approved, governance.EXECUTE_APPROVED_SQL),
+    (purchasing.purchase_decision_routing, purchasing.PURCHASE_DECISION_ROUTING_SQL),
+    (inventory.warehouse_turnover, inventory.WAREHOUSE_TURNOVER_SQL),
+    (inventory.supplier_delivery, inventory.SUPPLIER_DELIVERY_SQL),
+    (insights.approx_top_selling_products, insights.TOP_SELLING_PRODUCTS_SQL),
+    (running_totals.sales_stream_daily_demand, running_totals.STREAM_DAILY_DEMAND_SQL),
+    (running_totals.audit_stream_counts, running_totals.STREAM_AUDIT_COUNTS_SQL),
 ]
 
 
