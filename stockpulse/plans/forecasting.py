@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import as_date, round2, stable_id
 from ..operators import accuracy as acc
 from ..operators import forecast as fc
-from ..sources.sinks import overwrite_partition, run_folder, write_and_reread
+from ..sources.sinks import run_folder, write_and_reread
 from ..sources.tables import Tables, unique_products
 
 AS_OF = "2026-07-01"
