@@ -115,3 +115,22 @@ def test_forecast_window_rows_are_inside_the_window(spark, sf001):
     # Products sold but missing from the catalogue have forecasts but no summary row.
     assert all(summary[k] == v for k, v in per.items() if k in summary)
     assert sum(1 for k in per if k in summary) > 0
+
+
+def test_review_run_records_each_applied_action(spark, odd, scratch_dir):
+    import datetime as dt
+
+    queue = Tables(spark, odd).approval_queue
+    pending = [r.approval_id for r in queue.filter(F.lower(F.trim("status")) == "pending").orderBy("approval_id").collect()]
+    at = dt.datetime(2026, 7, 1, 9, 0)
+    # Made-up reviewer actions: approve the first two pending entries, reject the third.
+    acts = [(pending[0], "approve", "rev", None, at), (pending[1], "approve", "rev", None, at), (pending[2], "reject", "rev", "no budget", at)]
+    actions = spark.createDataFrame(acts, "approval_id string, action string, reviewer string, reason string, acted_at timestamp_ntz")
+    new = governance.review_run(spark, odd, scratch_dir, actions, "2026-07-01")
+    changed = {r.approval_id: r.status for r in new.join(actions.select("approval_id"), "approval_id", "left_semi").collect()}
+    assert changed == {pending[0]: "approved", pending[1]: "approved", pending[2]: "rejected"}
+    events = spark.read.parquet(os.path.join(scratch_dir, "audit_log"))
+    assert events.count() == 3
+    assert {r.action_type for r in events.collect()} == {"DECISION_APPROVED", "DECISION_REJECTED"}
+    decisions = spark.read.parquet(os.path.join(scratch_dir, "agent_decision_snapshots", "as_of=2026-07-01"))
+    assert decisions.count() == Tables(spark, odd).agent_decision.count()
