@@ -37,10 +37,13 @@ def inventory_turnover(
     metric has always been defined; a site without a positive mean gets 0.
     """
     cost = products.select("product_id", "unit_cost")
+    # Units are summed per (site, product) before the cost is attached, so a
+    # best seller's many lines become one row per site ahead of the join.
+    units = recent_lines.groupBy("warehouse_id", "product_id").agg(F.sum("quantity").alias("units"))
     sold = (
-        recent_lines.join(cost, "product_id")
+        units.join(cost, "product_id")
         .groupBy("warehouse_id")
-        .agg(F.sum(F.col("quantity") * F.col("unit_cost")).alias("cogs"))
+        .agg(F.sum(F.col("units") * F.col("unit_cost")).alias("cogs"))
     )
     value = (
         inventory.join(cost, "product_id", "left")

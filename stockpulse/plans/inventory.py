@@ -189,10 +189,11 @@ def turnover_trend(
         F.explode(F.filter(ends_col, lambda e: (F.col("order_date") <= e) & (F.col("order_date") >= F.date_sub(e, period_days)))),
     )
     cost = prod.select("product_id", "unit_cost")
+    units = tagged.groupBy("warehouse_id", "period_end", "product_id").agg(F.sum("quantity").alias("units"))
     sold = (
-        tagged.join(cost, "product_id")
+        units.join(cost, "product_id")
         .groupBy("warehouse_id", "period_end")
-        .agg(F.sum(F.col("quantity") * F.col("unit_cost")).alias("cogs"))
+        .agg(F.sum(F.col("units") * F.col("unit_cost")).alias("cogs"))
     )
     value = (
         inv.join(cost, "product_id", "left")
