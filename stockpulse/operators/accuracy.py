@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import round2
@@ -26,7 +26,7 @@ def matched_points(forecast: DataFrame, actual_daily: DataFrame, keys: tuple[str
     )
 
 
-def grade(mape: F.Column) -> F.Column:
+def grade(mape: Column) -> Column:
     return (
         F.when(mape < 10, "excellent")
         .when(mape < 15, "good")
@@ -35,18 +35,30 @@ def grade(mape: F.Column) -> F.Column:
     )
 
 
-def bias_label(bias: F.Column) -> F.Column:
+def bias_label(bias: Column) -> Column:
     return F.when(F.abs(bias) < 1, "minimal").when(bias > 0, "over").otherwise("under")
 
 
+def _ordered_mean(arr: Column, field) -> Column:
+    return F.aggregate(arr, F.lit(0.0), lambda acc, p: acc + field(p)) / F.size(arr)
+
+
 def accuracy_metrics(points: DataFrame, keys: tuple[str, ...] = ("product_id",)) -> DataFrame:
-    """MAPE, MAE, RMSE and bias per key (2 places), point count, grade and bias label."""
-    agg = points.groupBy(*keys).agg(
-        F.avg("pct_error").alias("mape"),
-        F.avg(F.abs("error")).alias("mae"),
-        F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"),
-        F.avg("error").alias("bias"),
-        F.count(F.lit(1)).alias("n"),
+    """MAPE, MAE, RMSE and bias per key (2 places), point count, grade and bias label.
+
+    A key's matched points are at most one per forecast day, so they are
+    gathered in date order and summed in that order: the result does not depend
+    on how partial sums would otherwise be merged across partitions.
+    """
+    pts = F.array_sort(F.collect_list(F.struct("forecast_date", "error", "pct_error"))).alias("pts")
+    arr = F.col("pts")
+    agg = points.groupBy(*keys).agg(pts).select(
+        *keys,
+        _ordered_mean(arr, lambda p: p["pct_error"]).alias("mape"),
+        _ordered_mean(arr, lambda p: F.abs(p["error"])).alias("mae"),
+        F.sqrt(_ordered_mean(arr, lambda p: p["error"] * p["error"])).alias("rmse"),
+        _ordered_mean(arr, lambda p: p["error"]).alias("bias"),
+        F.size(arr).cast("bigint").alias("n"),
     )
     out = agg.select(
         *keys,

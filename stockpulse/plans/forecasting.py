@@ -175,7 +175,7 @@ def forecast_accuracy_run(
     points = acc.matched_points(fc.ensemble(fc.series(history), horizon), actual)
     stored = write_and_reread(accuracy_records(points, end), f"{out_dir}/forecast_accuracy", "backtest_date", end)
     scored = stored.select(
-        "product_id", F.col("predicted_demand").alias("forecast"), F.col("actual_demand").alias("actual")
+        "product_id", "forecast_date", F.col("predicted_demand").alias("forecast"), F.col("actual_demand").alias("actual")
     ).withColumn("error", F.col("forecast") - F.col("actual")).withColumn(
         "pct_error", 100 * F.abs(F.col("error")) / F.col("actual")
     )

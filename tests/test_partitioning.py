@@ -13,6 +13,7 @@ def test_results_independent_of_shuffle_partitions(spark, sf001):
         lambda: forecasting.daily_sales(spark, sf001),
         lambda: inventory.stock_status(spark, sf001),
         lambda: purchasing.best_supplier(spark, sf001),
+        lambda: forecasting.forecast_accuracy(spark, sf001),
     )
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
