@@ -44,3 +44,16 @@ def test_top_sellers_are_exact(spark, odd):
     assert {k for k, u in per.items() if u >= 0.01 * total} == set(got)
     for k, (u, share) in got.items():
         assert u == per[k] and share == pytest.approx(u / total)
+
+
+def test_review_model_scores_pending_and_beats_chance(spark, sf001):
+    from stockpulse.sources.tables import Tables
+
+    scores, auc = insights.approval_outcome(spark, sf001)
+    t = Tables(spark, sf001)
+    pending = t.approval_queue.filter(F.lower(F.trim("status")) == "pending").join(
+        t.agent_decision.select("decision_id"), "decision_id", "left_semi"
+    )
+    assert scores.count() == pending.count() > 0
+    assert scores.filter((F.col("p_approve") < 0) | (F.col("p_approve") > 1) | F.col("p_approve").isNull()).count() == 0
+    assert auc is not None and auc >= 0.65
