@@ -157,7 +157,8 @@ def spread(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     with an explicit partition count is never coalesced.
     """
     spark = df.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    setting = str(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    n = int(setting) if setting.isdigit() else 200
     try:
         n = max(n, spark.sparkContext.defaultParallelism)
     except Exception:
