@@ -163,3 +163,18 @@ def test_dense_daily_sales_fills_to_as_of(spark):
     assert p1[0] == (dt.date(2025, 7, 1), 5) and p1[-1] == (dt.date(2026, 7, 1), 2)
     assert len(p1) == (dt.date(2026, 7, 1) - dt.date(2025, 7, 1)).days + 1
     assert sum(u for _, u in p1) == 9
+
+
+def test_site_forecast_equals_forecast_of_that_site_alone(spark, sf001):
+    from stockpulse.plans import forecasting
+    from stockpulse.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    site = forecasting.site_demand_forecast(spark, sf001).filter(F.col("warehouse_id") == "WH-01").drop("warehouse_id")
+    only = fc.daily_sales(t.sales_order_header.filter(F.col("warehouse_id") == "WH-01"), t.sales_order_line, "2026-07-01", 12)
+    direct = fc.ensemble(fc.series(only), 7).drop("hw", "dt")
+    assert site.count() == direct.count() > 0
+    a = sorted(tuple(r) for r in site.collect())
+    b = sorted(tuple(r) for r in direct.select(*site.columns).collect())
+    for x, y in zip(a, b):
+        assert x[:3] == y[:3] and all(math.isclose(p, q, rel_tol=1e-12, abs_tol=1e-12) for p, q in zip(x[3:], y[3:]))
