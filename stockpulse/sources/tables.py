@@ -63,20 +63,6 @@ SCHEMAS: dict[str, str] = {
     ),
 }
 
-# Tables produced by the jobs of this library.
-OUTPUT_SCHEMAS: dict[str, str] = {
-    "demand_forecast": (
-        "forecast_id string, product_id string, warehouse_id string, forecast_date date, "
-        "forecast_horizon_days int, predicted_demand int, confidence_interval_lower int, "
-        "confidence_interval_upper int, confidence_95_lower int, confidence_95_upper int, "
-        "confidence_level decimal(3,2), created_at timestamp_ntz, run_date date"
-    ),
-    "forecast_accuracy": (
-        "accuracy_id string, product_id string, forecast_date date, actual_demand bigint, "
-        "predicted_demand double, mape decimal(18,2), backtest_date date"
-    ),
-}
-
 TABLE_NAMES = tuple(SCHEMAS)
 
 
