@@ -304,3 +304,64 @@ cal as (select product_id, unnest(generate_series(first_date, date '2026-07-01',
 select cal.product_id, cal.order_date, coalesce(d.units, 0)::bigint as units
 from cal left join d using (product_id, order_date)
 """
+
+# The model series as DuckDB lists (date order), keys with at least 14 points.
+_SERIES_CTE = f"""
+d as ({DAILY_SALES_SQL}),
+s as (select product_id, list(units::double order by order_date) as y, max(order_date) as last_date, count(*)::int as n,
+             stddev_pop(units::double) as sd
+      from d group by product_id having count(*) >= 14)"""
+
+_HOLT_WINTERS_CTE = """
+hw_init as (select product_id, y, n, last_date,
+                   (y[1] + y[2] + y[3] + y[4] + y[5] + y[6] + y[7]) / 7 as l0,
+                   ((y[8] + y[9] + y[10] + y[11] + y[12] + y[13] + y[14]) / 7
+                    - (y[1] + y[2] + y[3] + y[4] + y[5] + y[6] + y[7]) / 7) / 7 as t0
+            from s),
+hw_fold as (
+  select product_id, y, n, last_date, 0 as t, l0 as level, t0 as trend,
+         list_transform(y[1:7], lambda v: v - l0) as season
+  from hw_init
+  union all
+  select product_id, y, n, last_date, t + 1, l2,
+         0.1 * (l2 - level) + (1.0 - 0.1) * trend,
+         list_transform(season, lambda sv, k: case when k = (t % 7) + 1 then 0.2 * (y[t + 1] - l2) + (1.0 - 0.2) * sv else sv end)
+  from (select *, 0.3 * (y[t + 1] - season[(t % 7) + 1]) + (1.0 - 0.3) * (level + trend) as l2 from hw_fold where t < n)),
+hw as (select product_id, step::int as step, (last_date + (step + 1)::int)::date as forecast_date,
+              greatest(0.0, level + (step + 1) * trend + season[(step % 7) + 1]) as forecast
+       from (select *, unnest(range(7)) as step from hw_fold where t = n))"""
+
+_DAMPED_TREND_CTE = """
+dt_d as (select product_id, y, n, last_date, list_transform(range(1, n), lambda k: y[k + 1] - y[k]) as dl from s),
+dt_xz as (select *, dl[1:n - 2] as xs, dl[2:n - 1] as zs from dt_d),
+dt_m as (select *, list_sum(xs) / len(xs) as mx, list_sum(zs) / len(zs) as mz from dt_xz),
+dt_r as (select *,
+                list_sum(list_transform(list_zip(xs, zs), lambda p: (p[1] - mx) * (p[2] - mz))) as sxz,
+                list_sum(list_transform(xs, lambda v: (v - mx) * (v - mx))) as sxx,
+                list_sum(list_transform(zs, lambda v: (v - mz) * (v - mz))) as szz
+         from dt_m),
+dt_c as (select product_id, last_date, y[n] as v0, dl[n - 1] as delta0,
+                case when sxx = 0 or szz = 0 then 0.9 else least(0.9, greatest(-0.9, sxz / sqrt(sxx * szz))) end as r
+         from dt_r),
+dt_path as (
+  select product_id, last_date, r, 0 as step, v0 as v, delta0 as delta from dt_c
+  union all
+  select product_id, last_date, r, step + 1, greatest(0.0, v + nd), nd
+  from (select *, r * delta + 0.3 * (delta - r * delta) as nd from dt_path where step < 7)),
+dt as (select product_id, (step - 1)::int as step, (last_date + step::int)::date as forecast_date, v as forecast
+       from dt_path where step >= 1)"""
+
+SERIES_HOLT_WINTERS_SQL = f"with recursive {_SERIES_CTE}, {_HOLT_WINTERS_CTE} select * from hw"
+
+SERIES_DAMPED_TREND_SQL = f"with recursive {_SERIES_CTE}, {_DAMPED_TREND_CTE} select * from dt"
+
+PRODUCT_DEMAND_FORECAST_SQL = f"""
+with recursive {_SERIES_CTE}, {_HOLT_WINTERS_CTE}, {_DAMPED_TREND_CTE},
+e as (select hw.product_id, hw.step, hw.forecast_date, (hw.forecast + dt.forecast) / 2 as f, hw.forecast as hwf,
+             dt.forecast as dtf, s.sd * sqrt(1 + 0.1 * hw.step) as spread
+      from hw join dt using (product_id, step) join s using (product_id))
+select product_id, step, forecast_date, f as forecast, hwf as hw, dtf as dt,
+       greatest(0.0, f - 1.28 * spread) as lower_80, f + 1.28 * spread as upper_80,
+       greatest(0.0, f - 1.96 * spread) as lower_95, f + 1.96 * spread as upper_95
+from e
+"""

@@ -16,6 +16,9 @@ CASES = [
     (forecasting.daily_sales, forecasting.DAILY_SALES_SQL),
     (forecasting.sales_summary, forecasting.SALES_SUMMARY_SQL),
     (forecasting.dense_daily_sales, forecasting.DENSE_DAILY_SALES_SQL),
+    (forecasting.series_holt_winters, forecasting.SERIES_HOLT_WINTERS_SQL),
+    (forecasting.series_damped_trend, forecasting.SERIES_DAMPED_TREND_SQL),
+    (forecasting.product_demand_forecast, forecasting.PRODUCT_DEMAND_FORECAST_SQL),
     (inventory.stock_status, inventory.STOCK_STATUS_SQL),
     (inventory.stock_kpis, inventory.STOCK_KPIS_SQL),
     (inventory.stock_matrix, inventory.STOCK_MATRIX_SQL),
