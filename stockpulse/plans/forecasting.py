@@ -306,13 +306,25 @@ from cal left join d using (product_id, order_date)
 """
 
 # The model series as DuckDB lists (date order), keys with at least 14 points.
-_SERIES_CTE = f"""
-d as ({DAILY_SALES_SQL}),
+# With ``site`` the key is product and site, joined by a unit separator.
+def _series_cte(start: str, end: str, site: bool = False) -> str:
+    key = "l.product_id || chr(31) || h.warehouse_id" if site else "l.product_id"
+    site_filter = "and warehouse_id is not null and warehouse_id <> ''" if site else ""
+    return f"""
+d as (
+  with h as (select distinct so_id, order_date, warehouse_id from sales_order_header
+             where order_date between date '{start}' and date '{end}' {site_filter}),
+  l as (select distinct so_line_id, so_id, product_id, quantity from sales_order_line
+        where product_id is not null and quantity is not null)
+  select {key} as product_id, h.order_date, sum(l.quantity)::bigint as units
+  from l join h on l.so_id = h.so_id group by all),
 s as (select product_id, list(units::double order by order_date) as y, max(order_date) as last_date, count(*)::int as n,
              stddev_pop(units::double) as sd
       from d group by product_id having count(*) >= 14)"""
 
-_HOLT_WINTERS_CTE = """
+
+def _holt_winters_cte(horizon: int) -> str:
+    return f"""
 hw_init as (select product_id, y, n, last_date,
                    (y[1] + y[2] + y[3] + y[4] + y[5] + y[6] + y[7]) / 7 as l0,
                    ((y[8] + y[9] + y[10] + y[11] + y[12] + y[13] + y[14]) / 7
@@ -329,9 +341,11 @@ hw_fold as (
   from (select *, 0.3 * (y[t + 1] - season[(t % 7) + 1]) + (1.0 - 0.3) * (level + trend) as l2 from hw_fold where t < n)),
 hw as (select product_id, step::int as step, (last_date + (step + 1)::int)::date as forecast_date,
               greatest(0.0, level + (step + 1) * trend + season[(step % 7) + 1]) as forecast
-       from (select *, unnest(range(7)) as step from hw_fold where t = n))"""
+       from (select *, unnest(range({horizon})) as step from hw_fold where t = n))"""
+
 
-_DAMPED_TREND_CTE = """
+def _damped_trend_cte(horizon: int) -> str:
+    return f"""
 dt_d as (select product_id, y, n, last_date, list_transform(range(1, n), lambda k: y[k + 1] - y[k]) as dl from s),
 dt_xz as (select *, dl[1:n - 2] as xs, dl[2:n - 1] as zs from dt_d),
 dt_m as (select *, list_sum(xs) / len(xs) as mx, list_sum(zs) / len(zs) as mz from dt_xz),
@@ -347,21 +361,91 @@ dt_path as (
   select product_id, last_date, r, 0 as step, v0 as v, delta0 as delta from dt_c
   union all
   select product_id, last_date, r, step + 1, greatest(0.0, v + nd), nd
-  from (select *, r * delta + 0.3 * (delta - r * delta) as nd from dt_path where step < 7)),
+  from (select *, r * delta + 0.3 * (delta - r * delta) as nd from dt_path where step < {horizon})),
 dt as (select product_id, (step - 1)::int as step, (last_date + step::int)::date as forecast_date, v as forecast
        from dt_path where step >= 1)"""
 
-SERIES_HOLT_WINTERS_SQL = f"with recursive {_SERIES_CTE}, {_HOLT_WINTERS_CTE} select * from hw"
-
-SERIES_DAMPED_TREND_SQL = f"with recursive {_SERIES_CTE}, {_DAMPED_TREND_CTE} select * from dt"
 
-PRODUCT_DEMAND_FORECAST_SQL = f"""
-with recursive {_SERIES_CTE}, {_HOLT_WINTERS_CTE}, {_DAMPED_TREND_CTE},
+def _ensemble_cte(start: str, end: str, horizon: int, site: bool = False) -> str:
+    return f"""{_series_cte(start, end, site)}, {_holt_winters_cte(horizon)}, {_damped_trend_cte(horizon)},
 e as (select hw.product_id, hw.step, hw.forecast_date, (hw.forecast + dt.forecast) / 2 as f, hw.forecast as hwf,
              dt.forecast as dtf, s.sd * sqrt(1 + 0.1 * hw.step) as spread
-      from hw join dt using (product_id, step) join s using (product_id))
-select product_id, step, forecast_date, f as forecast, hwf as hw, dtf as dt,
-       greatest(0.0, f - 1.28 * spread) as lower_80, f + 1.28 * spread as upper_80,
-       greatest(0.0, f - 1.96 * spread) as lower_95, f + 1.96 * spread as upper_95
-from e
+      from hw join dt using (product_id, step) join s using (product_id)),
+ens as (select product_id, step, forecast_date, f as forecast, hwf as hw, dtf as dt,
+               greatest(0.0, f - 1.28 * spread) as lower_80, f + 1.28 * spread as upper_80,
+               greatest(0.0, f - 1.96 * spread) as lower_95, f + 1.96 * spread as upper_95
+        from e)"""
+
+
+SERIES_HOLT_WINTERS_SQL = f"with recursive {_series_cte('2025-07-01', '2026-07-01')}, {_holt_winters_cte(7)} select * from hw"
+
+SERIES_DAMPED_TREND_SQL = f"with recursive {_series_cte('2025-07-01', '2026-07-01')}, {_damped_trend_cte(7)} select * from dt"
+
+PRODUCT_DEMAND_FORECAST_SQL = f"with recursive {_ensemble_cte('2025-07-01', '2026-07-01', 7)} select * from ens"
+
+SITE_DEMAND_FORECAST_SQL = f"""
+with recursive {_ensemble_cte('2025-07-01', '2026-07-01', 7, site=True)}
+select split_part(product_id, chr(31), 1) as product_id, split_part(product_id, chr(31), 2) as warehouse_id, step,
+       forecast_date, forecast, lower_80, upper_80, lower_95, upper_95
+from ens
+"""
+
+FORECAST_SUMMARY_SQL = f"""
+with recursive {_ensemble_cte('2025-07-01', '2026-07-01', 7)},
+tot as (select product_id, sum(forecast) as total from ens group by product_id),
+hist as (select product_id, sum(units) / count(*) as mean_units from d group by product_id)
+select product_id, 7 as horizon_days, round(total, 2) as total_forecast, round(total / 7, 2) as mean_forecast,
+       round(mean_units, 2) as historical_mean
+from tot join hist using (product_id)
+"""
+
+FORECAST_WINDOW_SUMMARY_SQL = f"""
+with recursive {_ensemble_cte('2025-06-30', '2026-06-30', 7)},
+kept as (select product_id, count(*) as points, sum(forecast) as total from ens
+         where forecast_date >= date '2026-07-01' and forecast_date < date '2026-07-08' group by product_id)
+select p.product_id, coalesce(points, 0) as points, coalesce(total, 0.0) as total, coalesce(total / points, 0.0) as mean
+from (select distinct product_id from product where product_id is not null) p left join kept using (product_id)
+"""
+
+_BACKTEST_POINTS_CTE = f"""{_ensemble_cte('2025-05-31', '2026-05-31', 30)},
+act as (
+  with h as (select distinct so_id, order_date from sales_order_header where order_date is not null),
+  l as (select distinct so_line_id, so_id, product_id, quantity from sales_order_line
+        where product_id is not null and quantity is not null)
+  select l.product_id, h.order_date, sum(l.quantity)::bigint as units from l join h using (so_id) group by all),
+pts as (select ens.product_id, ens.forecast_date, ens.forecast - act.units as e, act.units as a,
+               100 * abs(ens.forecast - act.units) / act.units as pct
+        from ens join act on ens.product_id = act.product_id and ens.forecast_date = act.order_date
+        where act.units <> 0)"""
+
+FORECAST_ACCURACY_SQL = f"""
+with recursive {_BACKTEST_POINTS_CTE},
+m as (select product_id, round(avg(pct), 2) as mape, round(avg(abs(e)), 2) as mae, round(sqrt(avg(e * e)), 2) as rmse,
+             round(avg(e), 2) as bias, count(*) as n
+      from pts group by product_id)
+select *, case when mape < 10 then 'excellent' when mape < 15 then 'good' when mape < 25 then 'acceptable' else 'poor' end as grade,
+       case when abs(bias) < 1 then 'minimal' when bias > 0 then 'over' else 'under' end as bias_label
+from m
+"""
+
+ACCURACY_BY_CATEGORY_SQL = f"""
+with recursive {_BACKTEST_POINTS_CTE},
+p as (select * from product where product_id is not null
+      qualify row_number() over (partition by product_id order by created_at, sku) = 1)
+select p.category, avg(pts.pct) as mean_mape, count(*) as points
+from pts join p on pts.product_id = p.product_id where p.category is not null
+group by p.category order by mean_mape, category
+"""
+
+ACCURACY_TARGET_SQL = f"""
+select avg(mean_mape) as overall_mape, count(*) as categories, count(*) filter (where mean_mape < 15) as categories_on_target
+from ({ACCURACY_BY_CATEGORY_SQL})
+"""
+
+TOP_VOLUME_ACCURACY_SQL = f"""
+with top as (select product_id, total_units, row_number() over (order by total_units desc, product_id)::int as rank
+             from ({SALES_SUMMARY_SQL}) qualify rank <= 200),
+acc as ({FORECAST_ACCURACY_SQL})
+select top.product_id, top.rank, top.total_units, acc.mape, acc.mape < 15 as on_target
+from top left join acc using (product_id)
 """

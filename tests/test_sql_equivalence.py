@@ -19,6 +19,13 @@ CASES = [
     (forecasting.series_holt_winters, forecasting.SERIES_HOLT_WINTERS_SQL),
     (forecasting.series_damped_trend, forecasting.SERIES_DAMPED_TREND_SQL),
     (forecasting.product_demand_forecast, forecasting.PRODUCT_DEMAND_FORECAST_SQL),
+    (forecasting.site_demand_forecast, forecasting.SITE_DEMAND_FORECAST_SQL),
+    (forecasting.forecast_summary, forecasting.FORECAST_SUMMARY_SQL),
+    (forecasting.forecast_window_summary, forecasting.FORECAST_WINDOW_SUMMARY_SQL),
+    (forecasting.forecast_accuracy, forecasting.FORECAST_ACCURACY_SQL),
+    (forecasting.accuracy_by_category, forecasting.ACCURACY_BY_CATEGORY_SQL),
+    (forecasting.accuracy_target, forecasting.ACCURACY_TARGET_SQL),
+    (forecasting.top_volume_accuracy, forecasting.TOP_VOLUME_ACCURACY_SQL),
     (inventory.stock_status, inventory.STOCK_STATUS_SQL),
     (inventory.stock_kpis, inventory.STOCK_KPIS_SQL),
     (inventory.stock_matrix, inventory.STOCK_MATRIX_SQL),
