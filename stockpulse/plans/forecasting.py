@@ -449,3 +449,24 @@ acc as ({FORECAST_ACCURACY_SQL})
 select top.product_id, top.rank, top.total_units, acc.mape, acc.mape < 15 as on_target
 from top left join acc using (product_id)
 """
+
+FORECAST_WINDOW_SQL = f"""
+with recursive {_ensemble_cte('2025-06-30', '2026-06-30', 7)},
+names as (select product_id, product_name from product where product_id is not null
+          qualify row_number() over (partition by product_id order by created_at, sku) = 1)
+select ens.product_id, names.product_name, forecast_date, forecast, lower_80, upper_80, lower_95, upper_95
+from ens left join names using (product_id)
+where forecast_date >= date '2026-07-01' and forecast_date < date '2026-07-08'
+order by product_id, forecast_date
+"""
+
+FORECAST_COVERAGE_SQL = f"""
+with recursive product_rows as (
+  with recursive {_ensemble_cte('2025-06-30', '2026-06-30', 30)} select forecast_date, step from ens),
+site_rows as (
+  with recursive {_ensemble_cte('2025-06-30', '2026-06-30', 30, site=True)} select forecast_date, step from ens),
+all_rows as (select * from product_rows union all select * from site_rows),
+by_horizon as (select forecast_date, 30 as forecast_horizon_days from all_rows
+               union all select forecast_date, 7 from all_rows where step < 7)
+select forecast_date, forecast_horizon_days, count(*) as records from by_horizon group by all
+"""

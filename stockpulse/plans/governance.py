@@ -296,3 +296,11 @@ legs as (select decision_id, pid as product_id, src as warehouse_id, -q as delta
          union all select decision_id, pid, dst, q from t)
 select product_id, warehouse_id, sum(delta)::bigint as delta, count(distinct decision_id) as transfers from legs group by all
 """
+
+AUDIT_EXPORT_SQL = f"""
+select * from ({AUDIT_SEARCH_SQL}) order by timestamp desc, event_id desc limit 1000
+"""
+
+DISTINCT_ENTITIES_SQL = """
+select timestamp::date as day, count(distinct entity_id) as entities from audit_log group by 1
+"""

@@ -209,3 +209,19 @@ union all select 'orphans:sales_order_line.so_id', count(*), count(*) = 0 from s
 union all select 'supplier_reliability', avg(reliability_score::double),
           avg(reliability_score::double) between 0.7 and 0.99 from supplier_master
 """
+
+INGEST_TABLES_SQL = " union all ".join(
+    f"""select '{name}' as "table", count(*) as rows_read,
+       count(*) filter (where nullif({key}, '') is not null) as rows_written,
+       count(*) - count(*) filter (where nullif({key}, '') is not null) as rows_failed,
+       case when count(*) = 0 then 0.0
+            else round(100.0 * count(*) filter (where nullif({key}, '') is not null) / count(*), 2) end as success_rate,
+       case when count(*) filter (where nullif({key}, '') is not null) > 0 then 'loaded' else 'skipped' end as status
+from {name}"""
+    for name, key in (
+        ("product", "product_id"), ("warehouse", "warehouse_id"), ("supplier_master", "supplier_id"),
+        ("supplier_offer", "product_id"), ("inventory", "inventory_id"), ("sales_order_header", "so_id"),
+        ("sales_order_line", "so_line_id"), ("purchase_order_header", "po_id"), ("purchase_order_line", "po_line_id"),
+        ("agent_decision", "decision_id"), ("approval_queue", "approval_id"), ("audit_log", "event_id"),
+    )
+)

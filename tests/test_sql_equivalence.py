@@ -26,6 +26,9 @@ CASES = [
     (forecasting.accuracy_by_category, forecasting.ACCURACY_BY_CATEGORY_SQL),
     (forecasting.accuracy_target, forecasting.ACCURACY_TARGET_SQL),
     (forecasting.top_volume_accuracy, forecasting.TOP_VOLUME_ACCURACY_SQL),
+    (forecasting.forecast_window, forecasting.FORECAST_WINDOW_SQL),
+    (governance.audit_events, governance.AUDIT_EXPORT_SQL),
+    (governance.approx_distinct_entities, governance.DISTINCT_ENTITIES_SQL),
     (inventory.stock_status, inventory.STOCK_STATUS_SQL),
     (inventory.stock_kpis, inventory.STOCK_KPIS_SQL),
     (inventory.stock_matrix, inventory.STOCK_MATRIX_SQL),
@@ -118,6 +121,18 @@ def duck(folder):
     return con
 
 
+def test_forecast_coverage_matches_sql(spark, folder, duck, scratch_dir):
+    got = [tuple(r) for r in forecasting.forecast_coverage(spark, folder, "2026-07-01", scratch_dir).collect()]
+    _compare(got, duck.execute(forecasting.FORECAST_COVERAGE_SQL).fetchall())
+
+
+def test_ingest_counts_match_sql(spark, folder, duck, scratch_dir):
+    from stockpulse.plans import loading
+
+    got = [tuple(r) for r in loading.ingest_tables(spark, folder, scratch_dir).collect()]
+    _compare(got, duck.execute(loading.INGEST_TABLES_SQL).fetchall())
+
+
 @pytest.mark.parametrize("query, sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_query_matches_sql(spark, folder, duck, query, sql):
     got = [tuple(r) for r in query(spark, folder).collect()]
