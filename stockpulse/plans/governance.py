@@ -304,3 +304,31 @@ select * from ({AUDIT_SEARCH_SQL}) order by timestamp desc, event_id desc limit
 DISTINCT_ENTITIES_SQL = """
 select timestamp::date as day, count(distinct entity_id) as entities from audit_log group by 1
 """
+
+DECISION_ACCURACY_SQL = """
+with d as (
+  select decision_id, decision_type, created_at::date as decided_on,
+         case when json_valid(decision_data) and json_type(decision_data) = 'OBJECT' then decision_data ->> 'product_id' end as pid,
+         case when json_valid(decision_data) and json_type(decision_data) = 'OBJECT'
+              then decision_data ->> 'destination_warehouse_id' end as site,
+         coalesce(case when json_valid(decision_data) and json_type(decision_data) = 'OBJECT'
+                       then trunc(try_cast(decision_data ->> 'quantity' as double))::bigint end, 0) as predicted
+  from agent_decision),
+k as (select *, case when decision_type = 'TRANSFER_INVENTORY' then 7 else 30 end as horizon_days
+      from d where pid is not null),
+h as (select distinct so_id, order_date, warehouse_id from sales_order_header where order_date is not null),
+l as (select distinct so_line_id, so_id, product_id, quantity from sales_order_line
+      where product_id is not null and quantity is not null),
+sold as (select l.product_id, h.order_date, h.warehouse_id, l.quantity from l join h using (so_id)),
+got as (
+  select k.decision_id, sum(sold.quantity) as actual
+  from k join sold on sold.product_id = k.pid
+   and sold.order_date > k.decided_on and sold.order_date <= k.decided_on + k.horizon_days
+   and (k.decision_type <> 'TRANSFER_INVENTORY'
+        or (sold.warehouse_id = k.site and sold.warehouse_id is not null and sold.warehouse_id <> ''))
+  group by k.decision_id)
+select k.decision_id, k.decision_type, k.pid as product_id, k.horizon_days, k.predicted::double as predicted_value,
+       coalesce(got.actual, 0)::double as actual_value,
+       case when k.predicted > 0 then 1 - abs(coalesce(got.actual, 0) - k.predicted) / k.predicted else 0 end as accuracy_score
+from k left join got using (decision_id)
+"""

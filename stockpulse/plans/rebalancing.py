@@ -186,3 +186,12 @@ select decision_id, quantity, big or unsure as requires_approval,
        (big or unsure) = stored as matches_stored
 from r
 """
+
+TRANSFER_RECOMMENDATIONS_SQL = f"""
+with p as ({SITE_POSITIONS_SQL}),
+r as ({REBALANCE_SQL})
+select r.*, s.warehouse_name as source_warehouse, d.warehouse_name as destination_warehouse,
+       s.stock as source_inventory, s.demand as source_demand, d.stock as destination_inventory, d.demand as destination_demand
+from r join p s on s.product_id = r.product_id and s.warehouse_id = r.source_warehouse_id
+join p d on d.product_id = r.product_id and d.warehouse_id = r.destination_warehouse_id
+"""

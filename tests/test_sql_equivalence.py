@@ -28,6 +28,8 @@ CASES = [
     (forecasting.top_volume_accuracy, forecasting.TOP_VOLUME_ACCURACY_SQL),
     (forecasting.forecast_window, forecasting.FORECAST_WINDOW_SQL),
     (governance.audit_events, governance.AUDIT_EXPORT_SQL),
+    (rebalancing.transfer_recommendations, rebalancing.TRANSFER_RECOMMENDATIONS_SQL),
+    (governance.decision_accuracy, governance.DECISION_ACCURACY_SQL),
     (governance.approx_distinct_entities, governance.DISTINCT_ENTITIES_SQL),
     (inventory.stock_status, inventory.STOCK_STATUS_SQL),
     (inventory.stock_kpis, inventory.STOCK_KPIS_SQL),
