@@ -58,7 +58,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in table:
         parser.error(f"unknown job {args.job!r}; see 'list'")
     fn = table[args.job]
-    spark = SparkSession.builder.appName(f"stockpulse-{args.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"stockpulse-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
     kwargs = {"out_dir": args.out} if args.out and "out_dir" in inspect.signature(fn).parameters else {}
     result = fn(spark, args.data, **kwargs)
     if isinstance(result, tuple):

@@ -9,6 +9,7 @@ D = dt.date(2026, 6, 1)
 
 @pytest.fixture(scope="module")
 def frames(spark):
+    # Made-up forecasts and actual sales for three products.
     forecast = spark.createDataFrame(
         [
             ("A", D, 12.0), ("A", D + dt.timedelta(days=1), 8.0), ("A", D + dt.timedelta(days=2), 5.0),
