@@ -381,3 +381,29 @@ select c.supplier_id, c.supplier_name, c.performance, d.reliability as measured_
        (c.performance = 'Alert' or coalesce(x.defect_rate > 0.05, false) or coalesce(d.reliability < 0.85, false)) as at_risk
 from card c left join d using (supplier_id) left join x using (supplier_id) left join spend using (supplier_id)
 """
+
+TURNOVER_TREND_SQL = f"""
+with p as ({UNIQUE_PRODUCT_SQL}),
+ends as (select (date '2026-07-01' - to_months(k::int))::date as period_end from range(12) t(k)),
+h as (select distinct so_id, order_date, warehouse_id from sales_order_header
+      where order_date between (select min(period_end) from ends) - 90 and date '2026-07-01'),
+lines as (select distinct l.so_line_id, l.so_id, l.product_id, l.quantity, h.order_date, h.warehouse_id
+          from sales_order_line l join h using (so_id)),
+tagged as (select lines.*, ends.period_end from lines join ends
+           on lines.order_date between ends.period_end - 90 and ends.period_end),
+sold as (select warehouse_id, period_end, sum(quantity * unit_cost) as cogs from tagged join p using (product_id) group by all),
+val as (select i.warehouse_id, avg((i.quantity_on_hand * p.unit_cost)::double) as mean_value
+        from (select distinct * from inventory) i left join p using (product_id) group by 1),
+grid as (select w.warehouse_id, e.period_end from warehouse w join ends e on true),
+t as (select g.warehouse_id, g.period_end,
+             case when v.mean_value > 0 then coalesce(s.cogs, 0)::double / v.mean_value else 0.0 end as turnover
+      from grid g left join sold s using (warehouse_id, period_end) left join val v using (warehouse_id)),
+b as (select *, turnover - lag(turnover) over (partition by warehouse_id order by period_end) as change_vs_previous,
+             avg(case when period_end in (select period_end from ends order by period_end limit 3) then turnover end)
+                 over (partition by warehouse_id) as baseline_turnover
+      from t)
+select warehouse_id, period_end, turnover, change_vs_previous, baseline_turnover,
+       (turnover - baseline_turnover) / nullif(baseline_turnover, 0) as improvement,
+       (turnover - baseline_turnover) / nullif(baseline_turnover, 0) >= 0.1 as on_target
+from b
+"""
