@@ -332,3 +332,24 @@ select k.decision_id, k.decision_type, k.pid as product_id, k.horizon_days, k.pr
        case when k.predicted > 0 then 1 - abs(coalesce(got.actual, 0) - k.predicted) / k.predicted else 0 end as accuracy_score
 from k left join got using (decision_id)
 """
+
+DECISION_PAYLOADS_SQL = """
+with d as (select decision_id, decision_type, decision_data,
+                  coalesce(case when json_valid(decision_data) then json_type(decision_data) = 'OBJECT' end, false) as parsed
+           from agent_decision),
+j as (select *, case when parsed then decision_data else '{}' end as js from d),
+f as (select *, js -> '$.factors' as fobj from j)
+select decision_id, decision_type, parsed,
+       coalesce(js ->> 'product_id', 'N/A') as product_id,
+       coalesce(trunc(try_cast(js ->> 'quantity' as double))::bigint, 0) as quantity,
+       coalesce(js ->> 'source_warehouse', 'N/A') as source_warehouse,
+       coalesce(js ->> 'destination_warehouse', 'N/A') as destination_warehouse,
+       coalesce(js ->> 'supplier_id', 'N/A') as supplier_id,
+       coalesce(try_cast(js ->> 'total_value' as double), 0.0) as total_value,
+       case when fobj is null or json_type(fobj) <> 'OBJECT' then map()::map(varchar, double)
+            else map_from_entries(list_transform(json_keys(fobj), lambda k: struct_pack(
+                   k := array_to_string(list_transform(string_split(replace(k, '_', ' '), ' '),
+                                                       lambda w: upper(w[1:1]) || lower(w[2:])), ' '),
+                   v := try_cast(fobj ->> k as double)))) end as factors
+from f
+"""

@@ -30,6 +30,7 @@ CASES = [
     (governance.audit_events, governance.AUDIT_EXPORT_SQL),
     (rebalancing.transfer_recommendations, rebalancing.TRANSFER_RECOMMENDATIONS_SQL),
     (governance.decision_accuracy, governance.DECISION_ACCURACY_SQL),
+    (governance.decision_payloads, governance.DECISION_PAYLOADS_SQL),
     (governance.approx_distinct_entities, governance.DISTINCT_ENTITIES_SQL),
     (inventory.stock_status, inventory.STOCK_STATUS_SQL),
     (inventory.stock_kpis, inventory.STOCK_KPIS_SQL),
