@@ -366,7 +366,7 @@ dt as (select product_id, (step - 1)::int as step, (last_date + step::int)::date
        from dt_path where step >= 1)"""
 
 
-def _ensemble_cte(start: str, end: str, horizon: int, site: bool = False) -> str:
+def ensemble_cte(start: str, end: str, horizon: int, site: bool = False) -> str:
     return f"""{_series_cte(start, end, site)}, {_holt_winters_cte(horizon)}, {_damped_trend_cte(horizon)},
 e as (select hw.product_id, hw.step, hw.forecast_date, (hw.forecast + dt.forecast) / 2 as f, hw.forecast as hwf,
              dt.forecast as dtf, s.sd * sqrt(1 + 0.1 * hw.step) as spread
@@ -381,17 +381,17 @@ SERIES_HOLT_WINTERS_SQL = f"with recursive {_series_cte('2025-07-01', '2026-07-0
 
 SERIES_DAMPED_TREND_SQL = f"with recursive {_series_cte('2025-07-01', '2026-07-01')}, {_damped_trend_cte(7)} select * from dt"
 
-PRODUCT_DEMAND_FORECAST_SQL = f"with recursive {_ensemble_cte('2025-07-01', '2026-07-01', 7)} select * from ens"
+PRODUCT_DEMAND_FORECAST_SQL = f"with recursive {ensemble_cte('2025-07-01', '2026-07-01', 7)} select * from ens"
 
 SITE_DEMAND_FORECAST_SQL = f"""
-with recursive {_ensemble_cte('2025-07-01', '2026-07-01', 7, site=True)}
+with recursive {ensemble_cte('2025-07-01', '2026-07-01', 7, site=True)}
 select split_part(product_id, chr(31), 1) as product_id, split_part(product_id, chr(31), 2) as warehouse_id, step,
        forecast_date, forecast, lower_80, upper_80, lower_95, upper_95
 from ens
 """
 
 FORECAST_SUMMARY_SQL = f"""
-with recursive {_ensemble_cte('2025-07-01', '2026-07-01', 7)},
+with recursive {ensemble_cte('2025-07-01', '2026-07-01', 7)},
 tot as (select product_id, sum(forecast) as total from ens group by product_id),
 hist as (select product_id, sum(units) / count(*) as mean_units from d group by product_id)
 select product_id, 7 as horizon_days, round(total, 2) as total_forecast, round(total / 7, 2) as mean_forecast,
@@ -400,14 +400,14 @@ from tot join hist using (product_id)
 """
 
 FORECAST_WINDOW_SUMMARY_SQL = f"""
-with recursive {_ensemble_cte('2025-06-30', '2026-06-30', 7)},
+with recursive {ensemble_cte('2025-06-30', '2026-06-30', 7)},
 kept as (select product_id, count(*) as points, sum(forecast) as total from ens
          where forecast_date >= date '2026-07-01' and forecast_date < date '2026-07-08' group by product_id)
 select p.product_id, coalesce(points, 0) as points, coalesce(total, 0.0) as total, coalesce(total / points, 0.0) as mean
 from (select distinct product_id from product where product_id is not null) p left join kept using (product_id)
 """
 
-_BACKTEST_POINTS_CTE = f"""{_ensemble_cte('2025-05-31', '2026-05-31', 30)},
+_BACKTEST_POINTS_CTE = f"""{ensemble_cte('2025-05-31', '2026-05-31', 30)},
 act as (
   with h as (select distinct so_id, order_date from sales_order_header where order_date is not null),
   l as (select distinct so_line_id, so_id, product_id, quantity from sales_order_line
@@ -451,7 +451,7 @@ from top left join acc using (product_id)
 """
 
 FORECAST_WINDOW_SQL = f"""
-with recursive {_ensemble_cte('2025-06-30', '2026-06-30', 7)},
+with recursive {ensemble_cte('2025-06-30', '2026-06-30', 7)},
 names as (select product_id, product_name from product where product_id is not null
           qualify row_number() over (partition by product_id order by created_at, sku) = 1)
 select ens.product_id, names.product_name, forecast_date, forecast, lower_80, upper_80, lower_95, upper_95
@@ -462,9 +462,9 @@ order by product_id, forecast_date
 
 FORECAST_COVERAGE_SQL = f"""
 with recursive product_rows as (
-  with recursive {_ensemble_cte('2025-06-30', '2026-06-30', 30)} select forecast_date, step from ens),
+  with recursive {ensemble_cte('2025-06-30', '2026-06-30', 30)} select forecast_date, step from ens),
 site_rows as (
-  with recursive {_ensemble_cte('2025-06-30', '2026-06-30', 30, site=True)} select forecast_date, step from ens),
+  with recursive {ensemble_cte('2025-06-30', '2026-06-30', 30, site=True)} select forecast_date, step from ens),
 all_rows as (select * from product_rows union all select * from site_rows),
 by_horizon as (select forecast_date, 30 as forecast_horizon_days from all_rows
                union all select forecast_date, 7 from all_rows where step < 7)
