@@ -407,3 +407,8 @@ select warehouse_id, period_end, turnover, change_vs_previous, baseline_turnover
        (turnover - baseline_turnover) / nullif(baseline_turnover, 0) >= 0.1 as on_target
 from b
 """
+
+STOCK_MATRIX_WIDE_SQL = f"""
+pivot (select category, warehouse_name, quantity_on_hand from ({STOCK_STATUS_SQL}))
+on warehouse_name using sum(quantity_on_hand)::bigint group by category
+"""
