@@ -73,6 +73,7 @@ CASES = [
     (rebalancing.execute_approved, governance.EXECUTE_APPROVED_SQL),
     (purchasing.purchase_decision_routing, purchasing.PURCHASE_DECISION_ROUTING_SQL),
     (purchasing.purchase_recommendations, purchasing.PURCHASE_RECOMMENDATIONS_SQL),
+    (purchasing.purchase_decision_factors, purchasing.PURCHASE_DECISION_FACTORS_SQL),
     (inventory.warehouse_turnover, inventory.WAREHOUSE_TURNOVER_SQL),
     (inventory.supplier_delivery, inventory.SUPPLIER_DELIVERY_SQL),
     (inventory.turnover_trend, inventory.TURNOVER_TREND_SQL),
