@@ -470,3 +470,29 @@ by_horizon as (select forecast_date, 30 as forecast_horizon_days from all_rows
                union all select forecast_date, 7 from all_rows where step < 7)
 select forecast_date, forecast_horizon_days, count(*) as records from by_horizon group by all
 """
+
+_RECORDS_SELECT = """
+select 'FCST-' || substr(sha256(concat_ws('|', coalesce(product_id, '␀'), coalesce(warehouse_id, '␀'),
+                                          forecast_date::varchar, horizon::varchar, '2026-07-01')), 1, 32) as forecast_id,
+       product_id, warehouse_id, forecast_date, horizon as forecast_horizon_days,
+       trunc(forecast)::int as predicted_demand, trunc(lower_80)::int as confidence_interval_lower,
+       trunc(upper_80)::int as confidence_interval_upper, trunc(lower_95)::int as confidence_95_lower,
+       trunc(upper_95)::int as confidence_95_upper, 0.80::decimal(3,2) as confidence_level,
+       timestamp '2026-07-01 01:00:00' as created_at, date '2026-07-01' as run_date
+from rows_h
+"""
+
+DAILY_FORECAST_RUN_SQL = f"""
+with recursive product_rows as (
+  with recursive {ensemble_cte('2025-06-30', '2026-06-30', 30)}
+  select product_id, null::varchar as warehouse_id, step, forecast_date, forecast, lower_80, upper_80, lower_95, upper_95
+  from ens),
+site_rows as (
+  with recursive {ensemble_cte('2025-06-30', '2026-06-30', 30, site=True)}
+  select split_part(product_id, chr(31), 1) as product_id, split_part(product_id, chr(31), 2) as warehouse_id, step,
+         forecast_date, forecast, lower_80, upper_80, lower_95, upper_95
+  from ens),
+all_rows as (select * from product_rows union all select * from site_rows),
+rows_h as (select *, 30 as horizon from all_rows union all select *, 7 from all_rows where step < 7)
+{_RECORDS_SELECT}
+"""

@@ -133,6 +133,11 @@ def test_forecast_coverage_matches_sql(spark, folder, duck, scratch_dir):
     _compare(got, duck.execute(forecasting.FORECAST_COVERAGE_SQL).fetchall())
 
 
+def test_forecast_records_match_sql(spark, folder, duck, scratch_dir):
+    got = [tuple(r) for r in forecasting.daily_forecast_run(spark, folder, scratch_dir, "2026-07-01").collect()]
+    _compare(got, duck.execute(forecasting.DAILY_FORECAST_RUN_SQL).fetchall())
+
+
 def test_ingest_counts_match_sql(spark, folder, duck, scratch_dir):
     from stockpulse.plans import loading
 
