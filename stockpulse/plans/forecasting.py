@@ -496,3 +496,35 @@ all_rows as (select * from product_rows union all select * from site_rows),
 rows_h as (select *, 30 as horizon from all_rows union all select *, 7 from all_rows where step < 7)
 {_RECORDS_SELECT}
 """
+
+SMOOTHING_PARAMETER_SEARCH_SQL = f"""
+with recursive {_series_cte('2025-07-01', '2026-07-01')},
+w as (select * from (values (0.1), (0.3), (0.5), (0.7), (0.9)) t(v)),
+g as (select wa.v as a, wb.v as b, wg.v as gm from w wa, w wb, w wg),
+c as (select s.product_id, s.y[1:s.n - 14] as fit, s.y[s.n - 13:s.n] as hold, s.n - 14 as m, g.a, g.b, g.gm
+      from s, g where s.n >= 28),
+i0 as (select *, (fit[1] + fit[2] + fit[3] + fit[4] + fit[5] + fit[6] + fit[7]) / 7 as l0 from c),
+i1 as (select *, ((fit[8] + fit[9] + fit[10] + fit[11] + fit[12] + fit[13] + fit[14]) / 7 - l0) / 7 as t0 from i0),
+fold as (
+  select product_id, a, b, gm, fit, hold, m, 0 as t, l0 as level, t0 as trend,
+         list_transform(fit[1:7], lambda v: v - l0) as season
+  from i1
+  union all
+  select product_id, a, b, gm, fit, hold, m, t + 1, l2, b * (l2 - level) + (1.0 - b) * trend,
+         list_transform(season, lambda sv, k: case when k = (t % 7) + 1 then gm * (fit[t + 1] - l2) + (1.0 - gm) * sv else sv end)
+  from (select *, a * (fit[t + 1] - season[(t % 7) + 1]) + (1.0 - a) * (level + trend) as l2 from fold where t < m)),
+fin as (select *, list_filter(list_zip(list_transform(range(14), lambda i: greatest(0.0, level + (i + 1) * trend
+                                                                            + season[(i % 7) + 1])), hold),
+                              lambda p: p[2] <> 0) as pairs
+        from fold where t = m),
+err as (select product_id, a, b, gm,
+               case when len(pairs) > 0
+                    then list_reduce(list_transform(pairs, lambda p: 100 * abs(p[1] - p[2]) / abs(p[2])), lambda x, y: x + y)
+                         / len(pairs) end as error
+        from fin),
+best as (select * from err
+         qualify row_number() over (partition by product_id order by error is null, error, a, b, gm) = 1)
+select product_id, case when error is null then 0.3 else a end as alpha, case when error is null then 0.1 else b end as beta,
+       case when error is null then 0.2 else gm end as gamma, error
+from best
+"""

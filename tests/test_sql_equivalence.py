@@ -27,6 +27,7 @@ CASES = [
     (forecasting.accuracy_target, forecasting.ACCURACY_TARGET_SQL),
     (forecasting.top_volume_accuracy, forecasting.TOP_VOLUME_ACCURACY_SQL),
     (forecasting.forecast_window, forecasting.FORECAST_WINDOW_SQL),
+    (forecasting.smoothing_parameter_search, forecasting.SMOOTHING_PARAMETER_SEARCH_SQL),
     (governance.audit_events, governance.AUDIT_EXPORT_SQL),
     (rebalancing.transfer_recommendations, rebalancing.TRANSFER_RECOMMENDATIONS_SQL),
     (governance.decision_accuracy, governance.DECISION_ACCURACY_SQL),
