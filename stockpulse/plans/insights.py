@@ -62,3 +62,17 @@ with per as (select product_id, sum(quantity)::bigint as units from sales_order_
 total as (select sum(units)::double as u from per)
 select product_id, units, units / u as share from per, total where units >= 0.01 * u
 """
+
+# The daily series hold far fewer values than the quantile summary's accuracy,
+# so the summary keeps every value and returns the value of rank ceil(q * n).
+DEMAND_QUANTILES_SQL = """
+with h as (select distinct so_id, order_date from sales_order_header
+           where order_date between date '2025-07-01' and date '2026-07-01'),
+l as (select distinct so_line_id, so_id, product_id, quantity from sales_order_line
+      where product_id is not null and quantity is not null),
+d as (select l.product_id, h.order_date, sum(l.quantity)::bigint as units from l join h using (so_id) group by all),
+s as (select product_id, count(*) as days, list_sort(list(units)) as v from d group by product_id)
+select product_id, days, v[greatest(1, ceil(0.5 * days)::int)] as p50, v[greatest(1, ceil(0.9 * days)::int)] as p90,
+       v[greatest(1, ceil(0.99 * days)::int)] as p99
+from s
+"""

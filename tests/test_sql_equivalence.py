@@ -80,6 +80,7 @@ CASES = [
     (inventory.turnover_trend, inventory.TURNOVER_TREND_SQL),
     (inventory.stock_matrix_wide, inventory.STOCK_MATRIX_WIDE_SQL),
     (insights.approx_top_selling_products, insights.TOP_SELLING_PRODUCTS_SQL),
+    (insights.approx_demand_quantiles, insights.DEMAND_QUANTILES_SQL),
     (running_totals.sales_stream_daily_demand, running_totals.STREAM_DAILY_DEMAND_SQL),
     (running_totals.audit_stream_counts, running_totals.STREAM_AUDIT_COUNTS_SQL),
 ]
