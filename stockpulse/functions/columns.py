@@ -52,11 +52,13 @@ def ts_lit(value: str | dt.datetime) -> Column:
     return F.to_timestamp_ntz(F.lit(text))
 
 
-# Payload fields read from a decision's JSON text.
+# Payload fields read from a decision's JSON text.  Every field is read as text
+# (a JSON number comes back as its literal) and converted afterwards, so one
+# field of an unexpected type does not blank out the others.
 PAYLOAD_SCHEMA = (
-    "product_id string, supplier_id string, quantity double, unit_price double, total_value double, "
+    "product_id string, supplier_id string, quantity string, unit_price string, total_value string, "
     "source_warehouse string, source_warehouse_id string, destination_warehouse string, "
-    "destination_warehouse_id string, factors map<string,double>"
+    "destination_warehouse_id string, factors map<string,string>"
 )
 
 
@@ -79,13 +81,16 @@ def payload_fields(data: str | Column) -> dict[str, Column]:
     return {
         "parsed": parsed,
         "product_id": F.coalesce(p["product_id"], na),
-        "quantity": F.coalesce(p["quantity"].cast("bigint"), F.lit(0).cast("bigint")),
+        "quantity": F.coalesce(p["quantity"].try_cast("double").try_cast("bigint"), F.lit(0).cast("bigint")),
         "source_warehouse": F.coalesce(p["source_warehouse"], na),
         "destination_warehouse": F.coalesce(p["destination_warehouse"], na),
         "source_warehouse_id": F.coalesce(p["source_warehouse_id"], na),
         "destination_warehouse_id": F.coalesce(p["destination_warehouse_id"], na),
         "supplier_id": F.coalesce(p["supplier_id"], na),
-        "unit_price": F.coalesce(p["unit_price"], F.lit(0.0)),
-        "total_value": F.coalesce(p["total_value"], F.lit(0.0)),
-        "factors": F.coalesce(F.transform_keys(p["factors"], lambda k, v: readable_name(k)), empty),
+        "unit_price": F.coalesce(p["unit_price"].try_cast("double"), F.lit(0.0)),
+        "total_value": F.coalesce(p["total_value"].try_cast("double"), F.lit(0.0)),
+        "factors": F.coalesce(
+            F.transform_values(F.transform_keys(p["factors"], lambda k, v: readable_name(k)), lambda k, v: v.try_cast("double")),
+            empty,
+        ),
     }

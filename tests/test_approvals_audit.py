@@ -144,3 +144,19 @@ def test_latest_records_ranks(spark, queue, audit):
     assert got[("agent_decision", 1)] == "D2"
     assert got[("audit_log", 1)] == "E3" and got[("audit_log", 2)] == "E2"
     assert got[("approval_queue", 1)] == "A4" and got[("approval_queue", 2)] == "A3"
+
+
+def test_payload_fields_of_unexpected_types(spark):
+    # Made-up payloads whose fields carry unexpected JSON types.
+    decisions = spark.createDataFrame(
+        [
+            ("D1", "TRANSFER_INVENTORY", '{"product_id": "P1", "quantity": 5, "factors": {"a_b": "x", "c": 2}}'),
+            ("D2", "PURCHASE_ORDER", '{"product_id": "P2", "quantity": "7", "total_value": "12.5"}'),
+            ("D3", "PURCHASE_ORDER", '{"product_id": "P3", "quantity": 2.9, "total_value": true}'),
+        ],
+        "decision_id string, decision_type string, decision_data string",
+    )
+    got = {r.decision_id: r for r in ap.decision_payloads(decisions).collect()}
+    assert got["D1"].product_id == "P1" and got["D1"].factors == {"A B": None, "C": 2.0}
+    assert got["D2"].quantity == 7 and got["D2"].total_value == 12.5
+    assert got["D3"].quantity == 2 and got["D3"].total_value == 0.0
