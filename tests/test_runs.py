@@ -134,3 +134,15 @@ def test_review_run_records_each_applied_action(spark, odd, scratch_dir):
     assert {r.action_type for r in events.collect()} == {"DECISION_APPROVED", "DECISION_REJECTED"}
     decisions = spark.read.parquet(os.path.join(scratch_dir, "agent_decision_snapshots", "as_of=2026-07-01"))
     assert decisions.count() == Tables(spark, odd).agent_decision.count()
+
+
+def test_nightly_chain_resumes_after_a_stop(spark, tiny, scratch_dir):
+    import datetime as dt
+
+    from stockpulse.plans import loading
+
+    # A first attempt finished the ingest step and then stopped.
+    loading.ingest_tables(spark, tiny, os.path.join(scratch_dir, "clean"))
+    nightly._mark(spark, os.path.join(scratch_dir, "_chain", "run_date=2026-07-01", "ingest"), "ingest", dt.date(2026, 7, 1))
+    report = {r.step: r.ran_now for r in nightly.nightly_run(spark, tiny, scratch_dir, "2026-07-01").collect()}
+    assert report == {"ingest": False, "forecast": True, "procurement": True, "rebalance": True, "metrics": True}
