@@ -104,3 +104,13 @@ def test_csv_round_trip_and_conform(spark, scratch_dir):
         conform_schema(text.drop("defect_rate"), "supplier_master")
     report = loading.ingest_tables(spark, raw_dir, os.path.join(scratch_dir, "clean"), ("supplier_master",), fmt="csv").first()
     assert (report.rows_read, report.rows_written, report.rows_failed, report.status) == (3, 1, 2, "loaded")
+
+
+def test_ingest_totals(spark):
+    report = spark.createDataFrame(
+        [("a", 10, 8, 2, 80.0, "loaded"), ("b", 0, 0, 0, 0.0, "failed"), ("c", 5, 5, 0, 100.0, "loaded")],
+        loading.INGEST_SCHEMA,
+    )
+    t = loading.ingest_totals(report).first()
+    assert (t.tables, t.loaded, t.failed, t.rows_read, t.rows_written, t.rows_failed) == (3, 2, 1, 15, 13, 2)
+    assert t.success_rate == pytest.approx(86.67)
