@@ -9,8 +9,8 @@ from stockpulse.llm.storage import stored
 
 
 def _to_least(edges: DataFrame) -> DataFrame:
-    """Each edge (a, b) with the least neighbour of ``a``. The join can be split where one node has many edges."""
-    least = edges.groupBy("a").agg(F.min("b").alias("least"))
+    """Each edge (a, b) with the least neighbour of ``a``, stored so that Spark can split the join at a node of many edges."""
+    least = stored(edges.groupBy("a").agg(F.min("b").alias("least")))
     return edges.join(least, "a").withColumn("least", F.least("a", "least"))
 
 

@@ -132,6 +132,17 @@ def fit_languages(docs: DataFrame) -> LanguageModel | None:
     return LanguageModel(idf, centroids, [str(lang) for lang, c in by_lang for _ in c], usual)
 
 
+def _nearest(counts: np.ndarray, model: LanguageModel | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Language, score and whether it is rejected, for each text."""
+    spelled = counts.sum(axis=1) > 0
+    if model is None:
+        return np.full(len(counts), UNKNOWN), np.zeros(len(counts)), np.full(len(counts), True)
+    cosine = _vectors(counts, model.idf) @ model.centroids.T
+    names = np.where(spelled, np.array(model.languages)[cosine.argmax(axis=1)], UNKNOWN)
+    score = np.where(spelled, np.clip(cosine.max(axis=1), 0, 1), 0).astype(float)
+    return names, score, ~spelled | (score < REJECT_BELOW * model.usual[_length_class(counts)])
+
+
 def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """doc_id, lang_pred, score and rejected for every row of ``docs`` (doc_id, text).
 
@@ -140,35 +151,33 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     its length. Without a model every text is "und". Equal cosines go to the first language by name.
     """
 
-    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, counts in gram_counts(batch.column(1)):
-                spelled = counts.sum(axis=1) > 0
-                if model is None:
-                    names, score, far = np.full(len(counts), UNKNOWN), np.zeros(len(counts)), np.full(len(counts), True)
-                else:
-                    cosine = _vectors(counts, model.idf) @ model.centroids.T
-                    names = np.where(spelled, np.array(model.languages)[cosine.argmax(axis=1)], UNKNOWN)
-                    score = np.where(spelled, np.clip(cosine.max(axis=1), 0, 1), 0).astype(float)
-                    far = ~spelled | (score < REJECT_BELOW * model.usual[_length_class(counts)])
+                found = [pa.array(x) for x in _nearest(counts, model)]
                 yield pa.record_batch(
-                    [batch.column(0).slice(row, len(counts)), pa.array(names), pa.array(score), pa.array(far)],
-                    names=["doc_id", "lang_pred", "score", "rejected"],
+                    [batch.column(0).slice(row, len(counts)), *found], names=["doc_id", "lang_pred", "score", "rejected"]
                 )
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        nearest, "doc_id long, lang_pred string, score double, rejected boolean"
+        predict, "doc_id long, lang_pred string, score double, rejected boolean"
     )
 
 
+def without_rejected(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
+    """The rows of ``docs`` whose text is near a language of ``model``, with all their columns."""
+    at = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            far = [_nearest(counts, model)[2] for _, counts in gram_counts(batch.column(at))]
+            yield batch.filter(pa.array(~np.concatenate(far))) if far else batch
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, learned from the documents that are not held out."""
     docs = table(spark, data_dir, "documents")
     found = identify(docs, fit_languages(docs.where(~held_out())))
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "rejected")
-
-
-def without_rejected(docs: DataFrame) -> DataFrame:
-    """``docs`` whose text is near a known language; the model is fitted on the rows with a language."""
-    gone = identify(docs, fit_languages(docs)).where("rejected").select("doc_id").distinct()
-    return docs.where("doc_id is not null").join(gone, "doc_id", "left_anti").select(docs.columns)

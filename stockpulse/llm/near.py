@@ -24,7 +24,7 @@ from stockpulse.llm.storage import stored
 from stockpulse.llm.words import Words, band_hashes, ngrams, span_hashes, text_blocks, words
 
 #: Nodes compared with each other in one piece of work.
-BLOCK_NODES = 256
+BLOCK_NODES = 128
 #: Columns of the incidence matrix that are multiplied at a time.
 GRAM_SLICE = 8192
 
@@ -77,7 +77,7 @@ def candidate_components(units: DataFrame) -> DataFrame:
     """(node, root) of the nodes that share a band hash with another node, directly or through others."""
     bands = units.select("node", F.explode("bands").alias("band"))
     hubs = bands.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("top")).where("hub <> top")
-    edges = bands.join(hubs.select("band", "hub"), "band").where("node <> hub")
+    edges = bands.join(stored(hubs.select("band", "hub")), "band").where("node <> hub")
     return connected_components(edges.select(F.col("node").alias("a"), F.col("hub").alias("b")))
 
 
@@ -156,7 +156,7 @@ def verified_links(members: DataFrame, threshold: float) -> DataFrame:
     """
     members = stored(members)
     sizes = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_NODES).cast("int").alias("blocks"))
-    placed = members.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    placed = members.join(stored(sizes), "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     placed = placed.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
     parts = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -193,4 +193,5 @@ def near_duplicates(docs: DataFrame, units: DataFrame, n: int, threshold: float)
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
         F.coalesce("root", "node").alias("class"),
     )
-    return units.select("doc_id", "start", "end", "node").join(own.where("links > 0"), "node").drop("node")
+    # Stored, so that Spark can split the join where thousands of units are copies of one node.
+    return units.select("doc_id", "start", "end", "node").join(stored(own.where("links > 0")), "node").drop("node")

@@ -36,9 +36,9 @@ def similar_documents(docs: DataFrame, n: int = WORDS, threshold: float = SIMILA
 
 
 def one_per_class(docs: DataFrame, n: int = WORDS, threshold: float = SIMILARITY) -> DataFrame:
-    """``docs`` with only the document of the smallest doc_id of each class; repeated rows of it become one."""
+    """``docs`` with only the document of the smallest doc_id of each class; rows that repeat both id and text become one."""
     first = similar_documents(docs, n, threshold).where("class_id <> doc_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id"])
+    return docs.join(first, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 BLOCK_BYTES = 1 << 19
 _U = np.uint64
 _RANDOM = np.random.default_rng(20240701)
-_BYTE = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
+BYTE_VALUES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
 _STEP = _U(0x9E3779B97F4A7C15)
 _UNSTEP = _U(pow(int(_STEP), -1, 2**64))
 _PLACE = _RANDOM.integers(1, 2**63, 64, dtype=np.uint64) | _U(1)
@@ -112,7 +112,7 @@ def words(data: np.ndarray, offsets: np.ndarray) -> Words:
     after[offsets[1:][offsets[1:] > 0] - 1] = False
     starts = np.flatnonzero(inside & ~before)
     ends = np.flatnonzero(inside & ~after) + 1
-    hashes = span_hashes(_BYTE[folded(data)], starts, ends)
+    hashes = span_hashes(BYTE_VALUES[folded(data)], starts, ends)
     return Words(hashes, np.searchsorted(offsets, starts, "right") - 1, starts, ends)
 
 
@@ -157,4 +157,4 @@ def band_hashes(grams: np.ndarray, owner: np.ndarray, bands: int, rows: int) ->
 
 def prefix_hashes(data: np.ndarray, found: Words, size: int) -> np.ndarray:
     """Hashes of the first ``size`` bytes of each word, which endings leave alone."""
-    return span_hashes(_BYTE[folded(data)], found.starts, np.minimum(found.starts + size, found.ends))
+    return span_hashes(BYTE_VALUES[folded(data)], found.starts, np.minimum(found.starts + size, found.ends))
