@@ -27,7 +27,7 @@ def similar_documents(docs: DataFrame, n: int = WORDS, threshold: float = SIMILA
     units = stored(signed_units(docs, whole_documents, n, BANDS, BAND_ROWS, least_words=1))
     found = stored(near_duplicates(docs, units, n, threshold))
     named = found.groupBy("class").agg(F.min("doc_id").alias("class_id"))
-    found = found.join(named, "class").groupBy("doc_id").agg(
+    found = found.join(stored(named), "class").groupBy("doc_id").agg(
         F.min("class_id").alias("class_id"), F.max("links").alias("n_links")
     )
     return docs.select("doc_id").join(found, "doc_id", "left").select(

@@ -20,7 +20,7 @@ from stockpulse.llm.words import prefix_hashes, text_blocks, words
 
 #: Hash buckets of terms, and how many of them the machine keeps: those that tell most about the label.
 BUCKETS = 1 << 20
-KEPT = 4096
+KEPT = 512
 #: Labelled texts of each class that the machine is fitted on.
 SAMPLE = 3000
 FACTORS = 4
