@@ -9,7 +9,6 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,31 +26,41 @@ SHARD_DOCS, SHARD_TOKENS = 2048, 4_000_000
 #: Terms of the first document that the index is asked for, rarest first.
 QUERY_TERMS = 12
 K1, B = 1.2, 0.75
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 800_000
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
 def encoder(path: str):
-    """A function from a text to its ids by the ``tokenizers`` file at ``path``.
+    """A function from texts to their ids, as bytes, by the ``tokenizers`` file at ``path``.
 
-    The tokenizer never joins text across a blank, so each different word is encoded once and kept.
+    The tokenizer joins no text across a blank, nor letters with the stops behind them, and takes no note of case. So each
+    different word is encoded once, without its last stops, and kept.
     """
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
-    known: dict[str, list[int]] = {}
-
-    def encode(text: str) -> np.ndarray:
-        parts = text.replace("\n", " ").split(" ")
-        new = [w for w in set(parts) if w not in known]
-        if new:
-            if len(known) > _CACHED_WORDS:
-                known.clear()
-                new = list(set(parts))
-            known.update(zip(new, (e.ids for e in tokenizer.encode_batch(new, add_special_tokens=False)), strict=True))
-        return np.fromiter(chain.from_iterable(map(known.__getitem__, parts)), dtype=np.uint32)
+    known: dict[str, bytes] = {}
+    bare: dict[str, bytes] = {}
+
+    def divided(word: str) -> tuple[str, str]:
+        core = word.rstrip(".,!?")
+        if core and core[-1].isalnum() and core.isascii():
+            return core.lower(), word[len(core) :]
+        return word, ""
+
+    def encode(texts: list[str]) -> list[bytes]:
+        parts = [text.replace("\n", " ").split(" ") for text in texts]
+        if len(known) > _CACHED_WORDS:
+            known.clear()
+            bare.clear()
+        words = {w: divided(w) for w in set().union(*parts) if w not in known}
+        new = list({piece for pair in words.values() for piece in pair if piece not in bare})
+        found = tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        bare.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(new, found, strict=True))
+        known.update((w, bare[core] + bare[stops]) for w, (core, stops) in words.items())
+        return [b"".join(map(known.__getitem__, p)) for p in parts]
 
     return encode
 
@@ -60,11 +69,11 @@ def token_ids(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """(doc_id, ids) with the ids of each text and ``END_ID`` as little-endian 32-bit numbers; null counts as empty."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = encoder(tokenizer_path)
+        ids, end = encoder(tokenizer_path), np.array([END_ID], dtype="<u4").tobytes()
         for batch in batches:
             for first in range(0, batch.num_rows, 1000):
                 part = batch.slice(first, 1000)
-                found = [np.append(ids(t.as_py() or ""), np.uint32(END_ID)).astype("<u4").tobytes() for t in part.column(1)]
+                found = [x + end for x in ids([t or "" for t in part.column(1).to_pylist()])]
                 yield pa.record_batch([part.column(0), pa.array(found, pa.binary())], names=["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids binary")

@@ -57,3 +57,10 @@ def test_pipeline_stages(spark, tiny, odd_docs):
         mixed = kept
     assert mixed.count() > 0.8 * docs.count()
     assert corpus_pipeline.run(spark, tiny).count() > 0
+
+
+def test_words_are_encoded_as_in_their_text():
+    texts = ["It's 3.5, No. 7!? (see a.b.) ÉTÉ, Été... x-. -.y 'S l'été's", "<|endoftext|>! a\tb\r\nc d  e", "", "ΣΑΣ ΣΑΣ. IT'LL!"]
+    tokenizer, encode = Tokenizer.from_file(packing.word_tokenizer()), packing.encoder(packing.word_tokenizer())
+    for text, ids in zip(texts, encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
