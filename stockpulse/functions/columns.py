@@ -67,6 +67,13 @@ def readable_name(c: Column) -> Column:
     return F.initcap(F.regexp_replace(c, "_", " "))
 
 
+def _factors(raw: Column) -> Column:
+    """Numeric factors under their readable names; of names that read alike the first counts."""
+    named = F.transform(F.map_entries(raw), lambda e: F.struct(readable_name(e["key"]).alias("name"), e["value"].try_cast("double").alias("value")))
+    names = F.array_distinct(F.transform(named, lambda e: e["name"]))
+    return F.map_from_arrays(names, F.transform(names, lambda n: F.filter(named, lambda e: e["name"] == n)[0]["value"]))
+
+
 def payload_fields(data: str | Column) -> dict[str, Column]:
     """Typed fields of a decision payload, with defaults for missing or unreadable values.
 
@@ -89,8 +96,5 @@ def payload_fields(data: str | Column) -> dict[str, Column]:
         "supplier_id": F.coalesce(p["supplier_id"], na),
         "unit_price": F.coalesce(p["unit_price"].try_cast("double"), F.lit(0.0)),
         "total_value": F.coalesce(p["total_value"].try_cast("double"), F.lit(0.0)),
-        "factors": F.coalesce(
-            F.transform_values(F.transform_keys(p["factors"], lambda k, v: readable_name(k)), lambda k, v: v.try_cast("double")),
-            empty,
-        ),
+        "factors": F.coalesce(_factors(p["factors"]), empty),
     }

@@ -10,6 +10,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 from ..functions.columns import as_date, payload_fields, stable_id, status_is
 
@@ -168,32 +169,39 @@ def stock_deltas(moves: DataFrame) -> DataFrame:
 def apply_deltas(inventory: DataFrame, deltas: DataFrame, run_ts: Column) -> DataFrame:
     """New inventory snapshot with ``deltas`` applied.
 
-    A pair held under several stock rows is changed on its lowest inventory_id;
-    a pair without a stock row gets a new row.  Changed rows get ``run_ts``.
+    A pair may be held under several stock rows. Units that leave are taken from them in order of inventory_id, each
+    down to zero; only what the whole pair lacks makes its first row negative. Units that arrive go to the first row,
+    or to a new row if there is none. Changed rows get ``run_ts``.
     """
-    target = inventory.filter(F.col("product_id").isNotNull() & F.col("warehouse_id").isNotNull()).groupBy(
-        "product_id", "warehouse_id"
-    ).agg(F.min("inventory_id").alias("inventory_id"))
-    placed = deltas.join(target, ["product_id", "warehouse_id"], "left")
-    existing = placed.filter(F.col("inventory_id").isNotNull()).select("inventory_id", "delta")
-    new_rows = placed.filter(F.col("inventory_id").isNull()).select(
-        stable_id("INV-", "product_id", "warehouse_id").alias("inventory_id"),
-        "product_id",
-        "warehouse_id",
-        F.col("delta").cast("int").alias("quantity_on_hand"),
-        run_ts.alias("last_updated"),
+    pair = ["product_id", "warehouse_id"]
+    rows = Window.partitionBy(*pair).orderBy("inventory_id")
+    held = F.greatest(F.coalesce("quantity_on_hand", F.lit(0)), F.lit(0))
+    found = inventory.join(deltas.select(*pair, "delta"), pair)
+    found = found.select(
+        "*",
+        F.row_number().over(rows).alias("_place"),
+        held.alias("_held"),
+        (F.sum(held).over(rows) - held).alias("_before"),
+        F.sum(held).over(Window.partitionBy(*pair)).alias("_all"),
     )
-    updated = inventory.join(existing, "inventory_id", "left").select(
+    leaving = F.greatest(-F.col("delta"), F.lit(0))
+    taken = F.least(F.col("_held"), F.greatest(leaving - F.col("_before"), F.lit(0)))
+    first = F.greatest("delta", F.lit(0)) - F.greatest(leaving - F.col("_all"), F.lit(0))
+    change = F.when(F.col("_place") == 1, first).otherwise(0) - taken
+    changed = found.withColumn("_change", change).select(
         "inventory_id",
-        "product_id",
-        "warehouse_id",
-        F.when(F.col("delta").isNull(), F.col("quantity_on_hand"))
-        .otherwise(F.coalesce(F.col("quantity_on_hand"), F.lit(0)) + F.col("delta"))
+        *pair,
+        F.when(F.col("_change") == 0, F.col("quantity_on_hand"))
+        .otherwise(F.coalesce("quantity_on_hand", F.lit(0)) + F.col("_change"))
         .cast("int")
         .alias("quantity_on_hand"),
-        F.when(F.col("delta").isNull(), F.col("last_updated")).otherwise(run_ts).alias("last_updated"),
+        F.when(F.col("_change") == 0, F.col("last_updated")).otherwise(run_ts).alias("last_updated"),
+    )
+    new_rows = deltas.join(inventory, pair, "left_anti").select(
+        stable_id("INV-", *pair).alias("inventory_id"), *pair, F.col("delta").cast("int").alias("quantity_on_hand"), run_ts.alias("last_updated")
     )
-    return updated.unionByName(new_rows)
+    same = inventory.join(deltas, pair, "left_anti").select(*changed.columns)
+    return same.unionByName(changed).unionByName(new_rows)
 
 
 def stored_site_demand(records: DataFrame, as_of, horizon: int = 7) -> DataFrame:

@@ -12,7 +12,7 @@ from ..operators import forecast as fc
 from ..operators import metrics as mt
 from ..operators import rebalance as rb
 from ..operators import records as rec
-from ..sources.sinks import overwrite_partition, overwrite_table, run_folder, write_csv
+from ..sources.sinks import earlier_runs, overwrite_partition, overwrite_table, run_folder, write_csv
 from ..sources.tables import Tables
 
 AS_OF = "2026-07-01"
@@ -50,7 +50,7 @@ def audit_export(spark: SparkSession, data_dir: str, path: str | None = None, li
     """Search the audit log and write the newest matches to ``path`` as CSV with a header."""
     path = path or f"{run_folder(spark, data_dir)}/audit_export"
     found = audit_events(spark, data_dir, limit, **filters)
-    write_csv(found.coalesce(1) if limit is not None else found, path)
+    write_csv(found, path)
     return found
 
 
@@ -108,7 +108,7 @@ def review_run(spark: SparkSession, data_dir: str, out_dir: str, actions: DataFr
         F.lit(None), F.col("before_state"), F.col("after_state"),
         F.to_json(F.struct("decision_id", "assigned_role")), F.col("approved_at"), F.lit(day),
     )
-    overwrite_partition(events, f"{out_dir}/audit_log/job=review", "run_date")
+    overwrite_partition(events, f"{out_dir}/audit_log/job=review", "run_date", day)
     return new
 
 
@@ -118,21 +118,30 @@ def execute_approved_run(spark: SparkSession, data_dir: str, out_dir: str | None
     Transfers become net stock changes applied to a new inventory snapshot;
     approved purchase decisions become purchase orders with one line; executed
     decisions are marked ``EXECUTED`` in a new decision snapshot, and each gets
-    an audit event.  Already executed decisions are skipped, so a rerun
-    executes nothing twice.  Returns the stock changes.
+    an audit event.  Decisions that were executed before, by their status or by a
+    run of an earlier date, are skipped, so nothing is executed twice; stock starts
+    from the newest snapshot of such a run.  Returns the stock changes.
     """
     out_dir = run_folder(spark, data_dir, out_dir)
     t = Tables(spark, data_dir)
     day = as_date(run_date)
     dcol, ts = F.lit(day), ts_lit(run_ts or f"{day.isoformat()} 05:00:00")
-    moves = rb.approved_transfers(t.agent_decision, t.approval_queue)
+    decisions, inventory = t.agent_decision, t.unique("inventory")
+    before = earlier_runs(spark, f"{out_dir}/audit_log/job=execution", "run_date", day)
+    if before is not None:
+        before = before.select(F.col("entity_id").alias("decision_id")).distinct()
+        decisions = decisions.join(before, "decision_id", "left_anti")
+    snapshots = earlier_runs(spark, f"{out_dir}/inventory_snapshots", "executed_as_of", day)
+    if snapshots is not None and (newest := snapshots.agg(F.max("executed_as_of")).first()[0]):
+        inventory = snapshots.filter(F.col("executed_as_of") == F.lit(newest)).drop("executed_as_of")
+    moves = rb.approved_transfers(decisions, t.approval_queue)
     deltas = rb.stock_deltas(moves)
-    overwrite_table(rb.apply_deltas(t.unique("inventory"), deltas, ts), f"{out_dir}/inventory_snapshots/executed_as_of={day}")
+    overwrite_table(rb.apply_deltas(inventory, deltas, ts), f"{out_dir}/inventory_snapshots/executed_as_of={day}")
 
     approved_ids = t.approval_queue.filter(F.lower(F.trim("status")) == "approved").select("decision_id").distinct()
     p = payload_fields("decision_data")
     buys = (
-        t.agent_decision.filter((F.col("decision_type") == "PURCHASE_ORDER") & (F.col("status") != "EXECUTED"))
+        decisions.filter((F.col("decision_type") == "PURCHASE_ORDER") & (F.col("status") != "EXECUTED"))
         .join(approved_ids, "decision_id", "left_semi")
         .select("decision_id", p["product_id"].alias("product_id"), p["supplier_id"].alias("supplier_id"),
                 p["quantity"].alias("quantity"), p["unit_price"].alias("unit_price"))
@@ -150,11 +159,12 @@ def execute_approved_run(spark: SparkSession, data_dir: str, out_dir: str | None
         F.col("quantity").cast("int").alias("quantity"), F.col("unit_price").cast("decimal(10,2)").alias("unit_price"),
         total.alias("line_total"), F.lit(None).cast("int").alias("defective_quantity"), ts.alias("created_at"), dcol.alias("run_date"),
     )
-    overwrite_partition(headers, f"{out_dir}/purchase_order_header/job=execution", "run_date")
-    overwrite_partition(lines, f"{out_dir}/purchase_order_line/job=execution", "run_date")
+    overwrite_partition(headers, f"{out_dir}/purchase_order_header/job=execution", "run_date", day)
+    overwrite_partition(lines, f"{out_dir}/purchase_order_line/job=execution", "run_date", day)
 
     executed = moves.select("decision_id").unionByName(buys.select("decision_id"))
-    flag = executed.withColumn("_done", F.lit(True))
+    done = executed if before is None else executed.unionByName(before)
+    flag = done.withColumn("_done", F.lit(True))
     marked = t.agent_decision.join(flag, "decision_id", "left").withColumn(
         "status", F.when(F.col("_done"), F.lit("EXECUTED")).otherwise(F.col("status"))
     ).drop("_done")
@@ -163,7 +173,7 @@ def execute_approved_run(spark: SparkSession, data_dir: str, out_dir: str | None
         executed, F.lit("execution_job"), F.lit(None), F.lit("DECISION_EXECUTED"), "decision", F.col("decision_id"),
         F.lit(None), F.lit(None), F.lit(None), F.lit(None), F.lit(None), ts, dcol,
     )
-    overwrite_partition(events, f"{out_dir}/audit_log/job=execution", "run_date")
+    overwrite_partition(events, f"{out_dir}/audit_log/job=execution", "run_date", day)
     return deltas
 
 

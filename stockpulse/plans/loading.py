@@ -5,7 +5,8 @@ from __future__ import annotations
 from decimal import ROUND_HALF_UP, Decimal
 from functools import reduce
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -64,7 +65,7 @@ def ingest_table(spark: SparkSession, raw_dir: str, clean_dir: str, name: str, f
         status = "loaded" if kept > 0 else "skipped"
         rate = _round2(100.0 * kept / read) if read else 0.0
         return (name, read, kept, read - kept, rate, status)
-    except (AnalysisException, OSError, ValueError):
+    except (PySparkException, Py4JJavaError, OSError, ValueError):  # a damaged file shows only when it is read
         return (name, 0, 0, 0, 0.0, "failed")
 
 
@@ -74,11 +75,14 @@ def ingest_tables(
     """Load every raw table into a typed clean table and report load counts per table.
 
     One table's failure is recorded as ``failed`` and does not stop the others.
-    The result has one small row per table (built from the per-table counts).
+    The result has one small row per table (built from the per-table counts); its
+    totals are stored as ``ingest_totals`` next to the clean tables.
     """
     clean_dir = clean_dir or f"{run_folder(spark, raw_dir)}/clean"
     rows = [ingest_table(spark, raw_dir, clean_dir, name, fmt) for name in tables]
-    return spark.createDataFrame(rows, INGEST_SCHEMA)
+    status = spark.createDataFrame(rows, INGEST_SCHEMA)
+    overwrite_table(ingest_totals(status), f"{clean_dir.rstrip('/')}/ingest_totals.parquet")
+    return status
 
 
 def ingest_totals(status: DataFrame) -> DataFrame:

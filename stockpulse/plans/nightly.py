@@ -56,8 +56,8 @@ def nightly_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
             report.append((step, day, False))
             continue
         result = actions[step]()
-        if step == "ingest":
-            result.count()
+        if step == "ingest" and (failed := [r["table"] for r in result.where("status = 'failed'").collect()]):
+            raise RuntimeError(f"tables that could not be loaded: {', '.join(failed)}; run again once they are repaired")
         _mark(spark, marker, step, day)
         report.append((step, day, True))
     return spark.createDataFrame(report, "step string, run_date date, ran_now boolean")

@@ -100,7 +100,7 @@ def rebalance_run(spark: SparkSession, data_dir: str, out_dir: str | None = None
         F.col("requires_approval"), ["product_id", "source_warehouse_id", "destination_warehouse_id"], dcol, ts,
     )
     decisions = write_and_reread(decisions, f"{out_dir}/agent_decision/job=rebalance", "run_date", day)
-    overwrite_partition(rec.queue_rows(decisions, "Inventory_Manager"), f"{out_dir}/approval_queue/job=rebalance", "run_date")
+    overwrite_partition(rec.queue_rows(decisions, "Inventory_Manager"), f"{out_dir}/approval_queue/job=rebalance", "run_date", day)
 
     with_ids = recs.join(
         decisions.select("decision_id", F.get_json_object("decision_data", "$.product_id").alias("product_id")), "product_id"
@@ -111,7 +111,7 @@ def rebalance_run(spark: SparkSession, data_dir: str, out_dir: str | None = None
         with_ids, F.lit("inventory_agent"), F.lit(None), action, "transfer", F.col("decision_id"), F.lit(None),
         F.col("confidence"), F.lit(None), after, F.lit(None), ts, dcol,
     )
-    overwrite_partition(events, f"{out_dir}/audit_log/job=rebalance", "run_date")
+    overwrite_partition(events, f"{out_dir}/audit_log/job=rebalance", "run_date", day)
 
     auto = with_ids.filter(~F.col("requires_approval"))
     moves = auto.select("decision_id", "product_id", "source_warehouse_id", "destination_warehouse_id", "quantity")
@@ -121,7 +121,7 @@ def rebalance_run(spark: SparkSession, data_dir: str, out_dir: str | None = None
         "decision_id", "product_id",
         F.when(F.col("requires_approval"), "pending").otherwise("executed").alias("status"), dcol.alias("run_date"),
     )
-    overwrite_partition(status, f"{out_dir}/transfer_status", "run_date")
+    overwrite_partition(status, f"{out_dir}/transfer_status", "run_date", day)
     return recs.select(*TRANSFER_COLUMNS)
 
 

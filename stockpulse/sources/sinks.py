@@ -1,7 +1,7 @@
 """Writers: partition-replacing appends, guarded overwrites and CSV export.
 
 Writes are idempotent: log-like tables are partitioned by their run date and a
-rerun replaces exactly that partition (dynamic partition overwrite), and IDs are
+rerun replaces exactly that partition, with nothing if need be, and IDs are
 derived from natural keys, so a job that is retried after losing executors
 converges to the same output.
 """
@@ -11,7 +11,9 @@ from __future__ import annotations
 import hashlib
 import tempfile
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def output_root(spark: SparkSession) -> str:
@@ -36,14 +38,18 @@ def output_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir (or stockpulse.output.dir) to a shared folder for job outputs")
 
 
-def overwrite_partition(df: DataFrame, path: str, partition_col: str) -> None:
-    """Write ``df`` replacing only the partitions it contains."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+def overwrite_partition(df: DataFrame, path: str, partition_col: str, value) -> None:
+    """Replace the ``partition_col`` = ``value`` partition with ``df``, even if ``df`` has no rows; others stay."""
+    df.drop(partition_col).write.mode("overwrite").parquet(f"{path}/{partition_col}={value}")
+
+
+def earlier_runs(spark: SparkSession, path: str, partition_col: str, day) -> DataFrame | None:
+    """Rows that runs dated before ``day`` stored under ``path``; None if there are none."""
+    try:
+        rows = spark.read.option("basePath", path).parquet(f"{path}/{partition_col}=*")
+    except AnalysisException:  # no run has written here yet
+        return None
+    return rows.filter(F.col(partition_col) < F.lit(day))
 
 
 def overwrite_table(df: DataFrame, path: str) -> None:
@@ -97,8 +103,6 @@ def write_and_reread(df: DataFrame, path: str, partition_col: str, value) -> Dat
     (this also cuts the lineage).  The schema is given on read, so an empty
     result reads back as an empty DataFrame.
     """
-    from pyspark.sql import functions as F
-
-    overwrite_partition(df, path, partition_col)
+    overwrite_partition(df, path, partition_col, value)
     spark = df.sparkSession
     return spark.read.schema(df.schema).parquet(path).filter(F.col(partition_col) == F.lit(value))

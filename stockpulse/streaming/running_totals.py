@@ -57,7 +57,7 @@ def order_dates(headers: DataFrame) -> DataFrame:
 def hourly_action_counts(audit: DataFrame) -> DataFrame:
     """Distinct events per hour of their own timestamp and action type (NULL type included)."""
     once = audit.select("event_id", "timestamp", "action_type").dropDuplicates(["event_id"])
-    hour = F.date_trunc("hour", F.col("timestamp")).cast("timestamp_ntz")
+    hour = F.window("timestamp", "1 hour")["start"].cast("timestamp_ntz")
     return once.groupBy(hour.alias("hour"), "action_type").agg(
         F.count(F.lit(1)).alias("events")
     )
