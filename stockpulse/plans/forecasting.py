@@ -281,6 +281,34 @@ def forecast_coverage(spark: SparkSession, data_dir: str, run_date=AS_OF, out_di
     return fc.coverage_counts(records, run_date)
 
 
+def stored_forecast_accuracy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Accuracy of the forecasts that earlier runs stored, per run date and product, by later sales.
+
+    Every stored point with a prediction and non-zero sales on its day counts, whatever its horizon and site. Writes
+    one record per point with positive sales; a rerun replaces them.
+    """
+    t = Tables(spark, data_dir)
+    stored = spark.read.parquet(f"{data_dir.rstrip('/')}/demand_forecast.parquet")
+    points = stored.select("forecast_id", F.to_date("created_at").alias("run_date"), "product_id", "forecast_date", "predicted_demand").distinct()
+    span = stored.agg(F.min("forecast_date"), F.max("forecast_date")).first()
+    headers = t.sales_order_header.filter(F.col("order_date").between(F.lit(span[0]), F.lit(span[1])))
+    actual = fc.daily_sales(headers, t.sales_order_line, None, None).select("product_id", F.col("order_date").alias("forecast_date"), F.col("units").alias("actual"))
+    error = F.col("predicted_demand") - F.col("actual")
+    points = points.filter(F.col("predicted_demand").isNotNull()).join(actual.filter("actual <> 0"), ["product_id", "forecast_date"])
+    points = points.withColumn("error", error).withColumn("pct_error", 100 * F.abs(F.col("error") / F.col("actual")))
+    records = points.filter("actual > 0").select("forecast_id", "product_id", "forecast_date", "actual", "predicted_demand", "pct_error", "run_date")
+    path = f"{run_folder(spark, data_dir, out_dir)}/stored_forecast_accuracy"
+    records.write.mode("overwrite").partitionBy("run_date").parquet(path)
+    scores = points.groupBy("run_date", "product_id").agg(
+        F.round(F.avg("pct_error"), 2).alias("mape"),
+        F.round(F.avg(F.abs("error")), 2).alias("mae"),
+        F.round(F.sqrt(F.avg(F.col("error") * F.col("error"))), 2).alias("rmse"),
+        F.round(F.avg("error"), 2).alias("bias"),
+        F.count("*").alias("n"),
+    )
+    return scores.withColumn("grade", acc.grade(F.col("mape"))).withColumn("bias_label", acc.bias_label(F.col("bias")))
+
+
 # DuckDB SQL (tables as views by name) for the series queries at their defaults.
 DAILY_SALES_SQL = """
 with h as (select distinct so_id, order_date from sales_order_header

@@ -229,6 +229,24 @@ def _month_back(day: dt.date, k: int) -> dt.date:
     return dt.date(y, m, min(day.day, last))
 
 
+def stockout_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unbroken run of snapshot dates on which a product had no stock at a site, and when it had some again."""
+    keys = ["product_id", "warehouse_id"]
+    placed = Tables(spark, data_dir).unique("inventory").select("inventory_id", *keys).dropna()
+    history = spark.read.parquet(f"{data_dir.rstrip('/')}/inventory_history.parquet").distinct()
+    stock = history.filter("quantity_on_hand is not null").join(placed, "inventory_id").groupBy(*keys, "as_of").agg(F.sum("quantity_on_hand").alias("stock"))
+    dates = Window.partitionBy(*keys).orderBy("as_of")
+    empty = F.col("stock") <= 0
+    # All dates of one incident follow the same number of dates with stock.
+    runs = stock.select(*keys, "as_of", empty.alias("empty"), F.count_if(~empty).over(dates).alias("run"), F.lead("as_of").over(dates).alias("next"))
+    return runs.filter("empty").groupBy(*keys, "run").agg(
+        F.min("as_of").alias("first_date"),
+        F.max("as_of").alias("last_date"),
+        F.count("*").alias("snapshots"),
+        F.max_by("next", "as_of").alias("recovered_on"),
+    ).drop("run")
+
+
 # DuckDB SQL (tables as views by name) stating what the queries above return.
 UNIQUE_PRODUCT_SQL = """
 select * from product where product_id is not null
