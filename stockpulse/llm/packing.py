@@ -6,12 +6,14 @@ the unused documents nearest to it, which fill the sequence, and what does not f
 
 from __future__ import annotations
 
+import functools
 import os
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,36 +33,60 @@ _CACHED_WORDS = 800_000
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
+@functools.cache
 def encoder(path: str):
-    """A function from texts to their ids, as bytes, by the ``tokenizers`` file at ``path``.
+    """A function from texts to their ids and ``END_ID``, as bytes, by the ``tokenizers`` file at ``path``.
 
     The tokenizer joins no text across a blank, nor letters with the stops behind them, and takes no note of case. So each
-    different word is encoded once, without its last stops, and kept.
+    different word is encoded once, without its last stops, and kept for all tasks of a Python worker. Words of letters
+    only are encoded many at a time: the last id of each has the tokenizer's mark for the end of a word.
     """
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
+    vocabulary = tokenizer.get_vocab()
+    ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+    ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
     known: dict[str, bytes] = {}
-    bare: dict[str, bytes] = {}
 
-    def divided(word: str) -> tuple[str, str]:
-        core = word.rstrip(".,!?")
-        if core and core[-1].isalnum() and core.isascii():
-            return core.lower(), word[len(core) :]
-        return word, ""
-
-    def encode(texts: list[str]) -> list[bytes]:
-        parts = [text.replace("\n", " ").split(" ") for text in texts]
+    def learn(words: list[str]) -> None:
+        found = tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(words, found, strict=True))
+
+    def learn_letters(words: list[str]) -> None:
+        for first in range(0, len(words), 500):
+            some = words[first : first + 500]
+            ids = np.array(tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, dtype="<u4")
+            ends = (4 * (np.flatnonzero(ends_word[ids]) + 1)).tolist()
+            if len(ends) == len(some):
+                data = ids.tobytes()
+                known.update((w, data[i:j]) for w, i, j in zip(some, [0, *ends], ends))
+            else:  # the tokenizer sees other signs among the letters
+                learn(some)
+
+    def learn_all(words: list[str]) -> None:
         if len(known) > _CACHED_WORDS:
             known.clear()
-            bare.clear()
-        words = {w: divided(w) for w in set().union(*parts) if w not in known}
-        new = list({piece for pair in words.values() for piece in pair if piece not in bare})
-        found = tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        bare.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(new, found, strict=True))
-        known.update((w, bare[core] + bare[stops]) for w, (core, stops) in words.items())
-        return [b"".join(map(known.__getitem__, p)) for p in parts]
+        known["\n"] = np.array([END_ID], dtype="<u4").tobytes()
+        new = set(words).difference(known)
+        letters = {w: bare for w in new if (bare := w.rstrip(".,!?")).isalpha()}
+        learn_letters(list(set(letters.values()).difference(known)))
+        stops = {w: w[len(bare) :] for w, bare in letters.items() if len(bare) < len(w)}
+        learn(list(new.difference(letters).union(stops.values()).difference(known)))
+        known.update((w, known[letters[w]] + known[end]) for w, end in stops.items())
+
+    def encode(texts: pa.Array) -> pa.Array:
+        plain = pc.replace_substring(pc.ascii_lower(texts.fill_null("")), "\n", " ")
+        # The line break behind each text stands for its end mark; no other is left.
+        words = pc.split_pattern(pc.binary_join_element_wise(plain, "\n", " "), " ")
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        learn_all(distinct)
+        ids = pa.array([known[w] for w in distinct], pa.large_binary()).take(coded.indices)
+        ends = np.frombuffer(ids.buffers()[1], dtype=np.int64)[words.offsets.to_numpy()]
+        found = pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(ends), ids.buffers()[2]])
+        return found.cast(pa.binary())
 
     return encode
 
@@ -69,12 +95,11 @@ def token_ids(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """(doc_id, ids) with the ids of each text and ``END_ID`` as little-endian 32-bit numbers; null counts as empty."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, end = encoder(tokenizer_path), np.array([END_ID], dtype="<u4").tobytes()
+        ids = encoder(tokenizer_path)
         for batch in batches:
             for first in range(0, batch.num_rows, 1000):
                 part = batch.slice(first, 1000)
-                found = [x + end for x in ids([t or "" for t in part.column(1).to_pylist()])]
-                yield pa.record_batch([part.column(0), pa.array(found, pa.binary())], names=["doc_id", "ids"])
+                yield pa.record_batch([part.column(0), ids(part.column(1))], names=["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids binary")
 

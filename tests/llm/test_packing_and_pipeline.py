@@ -2,6 +2,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -60,7 +61,8 @@ def test_pipeline_stages(spark, tiny, odd_docs):
 
 
 def test_words_are_encoded_as_in_their_text():
-    texts = ["It's 3.5, No. 7!? (see a.b.) ÉTÉ, Été... x-. -.y 'S l'été's", "<|endoftext|>! a\tb\r\nc d  e", "", "ΣΑΣ ΣΑΣ. IT'LL!"]
+    texts = ["It's 3.5, No. 7!? (see a.b.) ÉTÉ, Été... x-. -.y 'S l'été's", "<|endoftext|>! a\tb\r\nc d  e", "", "ΣΑΣ ΣΑΣ. IT'LL!", None]
     tokenizer, encode = Tokenizer.from_file(packing.word_tokenizer()), packing.encoder(packing.word_tokenizer())
-    for text, ids in zip(texts, encode(texts), strict=True):
-        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    for text, ids in zip(texts, encode(pa.array(texts)).to_pylist(), strict=True):
+        expected = tokenizer.encode(text or "", add_special_tokens=False).ids
+        assert np.frombuffer(ids, "<u4").tolist() == [*expected, packing.END_ID]
