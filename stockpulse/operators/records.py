@@ -57,6 +57,26 @@ def queue_rows(decisions: DataFrame, role: str) -> DataFrame:
     )
 
 
+def order_rows(buys: DataFrame, created_by: str, approved_by: Column, run_date: Column, run_ts: Column) -> tuple[DataFrame, DataFrame]:
+    """Headers and lines of the orders that carry out purchase decisions, one line each.
+
+    ``buys`` has decision_id, product_id, supplier_id, quantity and unit_price.
+    """
+    po_id = stable_id("PO-", "decision_id")
+    total = (F.col("quantity") * F.col("unit_price")).try_cast("decimal(12,2)")
+    headers = buys.select(
+        po_id.alias("po_id"), "supplier_id", run_date.alias("order_date"), F.date_add(run_date, 14).alias("expected_delivery_date"),
+        total.alias("total_amount"), F.lit("approved").alias("status"), F.lit(created_by).alias("created_by"),
+        approved_by.cast("string").alias("approved_by"), run_ts.alias("approved_at"), run_ts.alias("created_at"), run_date.alias("run_date"),
+    )
+    lines = buys.select(
+        stable_id("POL-", "decision_id").alias("po_line_id"), po_id.alias("po_id"), "product_id",
+        F.col("quantity").try_cast("int").alias("quantity"), F.col("unit_price").try_cast("decimal(10,2)").alias("unit_price"),
+        total.alias("line_total"), F.lit(None).cast("int").alias("defective_quantity"), run_ts.alias("created_at"), run_date.alias("run_date"),
+    )
+    return headers, lines
+
+
 def audit_rows(
     df: DataFrame,
     agent_name: Column,

@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import as_date, payload_fields, stable_id, ts_lit
+from ..functions.columns import as_date, payload_fields, ts_lit
 from ..operators import approvals as ap
 from ..operators import audit as au
-from ..operators import forecast as fc
 from ..operators import metrics as mt
 from ..operators import rebalance as rb
 from ..operators import records as rec
 from ..sources.sinks import earlier_runs, overwrite_partition, overwrite_table, run_folder, write_csv
-from ..sources.tables import Tables
+from ..sources.tables import Tables, table_path
 
 AS_OF = "2026-07-01"
 
@@ -147,18 +146,7 @@ def execute_approved_run(spark: SparkSession, data_dir: str, out_dir: str | None
                 p["quantity"].alias("quantity"), p["unit_price"].alias("unit_price"))
         .filter((F.col("product_id") != "N/A") & (F.col("supplier_id") != "N/A") & (F.col("quantity") > 0) & (F.col("unit_price") > 0))
     )
-    po_id = stable_id("PO-", "decision_id")
-    total = (F.col("quantity") * F.col("unit_price")).cast("decimal(12,2)")
-    headers = buys.select(
-        po_id.alias("po_id"), "supplier_id", dcol.alias("order_date"), F.date_add(dcol, 14).alias("expected_delivery_date"),
-        total.alias("total_amount"), F.lit("approved").alias("status"), F.lit("approval_workflow").alias("created_by"),
-        F.lit(None).cast("string").alias("approved_by"), ts.alias("approved_at"), ts.alias("created_at"), dcol.alias("run_date"),
-    )
-    lines = buys.select(
-        stable_id("POL-", "decision_id").alias("po_line_id"), po_id.alias("po_id"), "product_id",
-        F.col("quantity").cast("int").alias("quantity"), F.col("unit_price").cast("decimal(10,2)").alias("unit_price"),
-        total.alias("line_total"), F.lit(None).cast("int").alias("defective_quantity"), ts.alias("created_at"), dcol.alias("run_date"),
-    )
+    headers, lines = rec.order_rows(buys, "approval_workflow", F.lit(None), dcol, ts)
     overwrite_partition(headers, f"{out_dir}/purchase_order_header/job=execution", "run_date", day)
     overwrite_partition(lines, f"{out_dir}/purchase_order_line/job=execution", "run_date", day)
 
@@ -237,62 +225,51 @@ union all
 """
 
 
-def decision_outcomes(
-    spark: SparkSession, data_dir: str, purchase_days: int = 30, transfer_days: int = 7
-) -> tuple[DataFrame, DataFrame]:
-    """Realised outcome of each stored decision, derived from later sales.
-
-    A purchase decision's outcome is the product's units sold in the
-    ``purchase_days`` after the decision day; a transfer's is the units sold at
-    its destination site in the ``transfer_days`` after it.  Each decision is
-    expanded to its own window of days and joined to daily sales on (product,
-    [site,] day), an equi-join, so no decision meets more than its window.
-    """
-    t = Tables(spark, data_dir)
+def _scored_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approved and executed decisions with a measured outcome, scored; of several measurements the newest counts."""
+    measured = spark.read.parquet(table_path(data_dir, "decision_outcome")).filter("actual_value is not null")
+    newest = F.max_by(F.struct("measured_at", "actual_value"), F.struct("measured_at", "actual_value"))
+    outcomes = measured.groupBy("decision_id").agg(newest.alias("m")).select("decision_id", "m.measured_at", "m.actual_value")
     p = payload_fields("decision_data")
-    d = t.agent_decision.select(
-        "decision_id", "decision_type", F.to_date("created_at").alias("decided_on"),
-        p["product_id"].alias("product_id"), p["destination_warehouse_id"].alias("warehouse_id"),
-        p["quantity"].alias("predicted_value"),
-    ).filter(F.col("product_id") != "N/A")
-    days = F.when(F.col("decision_type") == "TRANSFER_INVENTORY", F.lit(transfer_days)).otherwise(F.lit(purchase_days))
-    d = d.withColumn("horizon_days", days)
-    window = d.select(
-        "decision_id", "decision_type", "product_id", "warehouse_id",
-        F.explode(F.sequence(F.date_add("decided_on", 1), F.date_add("decided_on", F.col("horizon_days")))).alias("order_date"),
+    decided = Tables(spark, data_dir).agent_decision.filter(F.col("status").isin("APPROVED", "EXECUTED")).select(
+        "decision_id", "decision_type", p["product_id"].alias("product_id"), "confidence_score",
+        p["quantity"].cast("double").alias("predicted_value"),
     )
-    product_daily = fc.daily_sales(t.sales_order_header, t.sales_order_line, None, None)
-    site_daily = fc.daily_sales(t.sales_order_header, t.sales_order_line, None, None, keys=("product_id", "warehouse_id"))
-    buys = window.filter(F.col("decision_type") != "TRANSFER_INVENTORY").join(product_daily, ["product_id", "order_date"])
-    moves = window.filter(F.col("decision_type") == "TRANSFER_INVENTORY").join(site_daily, ["product_id", "warehouse_id", "order_date"])
-    realised = buys.select("decision_id", "units").unionByName(moves.select("decision_id", "units"))
-    outcomes = realised.groupBy("decision_id").agg(F.sum("units").alias("actual_value"))
-    return d.select("decision_id", "decision_type", "product_id", "horizon_days", "predicted_value"), outcomes
+    return mt.decision_accuracy(decided.join(outcomes.select("decision_id"), "decision_id", "left_semi"), outcomes)
 
 
 def decision_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per decision: predicted quantity, realised units in its window and the accuracy score."""
-    predictions, outcomes = decision_outcomes(spark, data_dir)
-    return mt.decision_accuracy(predictions, outcomes).select(
-        "decision_id", "decision_type", "product_id", "horizon_days",
-        F.col("predicted_value").cast("double").alias("predicted_value"), "actual_value", "accuracy_score",
+    """Per approved or executed decision: the quantity it predicted, the measured one and the accuracy score."""
+    return _scored_decisions(spark, data_dir).select(
+        "decision_id", "decision_type", "product_id", "predicted_value", "actual_value", "accuracy_score", "measured_at"
     )
 
+
+def confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stated confidence against reached accuracy, per decision type and tenth of confidence.
+
+    Negative accuracy scores count as 0. A positive gap means that the agents were too sure.
+    """
+    band = F.least(F.floor(F.col("confidence_score") * 10), F.lit(9)) / 10
+    rows = _scored_decisions(spark, data_dir).filter("confidence_score is not null")
+    return (
+        rows.groupBy("decision_type", band.cast("decimal(2,1)").alias("band"))
+        .agg(
+            F.count("*").alias("decisions"),
+            F.avg(F.col("confidence_score").cast("double")).alias("mean_confidence"),
+            F.avg(F.greatest("accuracy_score", F.lit(0.0))).alias("mean_accuracy"),
+        )
+        .withColumn("gap", F.col("mean_confidence") - F.col("mean_accuracy"))
+    )
+
+
 PAYLOAD_SQL = """
-select *, json_valid(decision_data) and json_type(decision_data) = 'OBJECT' as parsed,
-       case when json_valid(decision_data) and json_type(decision_data) = 'OBJECT'
-            then trunc(try_cast(decision_data ->> 'quantity' as double))::bigint end as q,
-       case when json_valid(decision_data) and json_type(decision_data) = 'OBJECT'
-            then try_cast(decision_data ->> 'unit_price' as double) end as price,
-       case when json_valid(decision_data) and json_type(decision_data) = 'OBJECT'
-            then decision_data ->> 'product_id' end as pid,
-       case when json_valid(decision_data) and json_type(decision_data) = 'OBJECT'
-            then decision_data ->> 'supplier_id' end as sid,
-       case when json_valid(decision_data) and json_type(decision_data) = 'OBJECT'
-            then decision_data ->> 'source_warehouse_id' end as src,
-       case when json_valid(decision_data) and json_type(decision_data) = 'OBJECT'
-            then decision_data ->> 'destination_warehouse_id' end as dst
-from agent_decision
+with v as (select *, case when json_valid(decision_data) then decision_data end as valid from agent_decision),
+o as (select *, case when json_type(valid) = 'OBJECT' then valid end as js from v)
+select * exclude (valid, js), js is not null as parsed, trunc(try_cast(js ->> 'quantity' as double))::bigint as q,
+       try_cast(js ->> 'unit_price' as double) as price, js ->> 'product_id' as pid, js ->> 'supplier_id' as sid,
+       js ->> 'source_warehouse_id' as src, js ->> 'destination_warehouse_id' as dst
+from o
 """
 
 EXECUTE_APPROVED_SQL = f"""
@@ -315,32 +292,23 @@ DISTINCT_ENTITIES_SQL = """
 select timestamp::date as day, count(distinct entity_id) as entities from audit_log group by 1
 """
 
-DECISION_ACCURACY_SQL = """
-with d as (
-  select decision_id, decision_type, created_at::date as decided_on,
-         case when json_valid(decision_data) and json_type(decision_data) = 'OBJECT' then decision_data ->> 'product_id' end as pid,
-         case when json_valid(decision_data) and json_type(decision_data) = 'OBJECT'
-              then decision_data ->> 'destination_warehouse_id' end as site,
-         coalesce(case when json_valid(decision_data) and json_type(decision_data) = 'OBJECT'
-                       then trunc(try_cast(decision_data ->> 'quantity' as double))::bigint end, 0) as predicted
-  from agent_decision),
-k as (select *, case when decision_type = 'TRANSFER_INVENTORY' then 7 else 30 end as horizon_days
-      from d where pid is not null),
-h as (select distinct so_id, order_date, warehouse_id from sales_order_header where order_date is not null),
-l as (select distinct so_line_id, so_id, product_id, quantity from sales_order_line
-      where product_id is not null and quantity is not null),
-sold as (select l.product_id, h.order_date, h.warehouse_id, l.quantity from l join h using (so_id)),
-got as (
-  select k.decision_id, sum(sold.quantity) as actual
-  from k join sold on sold.product_id = k.pid
-   and sold.order_date > k.decided_on and sold.order_date <= k.decided_on + k.horizon_days
-   and (k.decision_type <> 'TRANSFER_INVENTORY'
-        or (sold.warehouse_id = k.site and sold.warehouse_id is not null and sold.warehouse_id <> ''))
-  group by k.decision_id)
-select k.decision_id, k.decision_type, k.pid as product_id, k.horizon_days, k.predicted::double as predicted_value,
-       coalesce(got.actual, 0)::double as actual_value,
-       case when k.predicted > 0 then 1 - abs(coalesce(got.actual, 0) - k.predicted) / k.predicted else 0 end as accuracy_score
-from k left join got using (decision_id)
+DECISION_ACCURACY_SQL = f"""
+with m as (select * from decision_outcome where actual_value is not null
+           qualify row_number() over (partition by decision_id order by measured_at desc, actual_value desc) = 1),
+d as (select decision_id, decision_type, coalesce(pid, 'N/A') as product_id, coalesce(q, 0)::double as predicted_value
+      from ({PAYLOAD_SQL}) where status in ('APPROVED', 'EXECUTED'))
+select d.*, m.actual_value::double as actual_value,
+       case when predicted_value > 0 then 1 - abs(m.actual_value::double - predicted_value) / predicted_value else 0 end as accuracy_score,
+       m.measured_at
+from d join m using (decision_id)
+"""
+
+CONFIDENCE_CALIBRATION_SQL = f"""
+select decision_type, (least(floor(confidence_score * 10), 9) / 10)::decimal(2,1) as band, count(*) as decisions,
+       avg(confidence_score::double) as mean_confidence, avg(greatest(accuracy_score, 0)) as mean_accuracy,
+       mean_confidence - mean_accuracy as gap
+from ({DECISION_ACCURACY_SQL}) join agent_decision using (decision_id, decision_type)
+where confidence_score is not null group by 1, 2
 """
 
 DECISION_PAYLOADS_SQL = """

@@ -23,9 +23,10 @@ def test_forecast_run_is_idempotent(spark, tiny, scratch_dir):
 
 def test_procurement_run_records(spark, tiny, scratch_dir):
     recs = purchasing.procurement_run(spark, tiny, scratch_dir, "2026-07-01")
-    n = recs.count()
+    assert recs.filter("on_hand >= reorder_point").count() == 0
+    n = recs.filter("route <> 'not_ordered'").count()
     pending = recs.filter("requires_approval").count()
-    assert n > 0
+    assert n > pending
     assert recs.filter((F.col("confidence") < 0) | (F.col("confidence") > 1) | (F.col("quantity") <= 0)).count() == 0
     decisions = spark.read.parquet(os.path.join(scratch_dir, "agent_decision"))
     assert decisions.count() == n

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from stockpulse.plans import forecasting, governance, insights, inventory, loading, purchasing, rebalancing
+from stockpulse.plans import forecasting, governance, insights, inventory, loading, purchasing, rebalancing, reviews
 from stockpulse.streaming import running_totals
 from stockpulse.sources.tables import TABLE_NAMES, table_path
 
@@ -31,6 +31,7 @@ CASES = [
     (governance.audit_events, governance.AUDIT_EXPORT_SQL),
     (rebalancing.transfer_recommendations, rebalancing.TRANSFER_RECOMMENDATIONS_SQL),
     (governance.decision_accuracy, governance.DECISION_ACCURACY_SQL),
+    (governance.confidence_calibration, governance.CONFIDENCE_CALIBRATION_SQL),
     (governance.decision_payloads, governance.DECISION_PAYLOADS_SQL),
     (governance.approx_distinct_entities, governance.DISTINCT_ENTITIES_SQL),
     (inventory.stock_status, inventory.STOCK_STATUS_SQL),
@@ -125,7 +126,7 @@ def folder(request, data_root):
 @pytest.fixture(scope="module")
 def duck(folder):
     con = duckdb.connect()
-    for name in TABLE_NAMES:
+    for name in (*TABLE_NAMES, "decision_outcome", "review_action"):
         con.execute(f"create view {name} as select * from read_parquet('{table_path(folder, name)}')")
     return con
 
@@ -140,6 +141,11 @@ def test_forecast_records_match_sql(spark, folder, duck, scratch_dir):
     _compare(got, duck.execute(forecasting.DAILY_FORECAST_RUN_SQL).fetchall())
 
 
+def test_carried_out_reviews_match_sql(spark, folder, duck, scratch_dir):
+    got = [tuple(r) for r in reviews.carry_out_reviews(spark, folder, scratch_dir).collect()]
+    _compare(got, duck.execute(reviews.CARRY_OUT_REVIEWS_SQL).fetchall())
+
+
 def test_ingest_counts_match_sql(spark, folder, duck, scratch_dir):
     from stockpulse.plans import loading
 
