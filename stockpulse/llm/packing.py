@@ -29,6 +29,8 @@ SHARD_DOCS, SHARD_TOKENS = 2048, 4_000_000
 QUERY_TERMS = 12
 K1, B = 1.2, 0.75
 _CACHED_WORDS = 800_000
+#: Text that is split into words at a time, on average.
+ENCODED_BYTES = 12_000_000
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
@@ -81,7 +83,7 @@ def encoder(path: str):
         # The line break behind each text stands for its end mark; no other is left.
         words = pc.split_pattern(pc.binary_join_element_wise(plain, "\n", " "), " ")
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         learn_all(distinct)
         ids = pa.array([known[w] for w in distinct], pa.large_binary()).take(coded.indices)
         ends = np.frombuffer(ids.buffers()[1], dtype=np.int64)[words.offsets.to_numpy()]
@@ -97,8 +99,9 @@ def token_ids(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = encoder(tokenizer_path)
         for batch in batches:
-            for first in range(0, batch.num_rows, 1000):
-                part = batch.slice(first, 1000)
+            rows = max(1, ENCODED_BYTES * batch.num_rows // max(1, batch.nbytes))
+            for first in range(0, batch.num_rows, rows):
+                part = batch.slice(first, rows)
                 yield pa.record_batch([part.column(0), ids(part.column(1))], names=["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids binary")
