@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import as_date, round2, stable_id
 from ..operators import accuracy as acc
 from ..operators import forecast as fc
-from ..sources.sinks import run_folder, write_and_reread
+from ..sources.sinks import earlier_runs, run_folder, write_and_reread
 from ..sources.tables import Tables, unique_products
 
 AS_OF = "2026-07-01"
@@ -123,13 +123,17 @@ def forecast_window(spark: SparkSession, data_dir: str, start=AS_OF, horizon: in
     ).orderBy("product_id", "forecast_date")
 
 
+def _backtest_sales(t: Tables, end: dt.date, horizon: int) -> DataFrame:
+    """Daily sales from 12 months before ``end``, the history of a back-test, to the last day that it forecasts."""
+    headers = t.sales_order_header.filter(F.col("order_date") >= F.add_months(F.lit(end), -12))
+    return fc.daily_sales(headers, t.sales_order_line, end + dt.timedelta(days=horizon), None)
+
+
 def backtest_points(spark: SparkSession, data_dir: str, backtest_date=BACKTEST_DATE, horizon: int = 30) -> DataFrame:
     """Forecast points made as of ``backtest_date`` matched to actual daily sales."""
     t = Tables(spark, data_dir)
-    # One pass over the sales lines: the daily totals of every date serve both as
-    # the actuals and, cut to the 12 months up to the back-test date, as history.
-    actual = fc.daily_sales(t.sales_order_header, t.sales_order_line, None, None)
     end = as_date(backtest_date)
+    actual = _backtest_sales(t, end, horizon)
     history = actual.filter(
         (F.col("order_date") <= F.lit(end)) & (F.col("order_date") >= F.add_months(F.lit(end), -12))
     )
@@ -163,10 +167,10 @@ def forecast_accuracy_run(
     out_dir = run_folder(spark, data_dir, out_dir)
     t = Tables(spark, data_dir)
     end = as_date(backtest_date)
-    # The daily totals of every date are stored once and serve both as actuals
-    # and, cut to the 12 months up to the back-test date, as history.
+    # The daily totals are stored once and serve both as actuals and, up to the
+    # back-test date, as history.
     actual = write_and_reread(
-        fc.daily_sales(t.sales_order_header, t.sales_order_line, None, None).withColumn("backtest_date", F.lit(end)),
+        _backtest_sales(t, end, horizon).withColumn("backtest_date", F.lit(end)),
         f"{out_dir}/actual_daily_sales",
         "backtest_date",
         end,
@@ -272,12 +276,14 @@ def _all_horizons(s: DataFrame, keys: tuple[str, ...]) -> DataFrame:
 
 
 def forecast_coverage(spark: SparkSession, data_dir: str, run_date=AS_OF, out_dir: str | None = None) -> DataFrame:
-    """Forecast records written on ``run_date``, counted per forecast date and horizon.
+    """Forecast records that ``daily_forecast_run`` stored on ``run_date``, counted per forecast date and horizon.
 
-    Runs the daily forecast for ``run_date`` first (a rerun replaces that day's
-    records), then counts what is stored for that day.
+    Nothing is forecast here, so a missing or partial run shows; without a run there are no rows.
     """
-    records = daily_forecast_run(spark, data_dir, out_dir, run_date)
+    path = f"{run_folder(spark, data_dir, out_dir)}/demand_forecast"
+    records = earlier_runs(spark, path, "run_date", as_date(run_date) + dt.timedelta(days=1))
+    if records is None:
+        records = spark.createDataFrame([], "forecast_date date, forecast_horizon_days int, run_date date")
     return fc.coverage_counts(records, run_date)
 
 

@@ -144,7 +144,8 @@ def execute_approved_run(spark: SparkSession, data_dir: str, out_dir: str | None
         .join(approved_ids, "decision_id", "left_semi")
         .select("decision_id", p["product_id"].alias("product_id"), p["supplier_id"].alias("supplier_id"),
                 p["quantity"].alias("quantity"), p["unit_price"].alias("unit_price"))
-        .filter((F.col("product_id") != "N/A") & (F.col("supplier_id") != "N/A") & (F.col("quantity") > 0) & (F.col("unit_price") > 0))
+        .filter((F.col("product_id") != "N/A") & (F.col("supplier_id") != "N/A") & (F.col("quantity") > 0))
+        .withColumn("unit_price", F.when(F.col("unit_price") > 0, F.col("unit_price")))  # a reviewer may accept an open price
     )
     headers, lines = rec.order_rows(buys, "approval_workflow", F.lit(None), dcol, ts)
     overwrite_partition(headers, f"{out_dir}/purchase_order_header/job=execution", "run_date", day)

@@ -66,8 +66,8 @@ def rebalance_run(spark: SparkSession, data_dir: str, out_dir: str | None = None
     Writes into the ``as_of`` partitions (a rerun replaces them): one
     TRANSFER_INVENTORY decision per transfer, a pending Inventory_Manager queue
     entry for those needing approval, one audit event per transfer, a status row
-    per transfer, and a new inventory snapshot with the auto-approved transfers
-    applied.  Returns the recommendations.
+    per transfer with a report of their counts, and a new inventory snapshot with
+    the auto-approved transfers applied.  Returns the recommendations.
     """
     out_dir = run_folder(spark, data_dir, out_dir)
     t = Tables(spark, data_dir)
@@ -122,6 +122,7 @@ def rebalance_run(spark: SparkSession, data_dir: str, out_dir: str | None = None
         F.when(F.col("requires_approval"), "pending").otherwise("executed").alias("status"), dcol.alias("run_date"),
     )
     overwrite_partition(status, f"{out_dir}/transfer_status", "run_date", day)
+    overwrite_partition(rebalance_report(spark, out_dir, day), f"{out_dir}/transfer_report", "run_date", day)
     return recs.select(*TRANSFER_COLUMNS)
 
 

@@ -2,10 +2,10 @@
 
 Both jobs read a table's files as a Structured Streaming source, drop repeated
 records by their ID in the state store (so a retried or re-delivered row counts
-once, however late it arrives), aggregate, and write the whole current result
-to a Parquet table on every micro-batch.  The checkpoint holds the offsets and
-the state, so a restarted query resumes without counting any row twice, and
-rewriting the full result per batch makes the sink idempotent.
+once, however late it arrives), aggregate, and write the totals that changed to
+a folder per micro-batch; readers take each key's newest total.  The checkpoint
+holds the offsets and the state, so a restarted query resumes without counting
+any row twice, and a batch that is repeated replaces its own folder.
 
 The de-duplication state grows with the number of distinct IDs; on a cluster,
 run these with the RocksDB state store provider
@@ -63,19 +63,26 @@ def hourly_action_counts(audit: DataFrame) -> DataFrame:
     )
 
 
-def _overwrite_sink(path: str):
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+def _changes_sink(path: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
     return write
 
 
+def newest_totals(spark: SparkSession, path: str, total: str) -> DataFrame:
+    """The current result under ``path``: per key, the ``total`` of the last batch that changed it."""
+    changes = spark.read.parquet(path)
+    keys = [c for c in changes.columns if c not in (total, "batch")]
+    return changes.groupBy(*keys).agg(F.max_by(total, "batch").alias(total))
+
+
 def start_totals(result: DataFrame, sink_path: str, checkpoint_dir: str, available_now: bool = True, name: str | None = None) -> StreamingQuery:
-    """Start writing a streaming aggregate's full current result to ``sink_path``."""
+    """Start writing the changed totals of a streaming aggregate to ``sink_path``; see :func:`newest_totals`."""
     writer = (
-        result.writeStream.outputMode("complete")
+        result.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_overwrite_sink(sink_path))
+        .foreachBatch(_changes_sink(sink_path))
     )
     if name:
         writer = writer.queryName(name)
@@ -92,7 +99,7 @@ def sales_stream_daily_demand(spark: SparkSession, data_dir: str, out_dir: str |
     sink = f"{out_dir}/daily_demand"
     q = start_totals(result, sink, f"{out_dir}/_checkpoints/daily_demand")
     q.awaitTermination()
-    return spark.read.parquet(sink)
+    return newest_totals(spark, sink, "units")
 
 
 def audit_stream_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
@@ -102,7 +109,7 @@ def audit_stream_counts(spark: SparkSession, data_dir: str, out_dir: str | None
     sink = f"{out_dir}/audit_hourly"
     q = start_totals(result, sink, f"{out_dir}/_checkpoints/audit_hourly")
     q.awaitTermination()
-    return spark.read.parquet(sink)
+    return newest_totals(spark, sink, "events")
 
 
 # DuckDB SQL (tables as views by name) stating the final result of each stream.

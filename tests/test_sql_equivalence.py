@@ -132,6 +132,8 @@ def duck(folder):
 
 
 def test_forecast_coverage_matches_sql(spark, folder, duck, scratch_dir):
+    assert forecasting.forecast_coverage(spark, folder, "2026-07-01", scratch_dir).count() == 0
+    forecasting.daily_forecast_run(spark, folder, scratch_dir, "2026-07-01")
     got = [tuple(r) for r in forecasting.forecast_coverage(spark, folder, "2026-07-01", scratch_dir).collect()]
     _compare(got, duck.execute(forecasting.FORECAST_COVERAGE_SQL).fetchall())
 
