@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpulse.llm.storage import table
 
-#: Known licences and licence notices: SPDX identifier (or a name where there is none) and text.
+#: Short licences and licence notices: SPDX identifier (or a name where there is none) and text. The long licences are the
+#: files of ``licence_texts``, named by their SPDX identifiers.
 KNOWN = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("MIT", "Released under the MIT License."),
@@ -54,16 +58,37 @@ THIS SOFTWARE.""",
     ),
 ]
 
+#: Headings that licences with a copyright line of their own are published under; many copies have none.
+HEADINGS = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The 2-Clause BSD License", 'BSD 2-Clause "Simplified" License'],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The 3-Clause BSD License", 'BSD 3-Clause "New" or "Revised" License'],
+}
+_COPYRIGHT = "Copyright (c) <year> <copyright holders>\n"
+#: What may follow this line is advice on how to apply the licence, which many copies leave out.
+_END = "END OF TERMS AND CONDITIONS"
+
+#: Places where a licence names its holder or numbers its clauses, in canonical text, and what stands for them.
+VARIED = [
+    (r"(neither the name of) .{1,200}? (nor the names of)", "$1 holder $2"),
+    (r"(software is provided by) .{1,200}? (as is)", "$1 holder $2"),
+    (r"(in no event shall) .{1,200}? (be liable)", "$1 holder $2"),
+    (r"\b[1-4] (redistributions of|redistributions in|neither the name)", "$1"),
+]
+
 #: Spellings that count as the same, in canonical (small-letter) text.
-EQUIVALENT = [("licence", "license"), ("licenced", "licensed"), ("sub license", "sublicense"), ("non infringement", "noninfringement"), ("merchantibility", "merchantability")]
+EQUIVALENT = [("https ", "http "), ("licence", "license"), ("licenced", "licensed"), ("sub license", "sublicense"), ("non infringement", "noninfringement"), ("merchantibility", "merchantability")]
 
 
 def canonical(text: Column) -> Column:
     """``text`` in small letters without punctuation, copyright lines and blank lines; lines stay apart."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n]*(copyright|\(c\)|©)[^\n]*(\d{4}|<year>)[^\n]*$", "")
+    text = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n]*(copyright|\(c\)|©)[^\n]*(\d{4}|<year>|\(c\)|©)[^\n]*$", "")
     text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
     for other, usual in EQUIVALENT:
         text = F.replace(text, F.lit(other), F.lit(usual))
+    for varied, usual in VARIED:
+        text = F.regexp_replace(text, "(?s)" + varied.replace(" ", r"\s+"), usual)
     return F.trim(F.regexp_replace(text, r"\s*\n\s*", "\n"), F.lit(" \n"))
 
 
@@ -71,9 +96,28 @@ def _digest(text: Column) -> Column:
     return F.sha2(F.replace(text, F.lit("\n"), F.lit(" ")), 256)
 
 
-def known_digests(spark: SparkSession, known: list[tuple[str, str]] = KNOWN) -> DataFrame:
-    """(licence, digest) of the known texts."""
-    texts = spark.createDataFrame(known, "licence string, text string")
+def licence_texts() -> list[tuple[str, str]]:
+    """(licence, text) of ``KNOWN`` and of the files of ``licence_texts``."""
+    files = sorted(resources.files("stockpulse.llm").joinpath("licence_texts").iterdir(), key=lambda f: f.name)
+    return [*KNOWN, *((f.name.removesuffix(".txt"), f.read_text(encoding="utf-8")) for f in files if f.name.endswith(".txt"))]
+
+
+def _forms(licence: str, text: str) -> Iterator[str]:
+    """``text`` as it is published: with and without its heading, its reservation of rights and the advice at its end."""
+    yield text
+    terms, end, _ = text.partition(_END)
+    if end:
+        yield from (terms, terms + end)
+    _, line, body = text.partition(_COPYRIGHT)
+    if line:
+        for heading in ("", *HEADINGS.get(licence, [])):
+            yield from (f"{heading}\n{body}", f"{heading}\nAll rights reserved.\n{body}")
+
+
+def known_digests(spark: SparkSession, known: list[tuple[str, str]] | None = None) -> DataFrame:
+    """(licence, digest) of the ``known`` texts (licence, text), by default those of :func:`licence_texts`."""
+    forms = [(licence, form) for licence, text in (licence_texts() if known is None else known) for form in _forms(licence, text)]
+    texts = spark.createDataFrame(forms, "licence string, text string")
     return texts.select("licence", _digest(canonical(F.col("text"))).alias("digest")).distinct()
 
 
