@@ -1,12 +1,15 @@
-"""Benchmark decontamination by templates: questions are found again even with other numbers, names and units.
+"""Benchmark decontamination: questions are found word for word, and by templates even with other numbers, names and units.
 
-Numbers, units and names become typed placeholders. Windows of template words are hash-joined between benchmark and
-documents, and the windows of one occurrence must fill each placeholder of the item with one and the same value.
+In a template numbers, units and names become typed placeholders. Windows of words and of template words are hash-joined
+between benchmark and documents, and the windows of one occurrence must fill each placeholder of the item with one and the
+same value.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 from stockpulse.llm.storage import table
 from stockpulse.llm.words import ngrams, text_blocks, words
 
-#: Template words per window, and how many of them must be plain words.
+#: Words per window, and how many of them must be plain words where others are placeholders.
 WINDOW = 8
 LEAST_PLAIN = 4
 #: An occurrence counts if it shows this share of an item's windows.
@@ -29,7 +32,9 @@ liters metre metres meter meters gram grams kilogram kilograms ton tons second s
 week weeks month months year years dollar dollars euro euros cent cents pound pounds degree degrees mph kmh"""
 
 NUMBER, NAME, UNIT = (np.uint64(k) for k in (0x517CC1B727220A95, 0x2545F4914F6CDD1D, 0x5851F42D4C957F2D))
-WINDOWS = "id long, at int, window long, slots array<long>"
+#: ``form`` tells whether a window is of literal words (0) or of template words (1).
+WINDOWS = "id long, form int, size int, at int, window long, slots array<long>"
+_FORM = np.array([0, 0x6A09E667F3BCC908], dtype=np.uint64)
 
 
 def _word_hashes(text: str) -> np.ndarray:
@@ -37,11 +42,20 @@ def _word_hashes(text: str) -> np.ndarray:
     return words(data, np.array([0, len(data)])).hashes
 
 
-def template_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(template hash, row, is placeholder, value hash) of each template word; the parts of 1,250.75 are one number."""
+@dataclass
+class Template:
+    """Literal hash and row of each word, and its hash in the template and whether it is a placeholder."""
+
+    values: np.ndarray
+    rows: np.ndarray
+    forms: list[tuple[np.ndarray, np.ndarray]]
+
+
+def template_words(data: np.ndarray, offsets: np.ndarray) -> Template:
+    """The words of a block of texts; the parts of 1,250.75 are one number."""
     found = words(data, offsets)
     if not len(found.hashes):
-        return found.hashes, found.rows, np.zeros(0, dtype=bool), found.hashes
+        return Template(found.hashes, found.rows, [])
     digits = np.concatenate(([0], np.cumsum((data >= 48) & (data < 58))))
     number = digits[found.ends] - digits[found.starts] == found.ends - found.starts
     gap = data[np.maximum(found.starts - 1, 0)]
@@ -53,18 +67,21 @@ def template_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     name = (first >= 65) & (first < 91) & (second >= 97) & (second < 123) & (found.ends - found.starts > 1) & after
     unit = np.concatenate(([False], number[:-1])) & np.isin(found.hashes, _UNIT_HASHES) & after
     kept = np.flatnonzero(~joined)
-    values = np.add.reduceat(found.hashes, kept)
-    template = np.where(number, NUMBER, np.where(unit, UNIT, np.where(name, NAME, found.hashes)))[kept]
-    return template, found.rows[kept], (number | name | unit)[kept], values
+    part = np.arange(len(joined)) - kept[np.cumsum(~joined) - 1]
+    values = np.add.reduceat(found.hashes * (2 * part + 1).astype(np.uint64), kept)
+    template = np.where(number, NUMBER, np.where(unit, UNIT, np.where(name, NAME, found.hashes)))
+    forms = [(template[kept], (number | name | unit)[kept])]
+    return Template(values, found.rows[kept], forms)
 
 
 _UNIT_HASHES = _word_hashes(UNITS)
 
 
-def template_windows(texts: DataFrame, bits: bytes | None = None) -> DataFrame:
-    """Windows of ``texts`` (id, text): place, hash and values of the placeholders; only those in ``bits`` if given.
+def template_windows(texts: DataFrame, bits: bytes | None = None, sizes: Sequence[int] = ()) -> DataFrame:
+    """Windows of ``texts`` (id, text): form, words, place, hash and values of the placeholders.
 
-    A text of fewer than ``WINDOW`` words has one window of all its words.
+    A text of fewer than ``WINDOW`` words has one window of all its words. With ``bits``, only windows in that filter are
+    returned, and all windows of the smaller ``sizes`` are looked for as well.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,31 +89,40 @@ def template_windows(texts: DataFrame, bits: bytes | None = None) -> DataFrame:
         for batch in batches:
             ids = batch.column(0)
             for row, data, offsets in text_blocks(batch.column(1)):
-                template, rows, slot, values = template_words(data, offsets)
+                found = template_words(data, offsets)
+                rows, literal = found.rows, (found.values, np.zeros(len(found.rows), dtype=bool))
                 if not len(rows):
                     continue
-                windows, owner = ngrams(template, rows, WINDOW)
-                at = np.arange(len(owner)) - np.searchsorted(owner, owner)
-                start = np.searchsorted(rows, owner) + at
-                filled = np.concatenate(([0], np.cumsum(slot)))
-                end = np.minimum(start + WINDOW, np.searchsorted(rows, owner, "right"))
-                keep = (end - start) - (filled[end] - filled[start]) >= np.minimum(LEAST_PLAIN, end - start)
-                if wanted is not None:
-                    place = (windows >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-                    keep &= (wanted[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
-                keep = np.flatnonzero(keep)
-                held = np.concatenate(([0], np.cumsum(filled[end[keep]] - filled[start[keep]])))
-                inside = values[slot].view(np.int64)
-                parts = [inside[filled[a] : filled[b]] for a, b in zip(start[keep], end[keep], strict=True)]
-                yield pa.record_batch(
-                    [
-                        ids.take(pa.array(row + owner[keep])),
-                        pa.array(at[keep], pa.int32()),
-                        pa.array(windows[keep].view(np.int64)),
-                        pa.ListArray.from_arrays(pa.array(held, pa.int32()), pa.array(np.concatenate([*parts, inside[:0]]))),
-                    ],
-                    names=["id", "at", "window", "slots"],
-                )
+                for (form, (template, slot)), most in product(enumerate([literal, *found.forms]), [WINDOW, *sizes]):
+                    windows, owner = ngrams(template, rows, most)
+                    windows = windows ^ _FORM[form]
+                    at = np.arange(len(owner)) - np.searchsorted(owner, owner)
+                    start = np.searchsorted(rows, owner) + at
+                    end = np.minimum(start + most, np.searchsorted(rows, owner, "right"))
+                    keep = np.ones(len(owner), dtype=bool) if most == WINDOW else end - start == most
+                    filled = np.concatenate(([0], np.cumsum(slot)))
+                    if form:
+                        keep &= (end - start) - (filled[end] - filled[start]) >= np.minimum(LEAST_PLAIN, end - start)
+                    if wanted is not None:
+                        place = (windows >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+                        keep &= (wanted[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
+                    keep = np.flatnonzero(keep)
+                    if not len(keep):
+                        continue
+                    held = np.concatenate(([0], np.cumsum(filled[end[keep]] - filled[start[keep]])))
+                    inside = found.values[slot].view(np.int64)
+                    parts = [inside[filled[a] : filled[b]] for a, b in zip(start[keep], end[keep], strict=True)]
+                    yield pa.record_batch(
+                        [
+                            ids.take(pa.array(row + owner[keep])),
+                            pa.array(np.full(len(keep), form), pa.int32()),
+                            pa.array((end - start)[keep], pa.int32()),
+                            pa.array(at[keep], pa.int32()),
+                            pa.array(windows[keep].view(np.int64)),
+                            pa.ListArray.from_arrays(pa.array(held, pa.int32()), pa.array(np.concatenate([*parts, inside[:0]]))),
+                        ],
+                        names=["id", "form", "size", "at", "window", "slots"],
+                    )
 
     return texts.mapInArrow(find, WINDOWS)
 
@@ -115,19 +141,21 @@ def _filter_bits(windows: DataFrame) -> bytes:
 def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFrame:
     """(doc_id, item_id, share) for each document of ``docs`` (doc_id, text) that holds an item of ``benchmark``.
 
-    ``benchmark`` has item_id and text. ``share`` is the part of the item's windows found in one occurrence. An item of
-    fewer than ``WINDOW`` words is found only where a whole text equals its template. Items without words, null texts and
-    null ids give no rows; repeated rows and equal ids count once.
+    ``benchmark`` has item_id and text. ``share`` is the part of the item's windows found in one occurrence, word for
+    word or by its template, whichever is more. An item of fewer than ``WINDOW`` words is one window, which may
+    stand anywhere in a document. Where fewer than ``LEAST_PLAIN`` plain words surround the placeholders, only literal
+    words count. Items without words, null texts and null ids give no rows; repeated rows and equal ids count once.
     """
     items = template_windows(benchmark.where("item_id is not null").select(F.col("item_id").cast("long").alias("id"), "text").distinct())
-    items = items.groupBy("id", "at", "window").agg(F.min("slots").alias("slots"))
-    sizes = items.groupBy("id").agg(F.count_distinct("at").alias("windows"))
+    items = items.groupBy("id", "form", "size", "at", "window").agg(F.min("slots").alias("slots"))
+    sizes = items.groupBy("id", "form").agg(F.count_distinct("at").alias("windows"))
+    short = sorted(r["size"] for r in items.where(F.col("size") < WINDOW).select("size").distinct().collect())
     named = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("id"), "text")
-    seen = template_windows(named, _filter_bits(items))
+    seen = template_windows(named, _filter_bits(items), short)
     hits = seen.select(F.col("id").alias("doc_id"), F.col("at").alias("doc_at"), "window", F.col("slots").alias("doc_slots")).join(
-        items.withColumnRenamed("id", "item_id"), "window"
+        items.drop("size").withColumnRenamed("id", "item_id"), "window"
     )
-    occurrence = ["doc_id", "item_id", "shift"]
+    occurrence = ["doc_id", "item_id", "form", "shift"]
     hits = hits.withColumn("shift", F.col("doc_at") - F.col("at"))
     pairs = F.explode_outer(F.arrays_zip(F.col("slots").alias("want"), F.col("doc_slots").alias("got")))
     filled = hits.select(*occurrence, "at", pairs.alias("pair"))
@@ -136,7 +164,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) ->
         F.count_distinct("pair.want").alias("wanted"),
         F.count_distinct("pair.want", "pair.got").alias("fillings"),
     )
-    whole = whole.where("fillings = wanted").join(sizes.withColumnRenamed("id", "item_id"), "item_id")
+    whole = whole.where("fillings = wanted").join(sizes.withColumnRenamed("id", "item_id"), ["item_id", "form"])
     whole = whole.withColumn("share", F.col("found") / F.col("windows")).where(F.col("share") >= share)
     return whole.groupBy("doc_id", "item_id").agg(F.max("share").alias("share"))
 

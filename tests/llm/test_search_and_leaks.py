@@ -51,3 +51,16 @@ def test_questions_with_other_values_are_found(spark, odd_docs, no_docs):
     assert decontaminate.contaminated(docs, benchmark.where("false")).count() == 0
     assert decontaminate.without_contaminated(odd_docs, benchmark).count() == odd_docs.count()
     assert decontaminate.contaminated(no_docs, benchmark).count() == 0
+
+
+def leaks(spark, items, texts):
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {(r.doc_id, r.item_id) for r in decontaminate.contaminated(docs, benchmark).collect()}
+
+
+def test_short_items_and_items_of_numbers_are_found(spark):
+    items = ["What is the capital of France?", "What is 15 * 23 + 48?", "Add 1.5 kg, 20 g, 7 mg, 12 kg, 9 g and 31 mg."]
+    texts = [f"{prose(k, 50)} {item} {prose(k + 10, 50)}" for k, item in enumerate(items)]
+    others = ["Madrid is the capital of Spain, as we know.", "So what is 16 * 23 + 48?", "Add 5.1 kg, 20 g, 8 mg, 13 kg, 9 g and 30 mg."]
+    assert leaks(spark, items, texts + others) == {(0, 0), (1, 1), (2, 2)}
