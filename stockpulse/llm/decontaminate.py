@@ -31,10 +31,30 @@ UNITS = """% percent cm mm m km kg g mg lb lbs oz l ml inch inches foot feet ft
 liters metre metres meter meters gram grams kilogram kilograms ton tons second seconds minute minutes hour hours day days
 week weeks month months year years dollar dollars euro euros cent cents pound pounds degree degrees mph kmh"""
 
+#: Words that often start a sentence and are no names, in English, German, French and Spanish.
+OPENERS = """a about after all also although an and any are as assume at because before both but by calculate can choose compute
+consider could determine did do does during each estimate evaluate every explain express few find first for from give given
+had has have he her here his how i if in into is it its let list many more most my name no not now of on once one only or our
+please prove she should show simplify since so solve some state suppose that the their then there these they this those
+though through to under until was we were what when where whether which while who whom whose why will with would write yes
+yet you your
+aber als alle am an auf aus bei berechne bestimme da das dass dem den der des die dies diese dieser dieses doch du durch ein
+eine einem einen einer er es finde für hat ich ihr im in ist jede jeder jedes kann man mit nach nenne nicht nun nur ob oder
+seit sie sind so und unter viele vom von vor wann warum was welche welcher welches wenn wer wie wieviel wir wird wo zu zum zur
+au aux avec calculez ce ces cette chaque combien comme comment dans de des donc du elle elles en est et il ils je la le les
+leur lorsque mais nous on où par pendant plusieurs pour pourquoi quand que quel quelle quelles quels qui sans selon si son
+sur trouvez tu un une vous
+al antes aunque cada calcula como con cuando cuál cuáles cuándo cuánto cuánta cuántos cuántas cómo de del desde después donde
+dónde el ella ellos en encuentra entre es esta este esto hay la las los más no nosotros para pero por porque qué quién quiénes
+se según si sin sobre su sus también tras un una uno y ya yo"""
+
 NUMBER, NAME, UNIT = (np.uint64(k) for k in (0x517CC1B727220A95, 0x2545F4914F6CDD1D, 0x5851F42D4C957F2D))
-#: ``form`` tells whether a window is of literal words (0) or of template words (1).
+#: ``form`` tells whether a window is of literal words (0), of a template with the names inside sentences (1), or of one with
+#: those that start a sentence as well (2).
 WINDOWS = "id long, form int, size int, at int, window long, slots array<long>"
-_FORM = np.array([0, 0x6A09E667F3BCC908], dtype=np.uint64)
+_FORM = np.array([0, 0x6A09E667F3BCC908, 0x3C6EF372FE94F82B], dtype=np.uint64)
+
+_UPPER, _LOWER = (np.array([test(chr(k)) for k in range(1 << 16)]) for test in (str.isupper, str.islower))
 
 
 def _word_hashes(text: str) -> np.ndarray:
@@ -42,9 +62,18 @@ def _word_hashes(text: str) -> np.ndarray:
     return words(data, np.array([0, len(data)])).hashes
 
 
+def _letters(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(code point, bytes) of the UTF-8 letter at each place; 0 for those of four bytes, which know no capitals."""
+    padded = np.append(data, [0, 0, 0]).astype(np.int32)
+    at = np.minimum(at, len(data))
+    one, two, three = padded[at], padded[at + 1] & 63, padded[at + 2] & 63
+    size = 1 + (one >= 0xC0) + (one >= 0xE0) + (one >= 0xF0)
+    return np.select([size == 1, size == 2, size == 3], [one, (one & 31) << 6 | two, (one & 15) << 12 | two << 6 | three], 0), size
+
+
 @dataclass
 class Template:
-    """Literal hash and row of each word, and its hash in the template and whether it is a placeholder."""
+    """Literal hash and row of each word, and for both templates its hash there and whether it is a placeholder."""
 
     values: np.ndarray
     rows: np.ndarray
@@ -63,18 +92,23 @@ def template_words(data: np.ndarray, offsets: np.ndarray) -> Template:
     joined &= np.isin(gap, (44, 46)) & np.concatenate(([False], found.rows[1:] == found.rows[:-1]))
     stops = np.concatenate(([0], np.cumsum(np.isin(data, (10, 33, 46, 58, 63)))))
     after = np.concatenate(([False], (stops[found.starts[1:]] == stops[found.ends[:-1]]) & (found.rows[1:] == found.rows[:-1])))
-    first, second = data[found.starts], data[np.minimum(found.starts + 1, len(data) - 1)]
-    name = (first >= 65) & (first < 91) & (second >= 97) & (second < 123) & (found.ends - found.starts > 1) & after
+    first, size = _letters(data, found.starts)
+    second, _ = _letters(data, found.starts + size)
+    name = _UPPER[first] & _LOWER[second] & (found.ends - found.starts > size)
     unit = np.concatenate(([False], number[:-1])) & np.isin(found.hashes, _UNIT_HASHES) & after
     kept = np.flatnonzero(~joined)
     part = np.arange(len(joined)) - kept[np.cumsum(~joined) - 1]
     values = np.add.reduceat(found.hashes * (2 * part + 1).astype(np.uint64), kept)
-    template = np.where(number, NUMBER, np.where(unit, UNIT, np.where(name, NAME, found.hashes)))
-    forms = [(template[kept], (number | name | unit)[kept])]
+    opens = name & ~after
+    opens[opens] = ~np.isin(found.hashes[opens], _OPENER_HASHES)
+    forms = []
+    for names in (name & after, name & after | opens):
+        template = np.where(number, NUMBER, np.where(unit, UNIT, np.where(names, NAME, found.hashes)))
+        forms.append((template[kept], (number | names | unit)[kept]))
     return Template(values, found.rows[kept], forms)
 
 
-_UNIT_HASHES = _word_hashes(UNITS)
+_UNIT_HASHES, _OPENER_HASHES = _word_hashes(UNITS), _word_hashes(OPENERS)
 
 
 def template_windows(texts: DataFrame, bits: bytes | None = None, sizes: Sequence[int] = ()) -> DataFrame:
@@ -142,7 +176,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) ->
     """(doc_id, item_id, share) for each document of ``docs`` (doc_id, text) that holds an item of ``benchmark``.
 
     ``benchmark`` has item_id and text. ``share`` is the part of the item's windows found in one occurrence, word for
-    word or by its template, whichever is more. An item of fewer than ``WINDOW`` words is one window, which may
+    word or by one of its templates, whichever is more. An item of fewer than ``WINDOW`` words is one window, which may
     stand anywhere in a document. Where fewer than ``LEAST_PLAIN`` plain words surround the placeholders, only literal
     words count. Items without words, null texts and null ids give no rows; repeated rows and equal ids count once.
     """

@@ -64,3 +64,12 @@ def test_short_items_and_items_of_numbers_are_found(spark):
     texts = [f"{prose(k, 50)} {item} {prose(k + 10, 50)}" for k, item in enumerate(items)]
     others = ["Madrid is the capital of Spain, as we know.", "So what is 16 * 23 + 48?", "Add 5.1 kg, 20 g, 8 mg, 13 kg, 9 g and 30 mg."]
     assert leaks(spark, items, texts + others) == {(0, 0), (1, 1), (2, 2)}
+
+
+def test_names_at_sentence_starts_and_beyond_ascii(spark):
+    question = "{a} has 5 apples. {b} has 3 apples. How many apples do they have?"
+    inside = "Yesterday the baker {a} sold seven loaves of bread to {b} and then {a} went home to sleep."
+    items = [question.format(a="Tom", b="Anna"), inside.format(a="Peter", b="Maria")]
+    names = [("Jürgen", "Élodie"), ("Łukasz", "Sébastien"), ("Eva", "Eva")]
+    texts = [f"{prose(k, 50)} {q.format(a=a, b=b)}" for k, (a, b) in enumerate(names) for q in (question, inside)]
+    assert {(0, 0), (1, 1), (2, 0), (3, 1)} <= leaks(spark, items, texts)
