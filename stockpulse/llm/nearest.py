@@ -60,17 +60,30 @@ def _in_cells(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
     return rows.mapInArrow(place, "vec_id long, v binary, cell int, apart double, norm double")
 
 
-def _needed(cells: list, queries: dict[int, dict], pivots: np.ndarray, k: int) -> list[tuple[int, int, int]]:
+def _groups(queries: dict[int, int]) -> dict[int, tuple[int, int]]:
+    """First group and number of groups of each cell, from its number of queries.
+
+    Small cells share a group; a cell of more than ``GROUP_QUERIES`` queries is dealt over several of its own.
+    """
+    groups, number, held = {}, 0, 0
+    for cell, n in sorted(queries.items()):
+        if held and held + n > GROUP_QUERIES:
+            number, held = number + 1, 0
+        parts = -(-n // GROUP_QUERIES)
+        groups[cell] = (number, parts)
+        held += n
+        if parts > 1:
+            number, held = number + parts, 0
+    return groups
+
+
+def _needed(cells: list, queries: dict[int, dict], groups: dict[int, tuple[int, int]], pivots: np.ndarray, k: int) -> list[tuple[int, int, int]]:
     """(group, cell, pieces) for every group of query cells and every data cell that may hold one of its k best.
 
     Uses 2 <q, x> = |q|² + |x|² - |q - x|²: the distance of q and x lies between |p - p'| - r - r' and |p - p'| + r + d.
     """
-    order, group, held = sorted(queries), {}, 0
-    for cell in order:
-        group[cell] = held // GROUP_QUERIES
-        held += queries[cell]["n"]
     needs = set()
-    for i in order:
+    for i, (first, parts) in groups.items():
         radius, low, high = (queries[i][x] for x in ("radius", "low", "high"))
         floors = []
         for c in cells:
@@ -82,8 +95,8 @@ def _needed(cells: list, queries: dict[int, dict], pivots: np.ndarray, k: int) -
             between = max(0.0, np.linalg.norm(pivots[i] - pivots[c.cell]) - radius - c.radius)
             bound = min(high * c.high, (high**2 + c.high**2 - between**2) / 2)
             if bound >= least - 1e-6 * (1 + abs(least)):
-                needs.add((group[i], c.cell, -(-c.n // PIECE_ROWS)))
-    return sorted(needs), group
+                needs.update((first + part, c.cell, -(-c.n // PIECE_ROWS)) for part in range(parts))
+    return sorted(needs)
 
 
 def _best(queries: pd.DataFrame, data: pd.DataFrame, k: int) -> Iterator[pd.DataFrame]:
@@ -122,13 +135,15 @@ def top_inner_products(vectors: DataFrame, is_query: F.Column, k: int = TOP) ->
     nearest = F.slice(F.sort_array(F.collect_list(F.when(F.col("place") <= k + 1, F.col("apart")))), 1, k + 1)
     cells = near.groupBy("cell").agg(*summary, nearest.alias("nearest")).collect()
     queries = {r.cell: r.asDict() for r in placed.where("is_query").groupBy("cell").agg(*summary).collect()}
-    needs, group = _needed(cells, queries, pivots, k)
+    groups = _groups({cell: q["n"] for cell, q in queries.items()})
+    needs = _needed(cells, queries, groups, pivots, k)
     spark = vectors.sparkSession
     need = spark.createDataFrame(needs, "team int, cell int, pieces int")
-    teams = spark.createDataFrame(sorted(group.items()), "cell int, team int")
+    teams = spark.createDataFrame([(cell, *group) for cell, group in groups.items()], "cell int, first int, parts int")
+    team = (F.col("first") + F.pmod(F.xxhash64("vec_id"), F.col("parts"))).cast("int").alias("team")
     piece = F.pmod(F.xxhash64("vec_id"), F.col("pieces")).cast("int")
     data = placed.join(need, "cell").select("team", "cell", piece.alias("piece"), "vec_id", "v", "norm")
-    asked = placed.where("is_query").join(teams, "cell").select("team", "vec_id", "v", "norm")
+    asked = placed.where("is_query").join(teams, "cell").select(team, "vec_id", "v", "norm")
     asked = asked.join(need.select("team", "cell", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece")), "team")
     asked = asked.toDF("q_team", "q_id", "q", "q_norm", "q_cell", "q_piece")
 

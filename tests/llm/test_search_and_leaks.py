@@ -24,6 +24,20 @@ def test_search_equals_brute_force(spark):
     assert set(got) == set(range(0, 600, 20))
 
 
+def test_queries_of_a_large_cell_are_dealt_over_groups(spark, monkeypatch):
+    assert nearest._groups({0: 4000, 1: 90, 2: 30_000, 3: 5, 4: 6}) == {0: (0, 1), 1: (0, 1), 2: (1, 8), 3: (9, 1), 4: (9, 1)}
+    rng = np.random.default_rng(5)
+    whole = rng.integers(-9, 9, (300, 4)) * (np.arange(300) % 3 > 0)[:, None]  # a third of the vectors are one and the same
+    rows = spark.createDataFrame([(i, (v / 64).tolist()) for i, v in enumerate(whole)], "vec_id long, embedding array<double>")
+    monkeypatch.setattr(nearest, "GROUP_QUERIES", 10)
+    got = {}
+    for r in nearest.top_inner_products(rows, F.col("vec_id") % 2 == 0, 3).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    for q in range(0, 300, 2):
+        scores = whole @ whole[q]
+        assert got[q] == sorted(set(range(300)) - {q}, key=lambda i: (-scores[i], i))[:3]
+
+
 def test_search_with_few_rows(spark):
     rows = spark.createDataFrame([(0, [1.0]), (1, [2.0]), (1, [2.0])], "vec_id long, embedding array<double>")
     found = nearest.top_inner_products(rows, F.col("vec_id") == 0, 5)
