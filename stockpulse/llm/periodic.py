@@ -18,7 +18,7 @@ from stockpulse.llm.recompression import common_length, grammar
 #: Least length of a run in words and in periods.
 LEAST_WORDS, LEAST_PERIODS = 6, 4
 #: Words that share a grammar and places that are compared at a time. A longer text has a grammar to itself.
-CHUNK_WORDS, CHUNK_PLACES = 1 << 19, 1 << 21
+CHUNK_WORDS, CHUNK_PLACES = 1 << 16, 1 << 21
 
 #: (start, length, period) in words.
 Run = tuple[int, int, int]

@@ -52,10 +52,13 @@ def _grouped(symbols: np.ndarray, begins: np.ndarray, blocks: bool) -> tuple[Lev
 
 
 def grammar(symbols: np.ndarray) -> list[Level]:
-    """The levels of ``symbols`` (whole numbers from 0, fewer than 2**31) until one symbol is left."""
+    """The levels of ``symbols`` (whole numbers from 0, fewer than 2**31) until no symbol is left twice.
+
+    The last level tells all places apart, so nothing climbs beyond it.
+    """
     levels, turn = [], 0
     symbols = symbols.astype(np.int64)
-    while len(symbols) > 1:
+    while symbols.max() + 1 < len(symbols) or not levels:
         new = np.append(True, symbols[1:] != symbols[:-1])
         if not new.all():
             level, symbols = _grouped(symbols, new, True)
@@ -90,6 +93,8 @@ def common_length(levels: list[Level], i: np.ndarray, j: np.ndarray) -> np.ndarr
         ended = level.inside(i, j)  # one block is longer than the other
         apart[-1].append((query[ended], i[ended], j[ended]))
         query, i, j = query[~ended], level.phrase[i[~ended]], level.phrase[j[~ended]]
+    else:
+        apart.append([(query, i, j)])
     for depth in range(len(apart) - 1, -1, -1):
         query, i, j = (np.concatenate(part) for part in zip(*apart[depth]))
         if depth:
