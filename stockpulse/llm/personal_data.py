@@ -21,7 +21,7 @@ PATTERNS = {
     CARD: r"[0-9](?:[\x20-]?[0-9])++",
     PHONE: r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: What a text must hold for a pattern to be tried at all.
+#: What a text must hold for a pattern to be tried. Without a digit or an @ there is nothing to find.
 NEEDED = {EMAIL: "@", PHONE: "+"}
 #: Anything that may identify someone: a number with its separators, or a word of up to 64 signs with a digit or an @.
 IDENTIFIER = (
@@ -82,14 +82,16 @@ def identifiers(docs: DataFrame) -> DataFrame:
     sure to be of. The texts are read once, and only what was found in them is shuffled.
     """
     patterns = {**PATTERNS, ANY: IDENTIFIER}
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("row", F.xxhash64("text"))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumns(
+        {"row": F.xxhash64("text"), "tried": F.col("text").rlike("[0-9@]")}
+    )
     for kind, pattern in patterns.items():
         found = F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
-        tried = F.when(F.contains("text", F.lit(NEEDED[kind])), found) if kind in NEEDED else found
-        texts = texts.withColumn(f"found_{kind}", F.coalesce(tried, F.array().cast("array<string>")))
+        tried = F.col("tried") & F.contains("text", F.lit(NEEDED.get(kind, "")))
+        texts = texts.withColumn(f"found_{kind}", F.when(tried, found).otherwise(F.array().cast("array<string>")))
     for kind, pattern in patterns.items():
-        between = F.when(F.size(f"found_{kind}") > 0, F.split("text", pattern, -1))
-        texts = texts.withColumn(f"between_{kind}", F.coalesce(between, F.array().cast("array<string>")))
+        between = F.when(F.size(f"found_{kind}") > 0, F.split("text", pattern, -1)).otherwise(F.array().cast("array<string>"))
+        texts = texts.withColumn(f"between_{kind}", between)
 
     def match(kind: str, n: Column, value: Column, before: Column) -> Column:
         near = F.right(before, F.lit(CONTEXT_SIGNS)) if kind == ANY else F.lit("")
