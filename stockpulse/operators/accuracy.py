@@ -14,7 +14,8 @@ MAPE_TARGET = 15.0
 def matched_points(forecast: DataFrame, actual_daily: DataFrame, keys: tuple[str, ...] = ("product_id",)) -> DataFrame:
     """Forecast points with the actual units of their key and date.
 
-    Points without an actual, or with an actual of 0, are not scored.
+    Points without an actual, or with an actual of 0, are not scored. On a day with more returns than sales the actual,
+    and so ``pct_error``, is negative.
     """
     act = actual_daily.select(*keys, F.col("order_date").alias("forecast_date"), F.col("units").alias("actual"))
     return (
@@ -44,7 +45,7 @@ def _ordered_mean(arr: Column, field) -> Column:
 
 
 def accuracy_metrics(points: DataFrame, keys: tuple[str, ...] = ("product_id",)) -> DataFrame:
-    """MAPE, MAE, RMSE and bias per key (2 places), point count, grade and bias label.
+    """MAPE (of the sizes of the errors), MAE, RMSE and bias per key (2 places), point count, grade and bias label.
 
     A key's matched points are at most one per forecast day, so they are
     gathered in date order and summed in that order: the result does not depend
@@ -54,7 +55,7 @@ def accuracy_metrics(points: DataFrame, keys: tuple[str, ...] = ("product_id",))
     arr = F.col("pts")
     agg = points.groupBy(*keys).agg(pts).select(
         *keys,
-        _ordered_mean(arr, lambda p: p["pct_error"]).alias("mape"),
+        _ordered_mean(arr, lambda p: F.abs(p["pct_error"])).alias("mape"),
         _ordered_mean(arr, lambda p: F.abs(p["error"])).alias("mae"),
         F.sqrt(_ordered_mean(arr, lambda p: p["error"] * p["error"])).alias("rmse"),
         _ordered_mean(arr, lambda p: p["error"]).alias("bias"),

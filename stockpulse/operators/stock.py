@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import as_date, safe_ratio
@@ -173,3 +173,18 @@ def stock_matrix_wide(status: DataFrame, sites: list[str] | None = None) -> Data
     grouped = status.groupBy("category")
     pivoted = grouped.pivot("warehouse_name", sites) if sites is not None else grouped.pivot("warehouse_name")
     return pivoted.agg(F.sum("quantity_on_hand").cast("bigint"))
+
+
+def stock_in_force(history: DataFrame, days: list[dt.date]) -> DataFrame:
+    """Units per stock row on each of ``days``, by its newest snapshot up to that day: (inventory_id, day, quantity_on_hand).
+
+    ``history`` holds dated snapshots. Each one is in force until the next of its row, so the days are matched within a
+    row's own snapshots and no join is needed. Uncounted (NULL) snapshots leave the one before in force, and of two on one
+    date the higher snapshot_id counts. A row has no stock before its first snapshot.
+    """
+    counted = history.filter("quantity_on_hand is not null").groupBy("inventory_id", "as_of")
+    counted = counted.agg(F.max_by("quantity_on_hand", "snapshot_id").alias("quantity_on_hand"))
+    until = F.lead("as_of").over(Window.partitionBy("inventory_id").orderBy("as_of"))
+    in_force = lambda day: (day >= F.col("as_of")) & (F.col("until").isNull() | (day < F.col("until")))
+    held = F.explode(F.filter(F.array(*[F.lit(d) for d in days]), in_force))
+    return counted.withColumn("until", until).select("inventory_id", held.alias("day"), "quantity_on_hand")

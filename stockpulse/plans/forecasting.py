@@ -155,7 +155,7 @@ def accuracy_records(points: DataFrame, backtest_date) -> DataFrame:
         "forecast_date",
         F.col("actual").cast("bigint").alias("actual_demand"),
         F.col("forecast").alias("predicted_demand"),
-        F.col("pct_error").cast("decimal(18,2)").alias("mape"),
+        F.abs("pct_error").cast("decimal(18,2)").alias("mape"),
         day.alias("backtest_date"),
     )
 
@@ -291,7 +291,7 @@ def stored_forecast_accuracy(spark: SparkSession, data_dir: str, out_dir: str |
     """Accuracy of the forecasts that earlier runs stored, per run date and product, by later sales.
 
     Every stored point with a prediction and non-zero sales on its day counts, whatever its horizon and site. Writes
-    one record per point with positive sales; a rerun replaces them.
+    one record per point with positive sales; a rerun replaces those of its run dates and leaves the others.
     """
     t = Tables(spark, data_dir)
     stored = spark.read.parquet(f"{data_dir.rstrip('/')}/demand_forecast.parquet")
@@ -304,7 +304,7 @@ def stored_forecast_accuracy(spark: SparkSession, data_dir: str, out_dir: str |
     points = points.withColumn("error", error).withColumn("pct_error", 100 * F.abs(F.col("error") / F.col("actual")))
     records = points.filter("actual > 0").select("forecast_id", "product_id", "forecast_date", "actual", "predicted_demand", "pct_error", "run_date")
     path = f"{run_folder(spark, data_dir, out_dir)}/stored_forecast_accuracy"
-    records.write.mode("overwrite").partitionBy("run_date").parquet(path)
+    records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(path)
     scores = points.groupBy("run_date", "product_id").agg(
         F.round(F.avg("pct_error"), 2).alias("mape"),
         F.round(F.avg(F.abs("error")), 2).alias("mae"),
@@ -454,7 +454,7 @@ pts as (select ens.product_id, ens.forecast_date, ens.forecast - act.units as e,
 
 FORECAST_ACCURACY_SQL = f"""
 with recursive {_BACKTEST_POINTS_CTE},
-m as (select product_id, round(avg(pct), 2) as mape, round(avg(abs(e)), 2) as mae, round(sqrt(avg(e * e)), 2) as rmse,
+m as (select product_id, round(avg(abs(pct)), 2) as mape, round(avg(abs(e)), 2) as mae, round(sqrt(avg(e * e)), 2) as rmse,
              round(avg(e), 2) as bias, count(*) as n
       from pts group by product_id)
 select *, case when mape < 10 then 'excellent' when mape < 15 then 'good' when mape < 25 then 'acceptable' else 'poor' end as grade,

@@ -11,7 +11,7 @@ from ..functions.columns import as_date
 from ..operators import metrics as mt
 from ..operators import stock as st
 from ..sources.sinks import overwrite_table, run_folder, write_and_reread
-from ..sources.tables import Tables, unique_products
+from ..sources.tables import Tables, table_path, unique_products
 
 AS_OF = "2026-07-01"
 TURNOVER_DAYS = 90
@@ -166,16 +166,18 @@ def turnover_trend(
     data_dir: str,
     as_of=AS_OF,
     periods: int = 12,
-    baseline_periods: int = 3,
+    baseline_periods: int = 6,
     target: float = 0.10,
     period_days: int = TURNOVER_DAYS,
 ) -> DataFrame:
-    """Monthly turnover per warehouse over the last ``periods`` month ends up to ``as_of``,
-    against the mean of the first ``baseline_periods`` (the baseline) and a ``target`` gain.
+    """Turnover per warehouse on each of the last ``periods`` month ends up to ``as_of``, set against a baseline.
 
-    Each sales line is assigned to every period whose 90-day window holds its
-    date (about three), so all periods come from one grouped aggregate.  Stock
-    is a current snapshot only, so the denominator is the same in every period.
+    A period's turnover is the cost of what was sold in the ``period_days`` up to its end over the mean value of a stock
+    row on that day, as the snapshots tell it; it is 0 without stock of any value. The baseline is the mean of the first
+    ``baseline_periods``, and ``on_target`` tells whether the gain over it reaches ``target``.
+
+    Each sales line is assigned to every period whose window holds its date (about three), so all periods come from one
+    grouped aggregate.
     """
     t = Tables(spark, data_dir)
     inv, prod, wh = _stock_inputs(t)
@@ -195,27 +197,24 @@ def turnover_trend(
         .groupBy("warehouse_id", "period_end")
         .agg(F.sum(F.col("units") * F.col("unit_cost")).alias("cogs"))
     )
+    history = spark.read.parquet(table_path(data_dir, "inventory_history"))
+    placed = inv.select("inventory_id", "product_id", "warehouse_id").join(cost, "product_id", "left")
     value = (
-        inv.join(cost, "product_id", "left")
-        .groupBy("warehouse_id")
+        st.stock_in_force(history, ends)
+        .join(placed, "inventory_id")
+        .groupBy("warehouse_id", F.col("day").alias("period_end"))
         .agg(F.avg((F.col("quantity_on_hand") * F.col("unit_cost")).cast("double")).alias("mean_value"))
     )
     grid = wh.select("warehouse_id", F.explode(ends_col).alias("period_end"))
-    turnover = (
+    sites = Window.partitionBy("warehouse_id")
+    earlier = F.when(F.col("period_end").isin(*ends[:baseline_periods]), F.col("turnover"))
+    turnover = F.when(F.col("mean_value") > 0, F.coalesce(F.col("cogs").cast("double"), F.lit(0.0)) / F.col("mean_value")).otherwise(0.0)
+    out = (
         grid.join(sold, ["warehouse_id", "period_end"], "left")
-        .join(value, "warehouse_id", "left")
-        .withColumn(
-            "turnover",
-            F.when(F.col("mean_value") > 0, F.coalesce(F.col("cogs").cast("double"), F.lit(0.0)) / F.col("mean_value")).otherwise(0.0),
-        )
-    )
-    w = Window.partitionBy("warehouse_id").orderBy("period_end")
-    base_ends = ends[:baseline_periods]
-    baseline = F.avg(F.when(F.col("period_end").isin(*base_ends), F.col("turnover"))).over(Window.partitionBy("warehouse_id"))
-    out = turnover.select(
-        "warehouse_id", "period_end", "turnover",
-        (F.col("turnover") - F.lag("turnover").over(w)).alias("change_vs_previous"),
-        baseline.alias("baseline_turnover"),
+        .join(value, ["warehouse_id", "period_end"], "left")
+        .select("warehouse_id", "period_end", turnover.alias("turnover"))
+        .withColumn("change_vs_previous", F.col("turnover") - F.lag("turnover").over(sites.orderBy("period_end")))
+        .withColumn("baseline_turnover", F.avg(earlier).over(sites))
     )
     improvement = F.try_divide(F.col("turnover") - F.col("baseline_turnover"), F.col("baseline_turnover"))
     return out.withColumn("improvement", improvement).withColumn("on_target", F.col("improvement") >= target)
@@ -410,14 +409,18 @@ lines as (select distinct l.so_line_id, l.so_id, l.product_id, l.quantity, h.ord
 tagged as (select lines.*, ends.period_end from lines join ends
            on lines.order_date between ends.period_end - 90 and ends.period_end),
 sold as (select warehouse_id, period_end, sum(quantity * unit_cost) as cogs from tagged join p using (product_id) group by all),
-val as (select i.warehouse_id, avg((i.quantity_on_hand * p.unit_cost)::double) as mean_value
-        from (select distinct * from inventory) i left join p using (product_id) group by 1),
+snap as (select inventory_id, as_of, arg_max(quantity_on_hand, snapshot_id) as q from inventory_history
+         where quantity_on_hand is not null group by all),
+held as (select *, lead(as_of) over (partition by inventory_id order by as_of) as until from snap),
+val as (select i.warehouse_id, e.period_end, avg((h.q * p.unit_cost)::double) as mean_value
+        from held h join ends e on e.period_end >= h.as_of and e.period_end < coalesce(h.until, date '9999-01-01')
+        join (select distinct * from inventory) i using (inventory_id) left join p on i.product_id = p.product_id group by all),
 grid as (select w.warehouse_id, e.period_end from warehouse w join ends e on true),
 t as (select g.warehouse_id, g.period_end,
              case when v.mean_value > 0 then coalesce(s.cogs, 0)::double / v.mean_value else 0.0 end as turnover
-      from grid g left join sold s using (warehouse_id, period_end) left join val v using (warehouse_id)),
+      from grid g left join sold s using (warehouse_id, period_end) left join val v using (warehouse_id, period_end)),
 b as (select *, turnover - lag(turnover) over (partition by warehouse_id order by period_end) as change_vs_previous,
-             avg(case when period_end in (select period_end from ends order by period_end limit 3) then turnover end)
+             avg(case when period_end in (select period_end from ends order by period_end limit 6) then turnover end)
                  over (partition by warehouse_id) as baseline_turnover
       from t)
 select warehouse_id, period_end, turnover, change_vs_previous, baseline_turnover,

@@ -4,6 +4,12 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from stockpulse.sources.tables import SCHEMAS
+
+OTHER_SCHEMAS = {
+    "inventory_history": "snapshot_id string, inventory_id string, quantity_on_hand int, as_of date",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -45,3 +51,22 @@ def odd(data_root):
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+
+@pytest.fixture()
+def made_up(spark, scratch_dir):
+    """A function that writes invented rows as tables and returns their folder.
+
+    A table's first line names its columns; those it leaves out are NULL. Tables that aren't given are empty.
+    """
+
+    def write(**tables):
+        for name, schema in {**SCHEMAS, **OTHER_SCHEMAS}.items():
+            columns, *rows = tables.get(name, ["created_at"])
+            full = spark.createDataFrame([], schema)
+            part = ", ".join(f"{c} {full.schema[c].dataType.simpleString()}" for c in columns.split()) if rows else schema
+            table = full.unionByName(spark.createDataFrame(rows, part), allowMissingColumns=True)
+            table.coalesce(1).write.mode("overwrite").parquet(f"{scratch_dir}/{name}.parquet")
+        return scratch_dir
+
+    return write

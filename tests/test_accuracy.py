@@ -61,3 +61,10 @@ def test_category_and_target(spark):
     assert (t.overall_mape, t.categories, t.categories_on_target) == (12.5, 2, 1)
     empty = acc.accuracy_target(by_cat.filter("false")).first()
     assert (empty.overall_mape, empty.categories, empty.categories_on_target) == (None, 0, 0)
+
+
+def test_returns_do_not_lower_the_error(spark):
+    # One day sold 10 of 8 forecast; on the other, 4 more units came back than were sold.
+    points = spark.createDataFrame([("A", D, -2.0, 20.0), ("A", D + dt.timedelta(days=1), 6.0, -150.0)], "product_id string, forecast_date date, error double, pct_error double")
+    [row] = acc.accuracy_metrics(points).collect()
+    assert (row.mape, row.grade) == (85.0, "poor")

@@ -95,18 +95,6 @@ def test_forecast_records_match_direct_forecasts(spark, tiny, scratch_dir):
         assert stored.exceptAll(direct).count() == 0
 
 
-def test_turnover_trend_latest_period_equals_turnover(spark, sf001):
-    from stockpulse.plans import inventory
-
-    trend = inventory.turnover_trend(spark, sf001, "2026-07-01")
-    latest = {r.warehouse_id: r.turnover for r in trend.filter(F.col("period_end") == F.lit("2026-07-01").cast("date")).collect()}
-    direct = {r.warehouse_id: r.turnover for r in inventory.warehouse_turnover(spark, sf001, "2026-07-01").collect()}
-    assert latest.keys() == direct.keys() and len(latest) == 12
-    for k, v in direct.items():
-        assert abs(latest[k] - v) <= 1e-9 * max(1.0, abs(v))
-    assert trend.select("period_end").distinct().count() == 12
-
-
 def test_forecast_window_rows_are_inside_the_window(spark, sf001):
     rows = forecasting.forecast_window(spark, sf001, "2026-07-01", 7)
     bad = rows.filter((F.col("forecast_date") < F.lit("2026-07-01").cast("date")) | (F.col("forecast_date") >= F.lit("2026-07-08").cast("date")))

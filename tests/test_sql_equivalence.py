@@ -126,7 +126,7 @@ def folder(request, data_root):
 @pytest.fixture(scope="module")
 def duck(folder):
     con = duckdb.connect()
-    for name in (*TABLE_NAMES, "decision_outcome", "review_action"):
+    for name in (*TABLE_NAMES, "decision_outcome", "review_action", "inventory_history"):
         con.execute(f"create view {name} as select * from read_parquet('{table_path(folder, name)}')")
     return con
 
