@@ -40,8 +40,9 @@ def _typed(c: Column, data_type) -> Column:
     if isinstance(data_type, StringType):
         return c
     if isinstance(data_type, (IntegerType, LongType)):
-        # Whole numbers written as "100.0" are read through a decimal.
-        return c.try_cast("decimal(38,10)").try_cast(data_type.simpleString())
+        # Whole numbers written as "100.0" are read through a decimal; "1.5" is none.
+        number = c.try_cast("decimal(38,10)")
+        return F.when(number == F.floor(number), number).try_cast(data_type.simpleString())
     if isinstance(data_type, DecimalType):
         return c.try_cast(data_type.simpleString())
     if isinstance(data_type, (DateType, TimestampNTZType, BooleanType)):
@@ -49,24 +50,24 @@ def _typed(c: Column, data_type) -> Column:
     return c.try_cast(data_type.simpleString())
 
 
-def conform_schema(df: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
-    """Cast text columns to the declared types, drop extra columns and keep the
-    declared order.
+def conform_schema(df: DataFrame, name: str, need_key: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Cast text columns to the declared types, drop extra columns and keep the declared order. Empty text is NULL.
 
-    Returns ``(typed, rejects)``: ``rejects`` holds the rows (as text) where a
-    non-empty value could not be cast.  A missing column raises ``ValueError``
-    naming the table.
+    Returns ``(typed, rejects)``: ``rejects`` holds the rows (as text) where a non-empty value does not fit its type or,
+    with ``need_key``, where the table's first column is NULL, and the ``reason``. A missing column raises ``ValueError``
+    naming the table and the column.
     """
     target = declared_type(name)
     missing = [f.name for f in target.fields if f.name not in df.columns]
     if missing:
         raise ValueError(f"table {name}: missing columns {', '.join(missing)}")
-    casts = [_typed(F.col(f.name), f.dataType).alias(f.name) for f in target.fields]
-    failed = F.lit(False)
-    for f in target.fields:
-        text = F.col(f.name)
-        failed = failed | (text.isNotNull() & (F.trim(text) != "") & _typed(text, f.dataType).isNull())
-    flagged = df.select(*[F.col(f.name) for f in target.fields], failed.alias("_bad"))
-    typed = flagged.filter(~F.col("_bad")).select(*casts)
-    rejects = flagged.filter(F.col("_bad")).drop("_bad")
-    return typed, rejects
+    text = df.select(*[F.nullif(F.col(f.name), F.lit("")).alias(f.name) for f in target.fields])
+    reasons = [
+        F.when((F.trim(f.name) != "") & _typed(F.col(f.name), f.dataType).isNull(), F.concat(F.lit(f"{f.name} is no {f.dataType.simpleString()}: "), f.name))
+        for f in target.fields
+    ]
+    if need_key:
+        reasons.insert(0, F.when(F.col(target.fields[0].name).isNull(), f"{target.fields[0].name} is missing"))
+    flagged = text.withColumn("reason", F.concat_ws("; ", *reasons))
+    typed = flagged.filter("reason = ''").select(*[_typed(F.col(f.name), f.dataType).alias(f.name) for f in target.fields])
+    return typed, flagged.filter("reason <> ''")
