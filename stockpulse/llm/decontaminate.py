@@ -22,6 +22,8 @@ from stockpulse.llm.words import ngrams, text_blocks, words
 #: Words per window, and how many of them must be plain words where others are placeholders.
 WINDOW = 8
 LEAST_PLAIN = 4
+#: An item of fewer words, such as "Yes.", is only found where it is a whole line or text.
+LEAST_INSIDE = 5
 #: An occurrence counts if it shows this share of an item's windows.
 SHARE = 0.5
 #: Bits of the filter that keeps most document windows out of the join; the join decides.
@@ -73,10 +75,11 @@ def _letters(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class Template:
-    """Literal hash and row of each word, and for both templates its hash there and whether it is a placeholder."""
+    """Literal hash, row and line of each word, and for both templates its hash there and whether it is a placeholder."""
 
     values: np.ndarray
     rows: np.ndarray
+    lines: np.ndarray
     forms: list[tuple[np.ndarray, np.ndarray]]
 
 
@@ -84,7 +87,7 @@ def template_words(data: np.ndarray, offsets: np.ndarray) -> Template:
     """The words of a block of texts; the parts of 1,250.75 are one number."""
     found = words(data, offsets)
     if not len(found.hashes):
-        return Template(found.hashes, found.rows, [])
+        return Template(found.hashes, found.rows, found.rows, [])
     digits = np.concatenate(([0], np.cumsum((data >= 48) & (data < 58))))
     number = digits[found.ends] - digits[found.starts] == found.ends - found.starts
     gap = data[np.maximum(found.starts - 1, 0)]
@@ -105,7 +108,8 @@ def template_words(data: np.ndarray, offsets: np.ndarray) -> Template:
     for names in (name & after, name & after | opens):
         template = np.where(number, NUMBER, np.where(unit, UNIT, np.where(names, NAME, found.hashes)))
         forms.append((template[kept], (number | names | unit)[kept]))
-    return Template(values, found.rows[kept], forms)
+    lines = np.concatenate(([0], np.cumsum(data == 10)))[found.starts[kept]] + found.rows[kept]
+    return Template(values, found.rows[kept], lines, forms)
 
 
 _UNIT_HASHES, _OPENER_HASHES = _word_hashes(UNITS), _word_hashes(OPENERS)
@@ -127,6 +131,7 @@ def template_windows(texts: DataFrame, bits: bytes | None = None, sizes: Sequenc
                 rows, literal = found.rows, (found.values, np.zeros(len(found.rows), dtype=bool))
                 if not len(rows):
                     continue
+                border = np.concatenate(([True], np.diff(found.lines) > 0, [True]))
                 for (form, (template, slot)), most in product(enumerate([literal, *found.forms]), [WINDOW, *sizes]):
                     windows, owner = ngrams(template, rows, most)
                     windows = windows ^ _FORM[form]
@@ -134,6 +139,9 @@ def template_windows(texts: DataFrame, bits: bytes | None = None, sizes: Sequenc
                     start = np.searchsorted(rows, owner) + at
                     end = np.minimum(start + most, np.searchsorted(rows, owner, "right"))
                     keep = np.ones(len(owner), dtype=bool) if most == WINDOW else end - start == most
+                    if most < LEAST_INSIDE:
+                        lines = found.lines[end - 1] == found.lines[start]
+                        keep &= border[start] & border[end] & lines
                     filled = np.concatenate(([0], np.cumsum(slot)))
                     if form:
                         keep &= (end - start) - (filled[end] - filled[start]) >= np.minimum(LEAST_PLAIN, end - start)
@@ -177,7 +185,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) ->
 
     ``benchmark`` has item_id and text. ``share`` is the part of the item's windows found in one occurrence, word for
     word or by one of its templates, whichever is more. An item of fewer than ``WINDOW`` words is one window, which may
-    stand anywhere in a document. Where fewer than ``LEAST_PLAIN`` plain words surround the placeholders, only literal
+    stand anywhere in a document, or must be a whole line if it has fewer than ``LEAST_INSIDE`` words. Where fewer than ``LEAST_PLAIN`` plain words surround the placeholders, only literal
     words count. Items without words, null texts and null ids give no rows; repeated rows and equal ids count once.
     """
     items = template_windows(benchmark.where("item_id is not null").select(F.col("item_id").cast("long").alias("id"), "text").distinct())

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +34,11 @@ def held_out(doc_id: str = "doc_id") -> F.Column:
 
 
 def gram_counts(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
-    """(first row, rows x features) counts of two and three letter grams, word borders included."""
+    """(first row, rows x features) counts of two and three letter grams, word borders included.
+
+    Every sign beyond ASCII counts as a letter here, but a text of such signs and no real letter has no grams.
+    """
+    spelled = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
     for row, data, offsets in text_blocks(texts):
         low = np.concatenate((_LETTER[folded(data)], [32, 32])).astype(np.uint32)
         pair = low[:-2] << 8 | low[1:-1]
@@ -46,7 +51,7 @@ def gram_counts(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
             counts = np.zeros((last - first) * FEATURES)
             for gram in grams:
                 counts += np.bincount((owner + gram[part])[letters], minlength=len(counts))
-            yield row + first, counts.reshape(last - first, FEATURES)
+            yield row + first, counts.reshape(last - first, FEATURES) * spelled[row + first : row + last, None]
 
 
 def _vectors(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:

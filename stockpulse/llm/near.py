@@ -166,7 +166,9 @@ def verified_links(members: DataFrame, threshold: float) -> DataFrame:
     )
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.concat([_compare(part, threshold) for _, part in rows.groupby(["component", "low", "high"])])
+        # A node whose document is stored twice comes twice.
+        parts = rows.drop_duplicates(["component", "low", "high", "node"]).groupby(["component", "low", "high"])
+        return pd.concat([_compare(part, threshold) for _, part in parts])
 
     found = placed.select("component", "low", "high", "block", "node", "copies", "grams", work.alias("work"))
     found = stored(found.groupBy("work").applyInPandas(compare, "node long, links long, root long"))

@@ -72,7 +72,8 @@ def encoder(path: str):
             known.clear()
         known["\n"] = np.array([END_ID], dtype="<u4").tobytes()
         new = set(words).difference(known)
-        letters = {w: bare for w in new if (bare := w.rstrip(".,!?")).isalpha()}
+        # A letter that becomes two signs in small letters may leave its second one to the stops.
+        letters = {w: bare for w in new if (bare := w.rstrip(".,!?")).isalpha() and len(bare.lower()) == len(bare)}
         learn_letters(list(set(letters.values()).difference(known)))
         stops = {w: w[len(bare) :] for w, bare in letters.items() if len(bare) < len(w)}
         learn(list(new.difference(letters).union(stops.values()).difference(known)))

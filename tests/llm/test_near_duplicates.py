@@ -76,3 +76,11 @@ def test_copied_passage_is_found_inside_other_lines(spark):
 def test_short_notices_are_no_copied_passages(spark, text):
     docs = spark.createDataFrame([(i, f"{prose(i, 60)}\n{text}") for i in range(6)], "doc_id long, text string")
     assert paragraphs.repeated_paragraphs(docs).count() == 0
+
+
+def test_links_of_repeated_rows(spark):
+    words = prose(9, 150).split()
+    near = " ".join([*words[:70], "other", *words[71:]])
+    rows = [(1, " ".join(words)), (1, " ".join(words)), (2, near)]
+    found = ngram_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r.class_id, r.n_links) for r in found] == [(1, 2)] * 3

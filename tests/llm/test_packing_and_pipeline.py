@@ -61,7 +61,7 @@ def test_pipeline_stages(spark, tiny, odd_docs):
 
 
 def test_words_are_encoded_as_in_their_text():
-    texts = ["It's 3.5, No. 7!? (see a.b.) ÉTÉ, Été... x-. -.y 'S l'été's", "<|endoftext|>! a\tb\r\nc d  e", "", "ΣΑΣ ΣΑΣ. IT'LL!", None]
+    texts = ["It's 3.5, No. 7!? (see a.b.) ÉTÉ, Été... x-. -.y 'S l'été's", "<|endoftext|>! a\tb\r\nc d  e", "", "ΣΑΣ ΣΑΣ. IT'LL!", "İ. Aİ, İz. İ", None]
     tokenizer, encode = Tokenizer.from_file(packing.word_tokenizer()), packing.encoder(packing.word_tokenizer())
     for text, ids in zip(texts, encode(pa.array(texts)).to_pylist(), strict=True):
         expected = tokenizer.encode(text or "", add_special_tokens=False).ids

@@ -87,3 +87,10 @@ def test_names_at_sentence_starts_and_beyond_ascii(spark):
     names = [("Jürgen", "Élodie"), ("Łukasz", "Sébastien"), ("Eva", "Eva")]
     texts = [f"{prose(k, 50)} {q.format(a=a, b=b)}" for k, (a, b) in enumerate(names) for q in (question, inside)]
     assert {(0, 0), (1, 1), (2, 0), (3, 1)} <= leaks(spark, items, texts)
+
+
+def test_items_of_few_words_are_whole_lines(spark):
+    items = spark.createDataFrame([(1, "Yes."), (2, "Is it so?")], "item_id long, text string")
+    texts = ["I said yes to the plan.", "Well\nYES!\nor no", "yes", "Tell me, is it so or not? We ask since we want to know.", "Is it so?\nWe ask since we want to know it all."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontaminate.contaminated(docs, items).collect()} == {(1, 1), (2, 1), (4, 2)}
