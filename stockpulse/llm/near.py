@@ -37,8 +37,11 @@ def whole_documents(data: np.ndarray, offsets: np.ndarray, found: Words) -> np.n
     return found.rows
 
 
-def signed_units(docs: DataFrame, split: Splitter, n: int, bands: int, rows: int, least_words: int) -> DataFrame:
-    """The units of ``docs`` (doc_id, text) with at least ``least_words`` words, their node and their band hashes."""
+def signed_units(docs: DataFrame, split: Splitter, n: int, bands: int, rows: int, least_words: int, least_signed: int = 0) -> DataFrame:
+    """The units of ``docs`` (doc_id, text) with at least ``least_words`` words, their node and their band hashes.
+
+    Units of fewer than ``least_signed`` words have no band hashes, so only units of the same words are their copies.
+    """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -51,11 +54,13 @@ def signed_units(docs: DataFrame, split: Splitter, n: int, bands: int, rows: int
                 first = np.flatnonzero(np.diff(units, prepend=units[0] - 1))
                 last = np.append(first[1:], len(units))
                 keep = last - first >= least_words
-                used = np.repeat(keep, last - first)
                 if not keep.any():
                     continue
+                signed = keep & (last - first >= least_signed)
+                used = np.repeat(signed, last - first)
                 signs = band_hashes(*ngrams(found.hashes[used], units[used], n), bands, rows)
                 first, last = first[keep], last[keep]
+                ends = np.concatenate(([0], np.cumsum(signed[keep]))) * bands
                 starts = found.starts[first] - offsets[found.rows[first]]
                 yield pa.record_batch(
                     [
@@ -64,7 +69,7 @@ def signed_units(docs: DataFrame, split: Splitter, n: int, bands: int, rows: int
                         pa.array(found.ends[last - 1] - offsets[found.rows[first]], pa.int32()),
                         pa.array(span_hashes(found.hashes, first, last).view(np.int64)),
                         pa.ListArray.from_arrays(
-                            pa.array(np.arange(len(first) + 1) * bands, pa.int32()), pa.array(signs.ravel().view(np.int64))
+                            pa.array(ends, pa.int32()), pa.array(signs.ravel().view(np.int64))
                         ),
                     ],
                     names=["doc_id", "start", "end", "node", "bands"],
