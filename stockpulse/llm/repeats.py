@@ -1,6 +1,6 @@
-"""Exact removal of long strings that occur more than once, by distributed prefix doubling.
+"""Exact removal of long strings that occur more than once, by hashes of windows of growing length.
 
-Spark sorts places of the corpus by the rank of the string that starts there; a rank that is unique cannot belong to a
+Spark groups places of the corpus by the rank, a hash, of the string that starts there; a rank that is unique cannot belong to a
 repeated string and leaves, and the others are ranked again at a greater length until they are unique or reach the
 full length. To keep the first rounds small, a place stands for its neighbours: all full-length strings whose least
 rank lies at the same place share one row, a run. Equal strings have their least rank at the same place, so no
