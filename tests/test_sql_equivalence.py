@@ -8,8 +8,10 @@ import os
 import duckdb
 import pytest
 
-from stockpulse.plans import forecasting, governance, insights, inventory, loading, purchasing, rebalancing, reviews
-from stockpulse.streaming import running_totals
+from stockpulse.plans import (
+    changes, forecasting, governance, insights, inventory, loading, network, purchasing, rebalancing, reviews, seasonality,
+)
+from stockpulse.streaming import live_stock, running_totals
 from stockpulse.sources.tables import TABLE_NAMES, table_path
 
 CASES = [
@@ -84,6 +86,10 @@ CASES = [
     (insights.approx_demand_quantiles, insights.DEMAND_QUANTILES_SQL),
     (running_totals.sales_stream_daily_demand, running_totals.STREAM_DAILY_DEMAND_SQL),
     (running_totals.audit_stream_counts, running_totals.STREAM_AUDIT_COUNTS_SQL),
+    (live_stock.live_stock_stream, live_stock.LIVE_STOCK_SQL),
+    (network.network_transfer_plan, network.NETWORK_TRANSFER_PLAN_SQL),
+    (changes.data_change_audit, changes.DATA_CHANGE_AUDIT_SQL),
+    (seasonality.demand_seasonality, seasonality.DEMAND_SEASONALITY_SQL),
 ]
 
 
