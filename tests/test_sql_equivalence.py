@@ -9,7 +9,8 @@ import duckdb
 import pytest
 
 from stockpulse.plans import (
-    changes, forecasting, governance, insights, inventory, loading, network, purchasing, rebalancing, reviews, seasonality,
+    changes, forecasting, governance, insights, inventory, loading, network, outlook, purchasing, rebalancing, reconciliation,
+    reviews, seasonality,
 )
 from stockpulse.streaming import live_stock, running_totals
 from stockpulse.sources.tables import TABLE_NAMES, table_path
@@ -90,6 +91,8 @@ CASES = [
     (network.network_transfer_plan, network.NETWORK_TRANSFER_PLAN_SQL),
     (changes.data_change_audit, changes.DATA_CHANGE_AUDIT_SQL),
     (seasonality.demand_seasonality, seasonality.DEMAND_SEASONALITY_SQL),
+    (outlook.stockout_outlook, outlook.STOCKOUT_OUTLOOK_SQL),
+    (reconciliation.audit_reconciliation, reconciliation.AUDIT_RECONCILIATION_SQL),
 ]
 
 
