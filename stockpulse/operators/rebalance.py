@@ -149,10 +149,10 @@ def approved_transfers(decisions: DataFrame, queue: DataFrame) -> DataFrame:
     return d.filter(usable).drop("parsed")
 
 
-def stock_deltas(moves: DataFrame) -> DataFrame:
-    """Net stock change per (product, site) of a set of transfers, and how many touch it."""
-    legs = moves.select(
-        "decision_id",
+def _legs(moves: DataFrame, *kept: str) -> DataFrame:
+    """Two rows per transfer: the units ``q`` that leave one site and arrive at another."""
+    return moves.select(
+        *kept,
         "product_id",
         F.inline(
             F.array(
@@ -161,22 +161,33 @@ def stock_deltas(moves: DataFrame) -> DataFrame:
             )
         ),
     )
-    return legs.groupBy("product_id", "warehouse_id").agg(
+
+
+def stock_deltas(moves: DataFrame) -> DataFrame:
+    """Net stock change per (product, site) of a set of transfers, and how many touch it."""
+    return _legs(moves, "decision_id").groupBy("product_id", "warehouse_id").agg(
         F.sum("q").cast("bigint").alias("delta"), F.countDistinct("decision_id").alias("transfers")
     )
 
 
+def dated_deltas(moves: DataFrame) -> DataFrame:
+    """Net stock change per (product, site) of transfers with a time ``done_at``, and the last of these times."""
+    return _legs(moves, "done_at").groupBy("product_id", "warehouse_id").agg(
+        F.sum("q").cast("bigint").alias("delta"), F.max("done_at").alias("done_at")
+    )
+
+
 def apply_deltas(inventory: DataFrame, deltas: DataFrame, run_ts: Column) -> DataFrame:
     """New inventory snapshot with ``deltas`` applied.
 
     A pair may be held under several stock rows. Units that leave are taken from them in order of inventory_id, each
     down to zero; only what the whole pair lacks makes its first row negative. Units that arrive go to the first row,
-    or to a new row if there is none. Changed rows get ``run_ts``.
+    or to a new row if there is none. Changed rows get ``run_ts``, which may be a column of ``deltas``.
     """
     pair = ["product_id", "warehouse_id"]
     rows = Window.partitionBy(*pair).orderBy("inventory_id")
     held = F.greatest(F.coalesce("quantity_on_hand", F.lit(0)), F.lit(0))
-    found = inventory.join(deltas.select(*pair, "delta"), pair)
+    found = inventory.join(deltas.select(*pair, "delta", run_ts.alias("_ts")), pair)
     found = found.select(
         "*",
         F.row_number().over(rows).alias("_place"),
@@ -195,7 +206,7 @@ def apply_deltas(inventory: DataFrame, deltas: DataFrame, run_ts: Column) -> Dat
         .otherwise(F.coalesce("quantity_on_hand", F.lit(0)) + F.col("_change"))
         .cast("int")
         .alias("quantity_on_hand"),
-        F.when(F.col("_change") == 0, F.col("last_updated")).otherwise(run_ts).alias("last_updated"),
+        F.when(F.col("_change") == 0, F.col("last_updated")).otherwise(F.col("_ts")).alias("last_updated"),
     )
     new_rows = deltas.join(inventory, pair, "left_anti").select(
         stable_id("INV-", *pair).alias("inventory_id"), *pair, F.col("delta").cast("int").alias("quantity_on_hand"), run_ts.alias("last_updated")

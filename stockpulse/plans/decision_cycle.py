@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import as_date, payload_fields
 from ..sources.sinks import overwrite_table, run_folder
 from ..sources.tables import Tables, table_path
+from .execution import current_decisions
 from .governance import execute_approved_run, review_run
 from .purchasing import procurement_run
 from .rebalancing import rebalance_run
@@ -65,7 +66,7 @@ def decision_cycle(
 
     made = _recorded(spark, out_dir, "agent_decision", day)
     made = made.withColumn("status", F.when(F.col("requires_approval"), F.col("status")).otherwise("EXECUTED"))
-    stock = spark.read.parquet(f"{out_dir}/inventory_snapshots/as_of={day}")
+    stock = Tables(spark, data_dir).inventory  # the log of settled decisions holds what was moved since
     waiting = f"{out_dir}/open_decisions/as_of={day}"
     t = _open_day(spark, waiting, made, _recorded(spark, out_dir, "approval_queue", day), stock)
     p = payload_fields("decision_data")
@@ -81,7 +82,7 @@ def decision_cycle(
     for run_date in (reviewed, after):
         execute_approved_run(spark, decided, out_dir, run_date)
 
-    final = spark.read.parquet(f"{out_dir}/agent_decision_snapshots/executed_as_of={after}").select("decision_id", "status")
+    final = current_decisions(spark, decided, out_dir).select("decision_id", "status")
     key = F.when(F.col("decision_type") == "PURCHASE_ORDER", F.col("product_id")).otherwise(F.col("decision_id"))
     rows = recommended.join(final, "decision_id").withColumn("carried_out", key)
     return rows.join(_executions(spark, out_dir, day), ["decision_type", "carried_out"], "left").select(

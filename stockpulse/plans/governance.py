@@ -11,8 +11,9 @@ from ..operators import audit as au
 from ..operators import metrics as mt
 from ..operators import rebalance as rb
 from ..operators import records as rec
-from ..sources.sinks import earlier_runs, overwrite_partition, overwrite_table, run_folder, write_csv
+from ..sources.sinks import overwrite_partition, overwrite_table, run_folder, write_csv
 from ..sources.tables import Tables, table_path
+from . import execution as ex
 
 AS_OF = "2026-07-01"
 
@@ -114,28 +115,17 @@ def review_run(spark: SparkSession, data_dir: str, out_dir: str, actions: DataFr
 def execute_approved_run(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date=AS_OF, run_ts: str | None = None) -> DataFrame:
     """Execute approved decisions that have not run yet.
 
-    Transfers become net stock changes applied to a new inventory snapshot;
-    approved purchase decisions become purchase orders with one line; executed
-    decisions are marked ``EXECUTED`` in a new decision snapshot, and each gets
-    an audit event.  Decisions that were executed before, by their status or by a
-    run of an earlier date, are skipped, so nothing is executed twice; stock starts
-    from the newest snapshot of such a run.  Returns the stock changes.
+    Transfers change the current stock, approved purchase decisions become purchase orders with one line, executed
+    decisions get the status ``EXECUTED``, and each gets an audit event.  Decisions that were executed before, by their
+    status or by any other run of this or another job, are not executed again.  Returns the stock changes of the transfers
+    that were approved since this job's last date, whichever job carried them out.
     """
     out_dir = run_folder(spark, data_dir, out_dir)
     t = Tables(spark, data_dir)
     day = as_date(run_date)
     dcol, ts = F.lit(day), ts_lit(run_ts or f"{day.isoformat()} 05:00:00")
-    decisions, inventory = t.agent_decision, t.unique("inventory")
-    before = earlier_runs(spark, f"{out_dir}/audit_log/job=execution", "run_date", day)
-    if before is not None:
-        before = before.select(F.col("entity_id").alias("decision_id")).distinct()
-        decisions = decisions.join(before, "decision_id", "left_anti")
-    snapshots = earlier_runs(spark, f"{out_dir}/inventory_snapshots", "executed_as_of", day)
-    if snapshots is not None and (newest := snapshots.agg(F.max("executed_as_of")).first()[0]):
-        inventory = snapshots.filter(F.col("executed_as_of") == F.lit(newest)).drop("executed_as_of")
+    decisions = t.agent_decision.join(ex.earlier_decisions(spark, out_dir, "execution", day), "decision_id", "left_anti")
     moves = rb.approved_transfers(decisions, t.approval_queue)
-    deltas = rb.stock_deltas(moves)
-    overwrite_table(rb.apply_deltas(inventory, deltas, ts), f"{out_dir}/inventory_snapshots/executed_as_of={day}")
 
     approved_ids = t.approval_queue.filter(F.lower(F.trim("status")) == "approved").select("decision_id").distinct()
     p = payload_fields("decision_data")
@@ -147,23 +137,17 @@ def execute_approved_run(spark: SparkSession, data_dir: str, out_dir: str | None
         .filter((F.col("product_id") != "N/A") & (F.col("supplier_id") != "N/A") & (F.col("quantity") > 0))
         .withColumn("unit_price", F.when(F.col("unit_price") > 0, F.col("unit_price")))  # a reviewer may accept an open price
     )
-    headers, lines = rec.order_rows(buys, "approval_workflow", F.lit(None), dcol, ts)
+    found = moves.unionByName(buys.select("decision_id", "product_id", "quantity"), allowMissingColumns=True)
+    executed = ex.settle(t, out_dir, "execution", day, found.withColumns({"status": F.lit("EXECUTED"), "done_at": ts}))
+    headers, lines = rec.order_rows(buys.join(executed, "decision_id", "left_semi"), "approval_workflow", F.lit(None), dcol, ts)
     overwrite_partition(headers, f"{out_dir}/purchase_order_header/job=execution", "run_date", day)
     overwrite_partition(lines, f"{out_dir}/purchase_order_line/job=execution", "run_date", day)
-
-    executed = moves.select("decision_id").unionByName(buys.select("decision_id"))
-    done = executed if before is None else executed.unionByName(before)
-    flag = done.withColumn("_done", F.lit(True))
-    marked = t.agent_decision.join(flag, "decision_id", "left").withColumn(
-        "status", F.when(F.col("_done"), F.lit("EXECUTED")).otherwise(F.col("status"))
-    ).drop("_done")
-    overwrite_table(marked.select(*t.agent_decision.columns), f"{out_dir}/agent_decision_snapshots/executed_as_of={day}")
     events = rec.audit_rows(
         executed, F.lit("execution_job"), F.lit(None), F.lit("DECISION_EXECUTED"), "decision", F.col("decision_id"),
         F.lit(None), F.lit(None), F.lit(None), F.lit(None), F.lit(None), ts, dcol,
     )
     overwrite_partition(events, f"{out_dir}/audit_log/job=execution", "run_date", day)
-    return deltas
+    return rb.stock_deltas(moves)
 
 
 # DuckDB SQL (tables as views by name) stating what the queries above return.

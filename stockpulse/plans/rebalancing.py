@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from ..functions.columns import as_date, ts_lit
 from ..operators import rebalance as rb
 from ..operators import records as rec
-from ..sources.sinks import overwrite_partition, overwrite_table, run_folder, write_and_reread
+from ..sources.sinks import overwrite_partition, run_folder, write_and_reread
 from ..sources.tables import Tables, unique_products
+from . import execution as ex
 
 AS_OF = "2026-07-01"
 TRANSFER_COLUMNS = (
@@ -66,8 +67,8 @@ def rebalance_run(spark: SparkSession, data_dir: str, out_dir: str | None = None
     Writes into the ``as_of`` partitions (a rerun replaces them): one
     TRANSFER_INVENTORY decision per transfer, a pending Inventory_Manager queue
     entry for those needing approval, one audit event per transfer, a status row
-    per transfer with a report of their counts, and a new inventory snapshot with
-    the auto-approved transfers applied.  Returns the recommendations.
+    per transfer with a report of their counts.  The auto-approved transfers are
+    applied to the current stock.  Returns the recommendations.
     """
     out_dir = run_folder(spark, data_dir, out_dir)
     t = Tables(spark, data_dir)
@@ -115,8 +116,7 @@ def rebalance_run(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
     auto = with_ids.filter(~F.col("requires_approval"))
     moves = auto.select("decision_id", "product_id", "source_warehouse_id", "destination_warehouse_id", "quantity")
-    snapshot = rb.apply_deltas(t.unique("inventory"), rb.stock_deltas(moves), ts)
-    overwrite_table(snapshot, f"{out_dir}/inventory_snapshots/as_of={day}")
+    ex.settle(t, out_dir, "rebalance", day, moves.withColumns({"status": F.lit("EXECUTED"), "done_at": ts}), stored=False)
     status = with_ids.select(
         "decision_id", "product_id",
         F.when(F.col("requires_approval"), "pending").otherwise("executed").alias("status"), dcol.alias("run_date"),

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import as_date, payload_fields, status_is, ts_lit
-from ..operators import rebalance as rb
 from ..operators import records as rec
-from ..sources.sinks import earlier_runs, overwrite_partition, overwrite_table, run_folder, write_and_reread
+from ..sources.current import in_buckets, replace_buckets, touched_buckets
+from ..sources.sinks import earlier_runs, overwrite_partition, run_folder, write_and_reread
 from ..sources.tables import Tables, table_path
+from . import execution as ex
 from .governance import PAYLOAD_SQL
 
 AS_OF = "2026-07-01"
@@ -48,9 +49,9 @@ def reviewed_decisions(actions: DataFrame, queue: DataFrame, decisions: DataFram
 def carry_out_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date=AS_OF) -> DataFrame:
     """Carry out the reviews of waiting decisions, as the reviewers changed them.
 
-    Writes purchase orders with lines and one audit event per review into the run date's partitions, and snapshots of
-    the queue, the decisions and the stock that hold this and all earlier runs. A rerun replaces its date's output, and
-    what an earlier date carried out isn't done again. A decision that can't be carried out gets the status ``FAILED``.
+    Writes purchase orders with lines and one audit event per review into the run date's partitions, and changes the
+    current queue, decisions and stock. A rerun replaces its date's output, and what an earlier date or another job carried
+    out isn't done again. A decision that can't be carried out gets the status ``FAILED``.
     """
     out_dir = run_folder(spark, data_dir, out_dir)
     t = Tables(spark, data_dir)
@@ -62,27 +63,28 @@ def carry_out_reviews(spark: SparkSession, data_dir: str, out_dir: str | None =
     before = earlier_runs(spark, path, "run_date", day)
     if before is not None:
         new = new.join(before, "decision_id", "left_anti")
+    logged = ex.settled_decisions(spark, out_dir).filter((F.col("job") == "reviews") & (F.col("run_date") == dcol))
+    replaced = touched_buckets(logged, "decision_id")
     new = write_and_reread(new.withColumn("run_date", dcol), path, "run_date", day)
     done = new if before is None else new.unionByName(before)
 
-    outcome = done.select("decision_id", "action", "user_name", "reason", "acted_at", "result")
+    transfer = F.col("decision_type") == "TRANSFER_INVENTORY"
+    status = F.when(F.col("result") == "invalid", "FAILED").otherwise(F.upper("result"))
+    sites = {c: F.when(transfer, F.col(c)) for c in ("source_warehouse_id", "destination_warehouse_id")}
+    settled = ex.settle(t, out_dir, "reviews", day, new.withColumns({"status": status, "done_at": ts, **sites}))
+
+    outcome = done.select("decision_id", "action", "user_name", "reason", "acted_at")
     rejected, hit = F.col("action") == "reject", F.col("action").isNotNull() & status_is("status", "pending")
-    queue = t.approval_queue.join(outcome, "decision_id", "left").withColumns({
+    reviewed = sorted({*replaced, *touched_buckets(new, "decision_id")})
+    queue = in_buckets(t.approval_queue, "decision_id", reviewed).join(outcome, "decision_id", "left").withColumns({
         "approved_by": F.when(hit, F.col("user_name")).otherwise(F.col("approved_by")),
         "approved_at": F.when(hit, F.col("acted_at")).otherwise(F.col("approved_at")),
         "rejection_reason": F.when(hit & rejected, F.col("reason")).otherwise(F.col("rejection_reason")),
         "status": F.when(hit, F.when(rejected, "rejected").otherwise("approved")).otherwise(F.col("status")),
     })
-    overwrite_table(queue.select(*t.approval_queue.columns), f"{out_dir}/approval_queue_snapshots/carried_out_as_of={day}")
-    status = F.when(F.col("result") == "invalid", "FAILED").otherwise(F.upper("result"))
-    decisions = t.agent_decision.join(outcome.select("decision_id", "result"), "decision_id", "left")
-    decisions = decisions.withColumn("status", F.coalesce(status, "status")).select(*t.agent_decision.columns)
-    overwrite_table(decisions, f"{out_dir}/agent_decision_snapshots/carried_out_as_of={day}")
-
-    moves = done.filter("result = 'executed' and decision_type = 'TRANSFER_INVENTORY'")
-    stock = rb.apply_deltas(t.unique("inventory"), rb.stock_deltas(moves), ts)
-    overwrite_table(stock, f"{out_dir}/inventory_snapshots/carried_out_as_of={day}")
-    buys = new.filter("result = 'executed' and decision_type = 'PURCHASE_ORDER'")
+    replace_buckets(queue.select(*t.approval_queue.columns), f"{out_dir}/current/approval_queue", "decision_id")
+
+    buys = new.filter("result = 'executed' and decision_type = 'PURCHASE_ORDER'").join(settled, "decision_id", "left_semi")
     headers, lines = rec.order_rows(buys, "approval_workflow", F.col("user_name"), dcol, ts)
     overwrite_partition(headers, f"{out_dir}/purchase_order_header/job=reviews", "run_date", day)
     overwrite_partition(lines, f"{out_dir}/purchase_order_line/job=reviews", "run_date", day)

@@ -83,7 +83,7 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 # Version of the output layout (paths, schemas, stream state).  Outputs and
 # stream checkpoints written under another version are never reused.
-OUTPUT_LAYOUT = "layout-4"
+OUTPUT_LAYOUT = "layout-5"
 
 
 def run_folder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:

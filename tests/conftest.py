@@ -8,6 +8,10 @@ from stockpulse.sources.tables import SCHEMAS
 
 OTHER_SCHEMAS = {
     "inventory_history": "snapshot_id string, inventory_id string, quantity_on_hand int, as_of date",
+    "review_action": (
+        "action_id string, approval_id string, user_name string, action string, new_quantity int, new_supplier_id string, "
+        "reason string, acted_at timestamp_ntz"
+    ),
 }
 
 

@@ -3,6 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from stockpulse.plans.decision_cycle import decision_cycle
+from stockpulse.plans.execution import current_stock
 
 DAY, NEXT = dt.date(2026, 7, 1), dt.date(2026, 7, 2)
 
@@ -26,14 +27,12 @@ def test_each_recommendation_is_carried_out_once_or_rejected(spark, sf001, scrat
             assert (r.state, r.executed_on, r.executions) == ("executed", NEXT if r.queued else DAY, 1)
 
     # Transfers move stock, they do not make or lose any.
-    out = f"{scratch_dir}/decision_cycle/inventory_snapshots"
-
-    def stock(path):
-        rows = spark.read.parquet(path).distinct().groupBy("product_id").agg(F.sum("quantity_on_hand").alias("n"))
+    def stock(rows):
+        rows = rows.distinct().groupBy("product_id").agg(F.sum("quantity_on_hand").alias("n"))
         return {r.product_id: r.n for r in rows.collect()}
 
-    before = stock(f"{sf001}/inventory.parquet")
-    assert stock(f"{out}/executed_as_of=2026-07-02") == stock(f"{out}/executed_as_of=2026-07-03") == before
+    before = spark.read.parquet(f"{sf001}/inventory.parquet")
+    assert stock(current_stock(spark, sf001, f"{scratch_dir}/decision_cycle")) == stock(before)
 
     # One event per review, and none for the execution that found nothing to do.
     log = f"{scratch_dir}/decision_cycle/audit_log"

@@ -9,6 +9,7 @@ from stockpulse.functions.columns import payload_fields
 from stockpulse.operators import audit as au
 from stockpulse.operators import rebalance as rb
 from stockpulse.plans import governance, loading
+from stockpulse.plans.execution import current_stock
 from stockpulse.sources.sinks import write_and_reread
 from stockpulse.streaming.running_totals import hourly_action_counts
 
@@ -24,11 +25,11 @@ def test_an_empty_rerun_leaves_no_old_rows(spark, scratch_dir):
 
 def test_the_next_day_executes_nothing_again(spark, tiny, scratch_dir):
     governance.execute_approved_run(spark, tiny, scratch_dir, "2026-07-01").count()
+    before = sorted(current_stock(spark, tiny, scratch_dir).collect(), key=str)
     assert governance.execute_approved_run(spark, tiny, scratch_dir, "2026-07-02").count() == 0
     orders = spark.read.parquet(f"{scratch_dir}/purchase_order_header/job=execution")
     assert orders.count() == orders.select("po_id").distinct().count() > 0
-    stock = [spark.read.parquet(f"{scratch_dir}/inventory_snapshots/executed_as_of=2026-07-0{d}") for d in (1, 2)]
-    assert stock[0].exceptAll(stock[1]).count() == stock[1].exceptAll(stock[0]).count() == 0
+    assert sorted(current_stock(spark, tiny, scratch_dir).collect(), key=str) == before
 
 
 def test_stock_leaves_all_rows_of_a_pair(spark):

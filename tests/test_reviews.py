@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from stockpulse.plans import governance, reviews
+from stockpulse.plans import execution, governance, reviews
 
 BUY = '{"product_id": "p", "supplier_id": "s1", "quantity": 10, "unit_price": 2.5}'
 MOVE = '{"product_id": "p", "source_warehouse_id": "a", "destination_warehouse_id": "b", "quantity": 7}'
@@ -38,17 +38,22 @@ def test_first_review_counts_with_its_changes(spark):
 
 
 def test_the_next_day_carries_out_nothing_again(spark, sf001, scratch_dir):
+    def state():
+        queue = spark.read.parquet(f"{scratch_dir}/current/approval_queue")
+        tables = (execution.current_stock(spark, sf001, scratch_dir), execution.current_decisions(spark, sf001, scratch_dir), queue)
+        return [sorted(map(str, table.collect())) for table in tables]
+
     first = reviews.carry_out_reviews(spark, sf001, scratch_dir, "2026-07-01")
     counts = {r.result: r["count"] for r in first.groupBy("result").count().collect()}
     assert counts["executed"] > 0
+    before = state()
     assert reviews.carry_out_reviews(spark, sf001, scratch_dir, "2026-07-02").count() == 0
     orders = spark.read.parquet(f"{scratch_dir}/purchase_order_header/job=reviews")
     buys = first.filter("result = 'executed' and decision_type = 'PURCHASE_ORDER'").count()
     assert orders.count() == orders.select("po_id").distinct().count() == buys
-    for name in ("inventory_snapshots", "approval_queue_snapshots", "agent_decision_snapshots"):
-        one, two = (spark.read.parquet(f"{scratch_dir}/{name}/carried_out_as_of=2026-07-0{d}").drop("last_updated") for d in (1, 2))
-        assert one.exceptAll(two).count() == two.exceptAll(one).count() == 0
-    assert two.filter("status = 'EXECUTED'").join(first, "decision_id").count() == counts["executed"]
+    assert state() == before
+    decisions = execution.current_decisions(spark, sf001, scratch_dir)
+    assert decisions.filter("status = 'EXECUTED'").join(first, "decision_id").count() == counts["executed"]
 
 
 def test_newest_measurement_and_bands_of_confidence(spark, scratch_dir):

@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from stockpulse.plans import forecasting, governance, nightly, purchasing, rebalancing
+from stockpulse.plans.execution import current_stock
 from stockpulse.sources.tables import Tables
 
 
@@ -43,7 +44,7 @@ def test_rebalance_run_conserves_units(spark, data_root, scratch_dir):
     n = recs.count()
     assert n > 0
     before = Tables(spark, data).unique("inventory")
-    after = spark.read.parquet(os.path.join(scratch_dir, "inventory_snapshots", "as_of=2026-07-01"))
+    after = current_stock(spark, data, scratch_dir)
     total = _total_units
     assert total(after) == total(before)
     report = rebalancing.rebalance_report(spark, scratch_dir, "2026-07-01").first()
@@ -57,9 +58,9 @@ def test_execute_approved_twice_changes_nothing_more(spark, tiny, scratch_dir):
     deltas = governance.execute_approved_run(spark, tiny, scratch_dir, "2026-07-01")
     assert deltas.groupBy("product_id").agg(F.sum("delta").alias("s")).filter("s != 0").count() == 0
     n = deltas.count()
-    snap = sorted(spark.read.parquet(os.path.join(scratch_dir, "inventory_snapshots", "executed_as_of=2026-07-01")).collect())
+    snap = sorted(current_stock(spark, tiny, scratch_dir).collect())
     again = governance.execute_approved_run(spark, tiny, scratch_dir, "2026-07-01")
-    snap2 = sorted(spark.read.parquet(os.path.join(scratch_dir, "inventory_snapshots", "executed_as_of=2026-07-01")).collect())
+    snap2 = sorted(current_stock(spark, tiny, scratch_dir).collect())
     assert snap == snap2 and again.count() == n
 
 
