@@ -1,7 +1,8 @@
 """Packing of documents into training sequences, each filled with texts that resemble its first one.
 
-A shard of documents gets a BM25 index over token ids. Each sequence starts with an unused document; the index returns
-the unused documents nearest to it, which fill the sequence, and what does not fit starts the next one.
+Documents are sorted by their most telling terms, so that related ones meet in a shard, and each shard gets a BM25 index
+over token ids. Each sequence starts with an unused document; the index returns the unused documents nearest to it, which
+fill the sequence, and what does not fit starts the next one.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ WINDOW = 2048
 END_ID = 1
 #: A shard ends at this many documents or tokens, so that its index fits a task.
 SHARD_DOCS, SHARD_TOKENS = 2048, 4_000_000
-#: Terms of the first document that the index is asked for, rarest first.
-QUERY_TERMS = 12
+#: Terms in more than this share of a shard's documents have their weights stored for all of them.
+_DENSE = 1 / 16
 K1, B = 1.2, 0.75
 _CACHED_WORDS = 800_000
 #: Text that is split into words at a time, on average.
@@ -135,31 +136,59 @@ def document_frequencies(encoded: DataFrame) -> tuple[np.ndarray, int, float]:
     return out, docs, found.get(-2, 0) / max(1, docs)
 
 
+def _by_topic(encoded: DataFrame, seen: np.ndarray, docs: int, idf: np.ndarray) -> DataFrame:
+    """``encoded`` in the order of each document's two most telling terms, dealt over partitions of like size.
+
+    Only terms that many documents hold count, so that a topic fills a shard. Within a topic documents are sorted by a hash
+    of their doc_id, by which large topics are split.
+    """
+    told = np.where(seen >= min(SHARD_DOCS, max(2, docs**0.5)), idf, 0)
+
+    def topics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for value in batch.column(1):
+                terms, often = np.unique(np.frombuffer(value.as_buffer(), dtype="<u4"), return_counts=True)
+                weight = told[terms] * often / (often + K1)
+                first, second = terms[np.argsort(-weight, kind="stable")[:2]].tolist() if len(terms) > 1 else (0, 0)
+                found.append(first << 32 | second)
+            yield pa.record_batch([*batch.columns, pa.array(found, pa.int64())], names=["doc_id", "ids", "topic"])
+
+    order = ["topic", F.xxhash64("doc_id")]
+    rows = encoded.select("doc_id", "ids").mapInArrow(topics, "doc_id long, ids binary, topic long")
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 class _Shard:
     """BM25 index of some documents, asked for the unused ones nearest to one of them."""
 
     def __init__(self, texts: list[np.ndarray], idf: np.ndarray, mean: float):
         counts = [np.unique(ids, return_counts=True) for ids in texts]
         self.terms = [t for t, _ in counts]
-        self.idf = idf
         size = np.array([len(t) for t in self.terms])
         term, often = np.concatenate(self.terms), np.concatenate([c for _, c in counts]).astype(np.float32)
         owner = np.repeat(np.arange(len(texts)), size)
         length = np.array([len(ids) for ids in texts], dtype=np.float32)[owner]
         weight = idf[term] * often * (K1 + 1) / (often + K1 * (1 - B + B * length / mean))
         order = np.argsort(term, kind="stable")
-        self.owner, self.weight = owner[order], weight[order]
-        self.first = np.searchsorted(term[order], np.arange(len(idf) + 1))
-        self.shared = np.diff(self.first) > 1
+        term, self.owner, self.weight = term[order], owner[order], weight[order]
+        self.first = np.searchsorted(term, np.arange(len(idf) + 1))
+        often = np.diff(self.first)
+        self.shared = often > 1
+        common = np.flatnonzero(often > max(1, _DENSE * len(texts)))
+        self.line = np.full(len(idf), -1)
+        self.line[common] = np.arange(len(common))
+        at = self.line[term]
+        self.common = np.zeros((len(common), len(texts)), dtype=np.float32)
+        self.common[at[at >= 0], self.owner[at >= 0]] = self.weight[at >= 0]
 
     def nearest(self, seed: int, unused: np.ndarray) -> np.ndarray:
-        """Unused documents, best first; those that share no query term come last, in order."""
+        """Unused documents, best first by all terms of ``seed``; those that share none come last, in order."""
         terms = self.terms[seed]
         terms = terms[self.shared[terms]]
-        if len(terms) > QUERY_TERMS:
-            terms = terms[np.argpartition(-self.idf[terms], QUERY_TERMS)[:QUERY_TERMS]]
-        score = np.zeros(len(unused), dtype=np.float32)
-        for t in terms:
+        line = self.line[terms]
+        score = self.common[line[line >= 0]].sum(axis=0)
+        for t in terms[line < 0]:
             part = slice(self.first[t], self.first[t + 1])
             score[self.owner[part]] += self.weight[part]
         found = np.flatnonzero(unused)
@@ -229,7 +258,7 @@ def packed_sequences(encoded: DataFrame) -> DataFrame:
         if texts:
             yield finished()
 
-    return encoded.select("doc_id", "ids").mapInArrow(pack, PIECES)
+    return _by_topic(encoded, seen, docs, idf).select("doc_id", "ids").mapInArrow(pack, PIECES)
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:

@@ -42,6 +42,35 @@ def test_similar_texts_share_sequences(spark):
     assert mixed <= len(by) / 2
 
 
+def test_related_texts_meet_from_distant_partitions(spark):
+    """Each of many topics is spread over the whole table, with more texts between its own than a shard holds."""
+    letters = "bcdfghklmnprstvz"
+    names = [a + "a" + b + "o" + a + "i" for a in letters for b in letters][:120]
+    rows = [(i, " ".join([names[i % 120], "and", names[i % 120], "again"] * 20)) for i in range(4800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(16, "doc_id")
+    by = {}
+    for r in packing.pack_documents(docs, packing.word_tokenizer()).collect():
+        by.setdefault(r.sequence_id, set()).add(r.doc_id % 120)
+    assert sum(map(len, by.values())) <= 3 * len(by)
+
+
+def test_ranking_is_that_of_all_shared_terms():
+    rng = np.random.default_rng(5)
+    texts = [rng.zipf(1.3, rng.integers(1, 300)).clip(max=999).astype("<u4") for _ in range(90)]
+    idf, mean = rng.random(1000).astype(np.float32), np.mean([len(t) for t in texts])
+    shard, unused = packing._Shard(texts, idf, mean), np.ones(90, dtype=bool)
+    for seed in range(0, 90, 9):
+        scores = []
+        for text in texts:
+            often = np.array([(text == t).sum() for t in np.unique(texts[seed])])
+            norm = packing.K1 * (1 - packing.B + packing.B * len(text) / mean)
+            scores.append((idf[np.unique(texts[seed])] * often * (packing.K1 + 1) / (often + norm)).sum())
+        ranked = np.array(scores)[shard.nearest(seed, unused)]
+        alone = [t for t in np.unique(texts[seed]) if sum(t in text for text in texts) == 1]
+        others = ranked[ranked != scores[seed]] if alone else ranked
+        assert (np.diff(others) <= 1e-3).all()
+
+
 def test_odd_documents(spark, odd_docs, no_docs):
     some = odd_docs.where("doc_id is not null").dropDuplicates(["doc_id"])
     check_pieces(packing.pack_documents(some, packing.word_tokenizer()).collect(), some.select("doc_id", "text").collect())
