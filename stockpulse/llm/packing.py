@@ -26,6 +26,8 @@ WINDOW = 2048
 END_ID = 1
 #: A shard ends at this many documents or tokens, so that its index fits a task.
 SHARD_DOCS, SHARD_TOKENS = 2048, 4_000_000
+#: Documents of one topic that are kept together.
+TOPIC_DOCS = 8 * SHARD_DOCS
 #: Terms in more than this share of a shard's documents have their weights stored for all of them.
 _DENSE = 1 / 16
 K1, B = 1.2, 0.75
@@ -137,26 +139,26 @@ def document_frequencies(encoded: DataFrame) -> tuple[np.ndarray, int, float]:
 
 
 def _by_topic(encoded: DataFrame, seen: np.ndarray, docs: int, idf: np.ndarray) -> DataFrame:
-    """``encoded`` in the order of each document's two most telling terms, dealt over partitions of like size.
+    """``encoded`` with documents of the same most telling term side by side, sorted by the second one.
 
-    Only terms that many documents hold count, so that a topic fills a shard. Within a topic documents are sorted by a hash
-    of their doc_id, by which large topics are split.
+    Only terms that many documents hold count, so that a topic fills a shard. A term in many documents has its topic dealt
+    over several parts by a hash of doc_id, each of ``TOPIC_DOCS`` documents at most on average.
     """
     told = np.where(seen >= min(SHARD_DOCS, max(2, docs**0.5)), idf, 0)
 
     def topics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for value in batch.column(1):
+            best = np.zeros((batch.num_rows, 2), dtype=np.int64)
+            for row, value in zip(best, batch.column(1), strict=True):
                 terms, often = np.unique(np.frombuffer(value.as_buffer(), dtype="<u4"), return_counts=True)
-                weight = told[terms] * often / (often + K1)
-                first, second = terms[np.argsort(-weight, kind="stable")[:2]].tolist() if len(terms) > 1 else (0, 0)
-                found.append(first << 32 | second)
-            yield pa.record_batch([*batch.columns, pa.array(found, pa.int64())], names=["doc_id", "ids", "topic"])
+                if len(terms) > 1:
+                    row[:] = terms[np.argsort(-told[terms] * often / (often + K1), kind="stable")[:2]]
+            parts = 1 + seen[best[:, 0]] // TOPIC_DOCS
+            yield pa.record_batch([*batch.columns, *map(pa.array, (*best.T, parts))], names=["doc_id", "ids", "first", "second", "parts"])
 
-    order = ["topic", F.xxhash64("doc_id")]
-    rows = encoded.select("doc_id", "ids").mapInArrow(topics, "doc_id long, ids binary, topic long")
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    rows = encoded.select("doc_id", "ids").mapInArrow(topics, "doc_id long, ids binary, first long, second long, parts long")
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts")).drop("parts")
+    return rows.repartition("first", "part").sortWithinPartitions("first", "part", "second", "doc_id")
 
 
 class _Shard:
@@ -188,9 +190,10 @@ class _Shard:
         terms = terms[self.shared[terms]]
         line = self.line[terms]
         score = self.common[line[line >= 0]].sum(axis=0)
-        for t in terms[line < 0]:
-            part = slice(self.first[t], self.first[t + 1])
-            score[self.owner[part]] += self.weight[part]
+        rare = terms[line < 0]
+        size = self.first[rare + 1] - self.first[rare]
+        at = np.repeat(self.first[rare] - np.cumsum(size) + size, size) + np.arange(size.sum())
+        score += np.bincount(self.owner[at], self.weight[at], len(unused))
         found = np.flatnonzero(unused)
         return found[np.argsort(-score[found], kind="stable")]
 
@@ -218,7 +221,7 @@ def _packed(texts: list[np.ndarray], shard: _Shard) -> Iterator[tuple[int, int,
                 sequence += 1
                 room = full = min(WINDOW, 1 << max(0, left.bit_length() - 1))
             elif fresh and start == size and left:
-                waiting = iter(shard.nearest(doc, unused).tolist())
+                waiting = iter(shard.nearest(doc, unused))
 
 
 def packed_sequences(encoded: DataFrame) -> DataFrame:
