@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import as_date
@@ -75,14 +75,20 @@ def daily_sales(
     ln = lines.filter(F.col("product_id").isNotNull() & F.col("quantity").isNotNull()).select(
         "so_line_id", "so_id", "product_id", "quantity"
     )
-    # Repeated records are exact copies, so removing them is a DISTINCT over the
-    # few projected columns: a hash aggregate with a map-side partial step.  When
-    # the join shuffles both sides on so_id, that partitioning already satisfies
-    # the DISTINCT, so it adds no exchange.
-    joined = ln.join(h, "so_id").distinct()
+    joined = lines_with_orders(ln, h)
     return joined.groupBy(*keys, "order_date").agg(F.sum("quantity").cast("bigint").alias("units"))
 
 
+def lines_with_orders(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Each sales line once, with the columns of its order; both frames hold only the columns that are needed.
+
+    Repeated records are exact copies, so removing them is a DISTINCT over these few columns.  Lines are dealt by their
+    order over all shuffle partitions, which serves the join and the DISTINCT alike.  Left to adaptive execution, small
+    compressed partitions would be merged into ones of millions of lines, and each task sorts and hashes all of its own.
+    """
+    return lines.repartition(full_partitions(lines.sparkSession), "so_id").join(headers, "so_id").distinct()
+
+
 def sales_summary(daily: DataFrame, keys: tuple[str, ...] = ("product_id",)) -> DataFrame:
     """Points, total, mean per selling day, first and last date, and eligibility."""
     return (
@@ -148,6 +154,18 @@ def series(daily: DataFrame, keys: tuple[str, ...] = ("product_id",), min_points
     return out.withColumn("sd", F.sqrt(sq / F.col("n"))).drop("_mean")
 
 
+def full_partitions(spark: SparkSession) -> int:
+    """The number of shuffle partitions, and at least one for each core."""
+    setting = str(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    n = int(setting) if setting.isdigit() else 200
+    try:
+        n = max(n, spark.sparkContext.defaultParallelism)
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) use the shuffle setting.
+        pass
+    return n
+
+
 def spread(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Hash-partition one-row-per-key data over all shuffle partitions.
 
@@ -156,18 +174,10 @@ def spread(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     very few partitions and run the folds in a handful of tasks.  A shuffle
     with an explicit partition count is never coalesced.
     """
-    spark = df.sparkSession
-    setting = str(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    n = int(setting) if setting.isdigit() else 200
-    try:
-        n = max(n, spark.sparkContext.defaultParallelism)
-    except Exception:
-        # Sessions without a local SparkContext (Spark Connect) use the shuffle setting.
-        pass
     # Partition on a hash of the keys rather than the keys themselves: a
     # repartition on the grouping keys would be folded into the grouping's own
     # (coalescible) exchange.
-    return df.repartition(n, F.xxhash64(*keys))
+    return df.repartition(full_partitions(df.sparkSession), F.xxhash64(*keys))
 
 
 def _mean(arr: Column) -> Column:
