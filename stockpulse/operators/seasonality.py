@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .forecast import full_partitions
+
 PERIODS = range(2, 15)
 #: Days that a series needs, and the strength from which a season counts.
 LEAST_DAYS, LEAST_STRENGTH = 180, 0.1
@@ -17,6 +19,8 @@ def season_lengths(daily: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     variance within its phases is set against that of all days; ``strength`` is the share it explains, at the best period.
     ``period`` is NULL where no season stands out. Short and constant series are left out.
     """
+    # Days compress well, so adaptive execution would merge the series of a large catalogue into few, large partitions.
+    daily = daily.repartition(full_partitions(daily.sparkSession), *keys)
     series = Window.partitionBy(*keys)
     # Twice the mean rank of equal values is a whole number, so sums don't depend on the order of rows.
     low, same = F.rank().over(series.orderBy("units")), F.count("*").over(Window.partitionBy(*keys, "units"))

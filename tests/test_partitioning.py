@@ -1,5 +1,10 @@
 """Results do not depend on how the work is partitioned."""
 
+from datetime import date
+
+from pyspark.sql import functions as F
+
+from stockpulse.operators import seasonality
 from stockpulse.plans import forecasting, inventory, purchasing
 
 
@@ -24,3 +29,16 @@ def test_results_independent_of_shuffle_partitions(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
+
+
+def _used_partitions(df):
+    return df.select(F.spark_partition_id()).distinct().count()
+
+
+def test_series_stay_spread_over_tasks(spark):
+    days = F.explode(F.sequence(F.lit(date(2026, 1, 1)), F.lit(date(2026, 7, 1)))).alias("order_date")
+    daily = spark.range(100).select(F.col("id").cast("string").alias("name"), days)
+    daily = daily.withColumn("units", F.dayofweek("order_date").cast("bigint"))
+    found = seasonality.season_lengths(daily, ("name",))
+    assert _used_partitions(found) == 8
+    assert {r.period for r in found.collect()} == {7}
