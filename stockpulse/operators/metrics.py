@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import as_date, safe_ratio, status_is
+from .forecast import lines_with_orders
 
 
 def in_window(date_col: str, as_of, days: int) -> F.Column:
@@ -25,7 +26,7 @@ def dated_sales_lines(headers: DataFrame, lines: DataFrame, as_of, days: int) ->
     with the order's date and site."""
     h = headers.filter(in_window("order_date", as_of, days)).select("so_id", "order_date", "warehouse_id").distinct()
     ln = lines.select("so_line_id", "so_id", "product_id", "quantity")
-    return ln.join(h, "so_id").distinct()
+    return lines_with_orders(ln, h)
 
 
 def inventory_turnover(
