@@ -6,6 +6,8 @@ import pytest
 
 from stockpulse.llm import ngram_join, paragraphs
 from stockpulse.llm.components import connected_components
+from stockpulse.llm.near import near_duplicates, signed_units
+from stockpulse.llm.storage import stored
 
 from .conftest import prose
 
@@ -84,3 +86,19 @@ def test_links_of_repeated_rows(spark):
     rows = [(1, " ".join(words)), (1, " ".join(words)), (2, near)]
     found = ngram_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert [(r.class_id, r.n_links) for r in found] == [(1, 2)] * 3
+
+
+def test_short_pieces_equal_brute_force(spark):
+    """Sentences that lost or gained words at their ends, of 5 to 18 words."""
+    texts = []
+    for seed in range(60):
+        words = prose(1000 + seed, 40).replace(".", "").split()
+        size = 5 + seed % 12
+        texts += [" ".join(words[a : a + size + b]) for a, b in ((0, 0), (0, 1), (1, 0), (0, 2))]
+    texts += ["one " * 5, "one " * 7]
+    sets = [grams(t) for t in texts]
+    links = [sum(len(a & b) >= 0.8 * len(a | b) - 1e-9 for b in sets) - 1 for a in sets]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    units = stored(signed_units(docs, paragraphs.paragraphs, 5, paragraphs.BANDS, paragraphs.BAND_ROWS, 5, exact=0.8))
+    found = {r.doc_id: r.links for r in near_duplicates(docs, units, 5, 0.8).collect()}
+    assert found == {i: n for i, n in enumerate(links) if n}
