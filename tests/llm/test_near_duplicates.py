@@ -102,3 +102,12 @@ def test_short_pieces_equal_brute_force(spark):
     units = stored(signed_units(docs, paragraphs.paragraphs, 5, paragraphs.BANDS, paragraphs.BAND_ROWS, 5, exact=0.8))
     found = {r.doc_id: r.links for r in near_duplicates(docs, units, 5, 0.8).collect()}
     assert found == {i: n for i, n in enumerate(links) if n}
+
+
+def test_equal_pieces_read_together_carry_band_hashes_once(spark):
+    words = prose(77, 40)
+    docs = spark.createDataFrame([(i, words) for i in range(50)], "doc_id long, text string").coalesce(1)
+    units = signed_units(docs, paragraphs.paragraphs, 5, paragraphs.BANDS, paragraphs.BAND_ROWS, 5, exact=0.8).collect()
+    nodes = {r.node for r in units}
+    assert len(units) == 50 * len(nodes)
+    assert sum(len(r.bands) > 0 for r in units) == len(nodes)
