@@ -131,14 +131,22 @@ def _backtest_sales(t: Tables, end: dt.date, horizon: int) -> DataFrame:
 
 def backtest_points(spark: SparkSession, data_dir: str, backtest_date=BACKTEST_DATE, horizon: int = 30) -> DataFrame:
     """Forecast points made as of ``backtest_date`` matched to actual daily sales."""
-    t = Tables(spark, data_dir)
     end = as_date(backtest_date)
-    actual = _backtest_sales(t, end, horizon)
+    return _points_of(_backtest_sales(Tables(spark, data_dir), end, horizon), end, horizon)
+
+
+def _points_of(actual: DataFrame, end: dt.date, horizon: int) -> DataFrame:
     history = actual.filter(
         (F.col("order_date") <= F.lit(end)) & (F.col("order_date") >= F.add_months(F.lit(end), -12))
     )
-    f = fc.ensemble(fc.series(history), horizon)
-    return acc.matched_points(f, actual)
+    return acc.matched_points(fc.ensemble(fc.series(history), horizon), actual)
+
+
+def accuracy_of(daily: DataFrame, backtest_date, horizon: int = 30) -> DataFrame:
+    """``forecast_accuracy`` from daily sales that reach from 12 months before ``backtest_date`` to the last forecast day."""
+    end = as_date(backtest_date)
+    actual = daily.filter(F.col("order_date") <= F.lit(end + dt.timedelta(days=horizon)))
+    return acc.accuracy_metrics(_points_of(actual, end, horizon))
 
 
 def forecast_accuracy(spark: SparkSession, data_dir: str, backtest_date=BACKTEST_DATE, horizon: int = 30) -> DataFrame:

@@ -1,6 +1,7 @@
 """Jobs that write: reruns replace their own output, and the chain resumes by step."""
 
 import os
+from datetime import date, timedelta
 
 from pyspark.sql import functions as F
 
@@ -136,3 +137,20 @@ def test_nightly_chain_resumes_after_a_stop(spark, tiny, scratch_dir):
     nightly._mark(spark, os.path.join(scratch_dir, "_chain", "run_date=2026-07-01", "ingest"), "ingest", dt.date(2026, 7, 1))
     report = {r.step: r.ran_now for r in nightly.nightly_run(spark, tiny, scratch_dir, "2026-07-01").collect()}
     assert report == {"ingest": False, "forecast": True, "procurement": True, "rebalance": True, "metrics": True}
+
+
+def test_stored_daily_sales_serve_forecast_and_back_test(spark, made_up):
+    days = [date(2026, 6, 30) - timedelta(days=i) for i in range(90)]
+    folder = made_up(
+        product=["product_id sku reorder_point reorder_quantity", ("P", "K", 10, 5)],
+        warehouse=["warehouse_id", ("W",)],
+        inventory=["inventory_id product_id warehouse_id quantity_on_hand", ("I", "P", "W", 1)],
+        sales_order_header=["so_id order_date warehouse_id", *[(str(d), d, "W") for d in days]],
+        sales_order_line=["so_line_id so_id product_id quantity", *[(f"L{d}", str(d), "P", 3 + d.day % 4) for d in days]],
+    )
+    path = f"{folder}/daily"
+    purchasing.recent_daily_sales(spark, folder, "2026-07-01").write.parquet(path)
+    found = purchasing.purchase_recommendations(spark, folder, "2026-07-01", daily=spark.read.parquet(path))
+    assert not [f for f in found.inputFiles() if "sales_order" in f]
+    assert found.collect() == purchasing.purchase_recommendations(spark, folder, "2026-07-01").collect()
+    assert found.first().forecast_30 > 0
