@@ -31,9 +31,10 @@ TOPIC_DOCS = 8 * SHARD_DOCS
 #: Terms in more than this share of a shard's documents have their weights stored for all of them.
 _DENSE = 1 / 16
 K1, B = 1.2, 0.75
-_CACHED_WORDS = 800_000
+#: Words whose ids a Python worker keeps for later texts. It holds them through all later steps as well.
+_CACHED_WORDS = 400_000
 #: Text that is split into words at a time, on average.
-ENCODED_BYTES = 12_000_000
+ENCODED_BYTES = 4_000_000
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
@@ -56,8 +57,10 @@ def encoder(path: str):
     known: dict[str, bytes] = {}
 
     def learn(words: list[str]) -> None:
-        found = tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(words, found, strict=True))
+        for first in range(0, len(words), 2000):  # an encoding takes far more memory than its ids
+            some = words[first : first + 2000]
+            found = tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(some, found, strict=True))
 
     def learn_letters(words: list[str]) -> None:
         for first in range(0, len(words), 500):
@@ -72,7 +75,9 @@ def encoder(path: str):
 
     def learn_all(words: list[str]) -> None:
         if len(known) > _CACHED_WORDS:
+            frequent = {w: known[w] for w in words if w in known}
             known.clear()
+            known.update(frequent)
         known["\n"] = np.array([END_ID], dtype="<u4").tobytes()
         new = set(words).difference(known)
         # A letter that becomes two signs in small letters may leave its second one to the stops.

@@ -31,6 +31,33 @@ def test_every_token_is_packed_once(spark, tiny):
     check_pieces(packing.document_sequences(spark, tiny).collect(), docs.collect())
 
 
+def test_new_words_are_encoded_few_at_a_time(monkeypatch):
+    """The encodings of many new words don't fill a worker's memory, and frequent words stay known when others are dropped."""
+    real, asked = Tokenizer.from_file(packing.word_tokenizer()), []
+
+    class Watched:
+        @classmethod
+        def from_file(cls, path):
+            return cls()
+
+        def get_vocab(self):
+            return real.get_vocab()
+
+        def encode_batch_fast(self, words, **options):
+            asked.append(list(words))
+            return real.encode_batch_fast(words, **options)
+
+    monkeypatch.setattr("tokenizers.Tokenizer", Watched)
+    monkeypatch.setattr(packing, "_CACHED_WORDS", 5000)
+    encode = packing.encoder.__wrapped__(packing.word_tokenizer())
+    for first in (0, 6000, 12000):
+        text = " ".join(["x-1", *(f"n{k}" for k in range(first, first + 6000))])
+        ids = [*real.encode(text, add_special_tokens=False).ids, packing.END_ID]
+        assert encode(pa.array([text]))[0].as_py() == np.array(ids, "<u4").tobytes()
+    assert max(map(len, asked)) <= 2000
+    assert sum("x-1" in words for words in asked) == 1
+
+
 def test_similar_texts_share_sequences(spark):
     topics = ["copper mine shaft ore", "violin sonata tempo choir", "goal keeper penalty league", "yeast flour oven crust"]
     rows = [(i, " ".join([topics[i % 4]] * 60)) for i in range(64)]
